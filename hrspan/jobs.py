@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hrspan.plans import analytics as _an
 from hrspan.plans import clean as _clean
+from hrspan.plans import eda as _eda
 from hrspan.plans import mobility as _mob
 from hrspan.plans import overview as _ov
 from hrspan.plans import views as _views
@@ -223,3 +225,167 @@ def department_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Left / stable / mobile employees per latest department."""
     ct = _ct(spark, folder)
     return _mob.department_stability(_views.latest_dept(ct), _views.latest_salary(ct), ct)
+
+
+# ----------------------------------------------------------------------------- exploratory report
+
+
+def _raw_quality_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    t = Tables(spark, folder)
+    return {"employees": t.employees, "salaries": t.salaries, "titles": t.titles, "dept_emp": t.dept_emp}
+
+
+def eda_table_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every clean table and their total."""
+    return _eda.table_overview(_ct(spark, folder))
+
+
+def eda_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """Department listing with the department count."""
+    return _eda.departments_listing(_ct(spark, folder))
+
+
+def eda_employee_basics(spark: SparkSession, folder: str) -> DataFrame:
+    """Basic employee figures as (metric, value)."""
+    return _eda.employee_basics(_ct(spark, folder))
+
+
+def eda_salary_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Moments and percentiles of all clean salary rows."""
+    return _eda.salary_statistics(_ct(spark, folder))
+
+
+def eda_salary_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly salary table 1985-2002."""
+    return _eda.salary_by_year(_ct(spark, folder))
+
+
+def eda_title_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Title rows per exact title text."""
+    return _eda.title_distribution(_ct(spark, folder))
+
+
+def eda_change_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees by number of title / department changes."""
+    return _eda.change_buckets(_ct(spark, folder))
+
+
+def eda_current_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Current headcount and pay per title."""
+    return _eda.current_by_title(_current(spark, folder)[1])
+
+
+def eda_current_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Current headcount and pay per gender."""
+    return _eda.current_by_gender(_current(spark, folder)[1])
+
+
+def eda_tenure_age_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """Current employees by five-year tenure band."""
+    ct, cur = _current(spark, folder)
+    return _eda.tenure_age_bins(ct, cur)
+
+
+def eda_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlations among tenure, age and salary of current employees."""
+    ct, cur = _current(spark, folder)
+    return _eda.correlation(ct, cur)
+
+
+def eda_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, columns, null cells and repeated rows of the raw tables."""
+    return _eda.data_quality(_raw_quality_tables(spark, folder))
+
+
+def eda_key_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline findings of the exploratory report."""
+    return _eda.key_findings(_ct(spark, folder), _raw_quality_tables(spark, folder))
+
+
+def eda_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole exploratory report as (section, item, value)."""
+    return _eda.report_run(_ct(spark, folder), _raw_quality_tables(spark, folder))
+
+
+# ----------------------------------------------------------------------------- statistics
+
+
+def pearson_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson matrix of salary, tenure, age and gender."""
+    return _an.pearson_matrix(_current(spark, folder)[1])
+
+
+def spearman_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Spearman matrix of salary, tenure, age and gender."""
+    return _an.spearman_matrix(_current(spark, folder)[1])
+
+
+def partial_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Partial correlations of the four variables."""
+    return _an.partial_correlation_matrix(_current(spark, folder)[1])
+
+
+def mutual_information_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Binned mutual information of the four variables."""
+    return _an.mutual_information_matrix(_current(spark, folder)[1])
+
+
+def tenure_salary_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Regression of current salary on tenure."""
+    return _an.tenure_salary_regression(_current(spark, folder)[1])
+
+
+def regression_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted line and confidence band of the tenure-salary regression."""
+    return _an.regression_curves(tenure_salary_regression(spark, folder))
+
+
+def department_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine similarity and distance between department profiles."""
+    return _an.department_similarity(_current(spark, folder)[1])
+
+
+def employee_salary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary growth slope per qualifying current employee."""
+    ct, cur = _current(spark, folder)
+    return _an.employee_salary_growth(ct, cur)
+
+
+def salary_growth_by_dept(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median growth slope per department."""
+    return _an.growth_by(employee_salary_growth(spark, folder), "dept_name")
+
+
+def salary_growth_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median growth slope per title."""
+    return _an.growth_by(employee_salary_growth(spark, folder), "title")
+
+
+def growth_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary-by-years points of fifty MD5-sampled qualifying employees."""
+    ct, cur = _current(spark, folder)
+    return _an.growth_curves(ct, cur)
+
+
+def salary_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear, quadratic and cubic trends of yearly mean salary."""
+    return _an.salary_trend_forecast(_ct(spark, folder))
+
+
+def forecast_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Test errors of the three trend models and the best one."""
+    return _an.forecast_model_metrics(salary_trend_forecast(spark, folder))
+
+
+def _dept_forecast_full(spark: SparkSession, folder: str) -> DataFrame:
+    return _an.dept_forecast(_views.yearly_salary_by_dept(_ct(spark, folder)))
+
+
+def dept_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear trend of yearly department pay and its predictions."""
+    return _dept_forecast_full(spark, folder).select("dept_name", "year", "actual", "prediction")
+
+
+def dept_forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Slope and test errors of each department's trend."""
+    return _an.dept_forecast_metrics(_dept_forecast_full(spark, folder))

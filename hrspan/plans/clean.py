@@ -202,3 +202,98 @@ class CleanTables:
             m = self.result(n).metrics
             out = m if out is None else out.unionByName(m)
         return out
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB SQL stating the same cleaning with plain per-employee windows, over views named
+# like the raw tables. Used by the tests as an independent statement of the rules.
+
+_STRIP_SQL = r"regexp_replace({x}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+_TITLE_SQL = (
+    r"array_to_string(list_transform(regexp_extract_all({x}, '(\p{{L}}+|[^\p{{L}}]+)'), "
+    r"lambda w: upper(w[1]) || lower(w[2:])), '')"
+)
+
+
+def _strip(x: str) -> str:
+    return _STRIP_SQL.format(x=x)
+
+
+def _title(x: str) -> str:
+    return _TITLE_SQL.format(x=_strip(x))
+
+
+def _open(x: str = "to_date") -> str:
+    return f"CASE WHEN {x} = DATE '9999-01-01' THEN DATE '2099-01-01' ELSE {x} END"
+
+
+CLEAN_TABLES_SQL_CTE = f"""
+e0 AS (SELECT DISTINCT emp_no, birth_date, first_name, last_name, gender, hire_date FROM employees),
+c_employees AS (
+  SELECT emp_no, birth_date, {_title('first_name')} AS first_name, {_title('last_name')} AS last_name,
+         CASE WHEN upper({_strip('gender')}) IN ('M', 'F') THEN upper({_strip('gender')}) ELSE 'U' END AS gender,
+         hire_date
+  FROM e0
+  WHERE emp_no IS NOT NULL AND birth_date IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
+    AND gender IS NOT NULL AND hire_date IS NOT NULL AND {_strip('first_name')} <> '' AND {_strip('last_name')} <> ''
+    AND {_strip('gender')} <> '' AND birth_date < hire_date),
+s0 AS (SELECT emp_no, salary, from_date, {_open()} AS to_date
+       FROM (SELECT DISTINCT emp_no, salary, from_date, to_date FROM salaries)),
+s1 AS (SELECT * FROM s0 WHERE emp_no IS NOT NULL AND salary IS NOT NULL AND from_date IS NOT NULL
+       AND to_date IS NOT NULL AND salary > 0 AND from_date < to_date),
+s2 AS (SELECT *, lead(from_date) OVER (PARTITION BY emp_no ORDER BY from_date, to_date, salary) AS nxt FROM s1),
+c_salaries AS (SELECT emp_no, salary, from_date,
+                      CASE WHEN nxt IS NOT NULL AND nxt <= to_date THEN nxt - 1 ELSE to_date END AS to_date
+               FROM s2 WHERE emp_no IN (SELECT emp_no FROM c_employees)),
+t0 AS (SELECT emp_no, title, from_date, {_open()} AS to_date
+       FROM (SELECT DISTINCT emp_no, title, from_date, to_date FROM titles)),
+t1 AS (SELECT * FROM t0 WHERE emp_no IS NOT NULL AND title IS NOT NULL AND from_date IS NOT NULL
+       AND to_date IS NOT NULL AND {_strip('title')} <> '' AND from_date < to_date),
+t2 AS (SELECT *, lead(from_date) OVER (PARTITION BY emp_no ORDER BY from_date, to_date, title) AS nxt FROM t1),
+c_titles AS (SELECT emp_no, title, from_date,
+                    CASE WHEN nxt IS NOT NULL AND nxt <= to_date THEN nxt - 1 ELSE to_date END AS to_date
+             FROM t2 WHERE emp_no IN (SELECT emp_no FROM c_employees)),
+d0 AS (SELECT DISTINCT emp_no, dept_no, from_date, {_open()} AS to_date
+       FROM (SELECT DISTINCT emp_no, dept_no, from_date, to_date FROM dept_emp)
+       WHERE emp_no IS NOT NULL AND dept_no IS NOT NULL AND from_date IS NOT NULL AND to_date IS NOT NULL
+         AND {_strip('dept_no')} <> '' AND from_date <= {_open()}),
+d1 AS (SELECT * FROM d0 WHERE from_date <> to_date),
+d2 AS (SELECT *, lag(dept_no) OVER w AS pd, lag(to_date) OVER w AS pt
+       FROM d1 WINDOW w AS (PARTITION BY emp_no ORDER BY from_date, to_date, dept_no)),
+d3 AS (SELECT *, sum(CASE WHEN pd IS NULL OR pd <> dept_no OR from_date > pt + 1 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY emp_no ORDER BY from_date, to_date, dept_no ROWS UNBOUNDED PRECEDING) AS isl
+       FROM d2),
+d4 AS (SELECT emp_no, any_value(dept_no) AS dept_no, min(from_date) AS from_date, max(to_date) AS to_date
+       FROM d3 GROUP BY emp_no, isl),
+d5 AS (SELECT *, lead(from_date) OVER (PARTITION BY emp_no ORDER BY from_date, to_date, dept_no) AS nxt FROM d4),
+c_dept_emp AS (SELECT emp_no, dept_no, from_date,
+                      CASE WHEN nxt IS NOT NULL AND nxt <= to_date THEN nxt - 1 ELSE to_date END AS to_date
+               FROM d5 WHERE emp_no IN (SELECT emp_no FROM c_employees)),
+m0 AS (SELECT emp_no, dept_no, from_date, {_open()} AS to_date
+       FROM (SELECT DISTINCT emp_no, dept_no, from_date, to_date FROM dept_manager)),
+c_dept_manager AS (SELECT * FROM m0 WHERE emp_no IS NOT NULL AND dept_no IS NOT NULL AND from_date IS NOT NULL
+                   AND to_date IS NOT NULL AND {_strip('dept_no')} <> '' AND from_date <= to_date
+                   AND emp_no IN (SELECT emp_no FROM c_employees)),
+c_current AS (
+  SELECT e.emp_no, e.first_name, e.last_name, e.gender, e.birth_date, e.hire_date, s.salary, t.title,
+         d.dept_no, dp.dept_name
+  FROM c_employees e
+  JOIN c_salaries s ON s.emp_no = e.emp_no AND s.to_date = DATE '2099-01-01'
+  JOIN c_titles t ON t.emp_no = e.emp_no AND t.to_date = DATE '2099-01-01'
+  JOIN c_dept_emp d ON d.emp_no = e.emp_no AND d.to_date = DATE '2099-01-01'
+  JOIN departments dp ON dp.dept_no = d.dept_no)
+"""
+
+
+def with_clean_tables(select_sql: str) -> str:
+    """Prefix a SELECT over ``c_employees``, ``c_salaries``, ``c_titles``, ``c_dept_emp``,
+    ``c_dept_manager`` and ``c_current`` with the cleaning CTEs."""
+    return f"WITH {CLEAN_TABLES_SQL_CTE}\n{select_sql}"
+
+
+CLEAN_EMPLOYEES_SQL = with_clean_tables("SELECT * FROM c_employees")
+CLEAN_SALARIES_SQL = with_clean_tables("SELECT * FROM c_salaries")
+CLEAN_TITLES_SQL = with_clean_tables("SELECT * FROM c_titles")
+CLEAN_DEPT_EMP_SQL = with_clean_tables("SELECT * FROM c_dept_emp")
+CLEAN_DEPT_MANAGER_SQL = with_clean_tables("SELECT * FROM c_dept_manager")
+CURRENT_EMPLOYEES_SQL = with_clean_tables("SELECT * FROM c_current")
