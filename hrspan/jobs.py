@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hrspan.plans import analytics as _an
 from hrspan.plans import clean as _clean
 from hrspan.plans import eda as _eda
+from hrspan.plans import export as _exp
 from hrspan.plans import mobility as _mob
 from hrspan.plans import overview as _ov
 from hrspan.plans import views as _views
+from hrspan.sources import export_text as _X
 from hrspan.sources.catalog import Tables
 
 
@@ -389,3 +391,49 @@ def dept_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def dept_forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Slope and test errors of each department's trend."""
     return _an.dept_forecast_metrics(_dept_forecast_full(spark, folder))
+
+
+# ----------------------------------------------------------------------------- export ingestion
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return Tables(spark, folder).export_lines
+
+
+def export_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct data tuples of the SQL export with their first occurrence."""
+    return _X.parse_export(_lines(spark, folder))
+
+
+def export_employees_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed and standardised employee tuples of the export."""
+    return _exp.employees_typed(_lines(spark, folder))
+
+
+def export_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines that cannot be parsed or typed, with the reason."""
+    return _X.quarantine(_lines(spark, folder))
+
+
+def export_salaries_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Export salary history with later lines replacing earlier ones."""
+    return _X.salaries_upsert(_lines(spark, folder))
+
+
+def salary_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Salaries table with the export's salary rows upserted."""
+    t = Tables(spark, folder)
+    return _X.merge_salary_history(t.salaries, _X.salaries_upsert(t.export_lines))
+
+
+def export_table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tuple lines, malformed lines, distinct rows and files per export table."""
+    return _X.table_counts(_lines(spark, folder))
+
+
+def export_etl_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole export job written below the shared checkpoint folder; returns its report."""
+    from hrspan.sources import storage
+
+    out = f"{storage.shared_root(spark)}/hrspan/export_etl/{storage.fingerprint(spark, folder + '/export_lines.parquet')}"
+    return _exp.run_export_etl(spark, _lines(spark, folder), out)
