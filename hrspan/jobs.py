@@ -17,6 +17,7 @@ from hrspan.plans import mobility as _mob
 from hrspan.plans import overview as _ov
 from hrspan.plans import views as _views
 from hrspan.sources import export_text as _X
+from hrspan.streaming import jobs as _stream
 from hrspan.sources.catalog import Tables
 
 
@@ -437,3 +438,32 @@ def export_etl_run(spark: SparkSession, folder: str) -> DataFrame:
 
     out = f"{storage.shared_root(spark)}/hrspan/export_etl/{storage.fingerprint(spark, folder + '/export_lines.parquet')}"
     return _exp.run_export_etl(spark, _lines(spark, folder), out)
+
+
+# ----------------------------------------------------------------------------- streaming
+
+
+def _stream_paths(spark: SparkSession, folder: str, table: str, name: str) -> tuple[str, str, str]:
+    from hrspan.sources import storage
+
+    source = f"{folder.rstrip('/')}/{table}.parquet"
+    base = f"{storage.shared_root(spark)}/hrspan/streams/{name}/{storage.fingerprint(spark, source)}"
+    return source, f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_latest_salary(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest positive salary per employee, kept by a restartable stream over salaries."""
+    src, table, ckpt = _stream_paths(spark, folder, "salaries", "latest_salary")
+    return _stream.latest_salary_stream(spark, src, table, ckpt)
+
+
+def stream_yearly_salary_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running yearly salary count, sum and mean, kept by a restartable stream."""
+    src, table, ckpt = _stream_paths(spark, folder, "salaries", "yearly_salary_totals")
+    return _stream.yearly_salary_totals_stream(spark, src, table, ckpt)
+
+
+def stream_export_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct export tuples kept by a restartable stream over export lines."""
+    src, table, ckpt = _stream_paths(spark, folder, "export_lines", "export_parse")
+    return _stream.export_parse_stream(spark, src, table, ckpt)
