@@ -15,6 +15,7 @@ from hrspan.plans import eda as _eda
 from hrspan.plans import export as _exp
 from hrspan.plans import mobility as _mob
 from hrspan.plans import overview as _ov
+from hrspan.plans import segmentation as _seg
 from hrspan.plans import views as _views
 from hrspan.sources import export_text as _X
 from hrspan.streaming import jobs as _stream
@@ -22,7 +23,16 @@ from hrspan.sources.catalog import Tables
 
 
 def _ct(spark: SparkSession, folder: str) -> _clean.CleanTables:
-    return _clean.CleanTables(Tables(spark, folder))
+    """Clean tables of ``folder``: written once below the shared checkpoint folder (keyed
+    by a fingerprint of the raw files) when the session names one, else planned inline."""
+    from hrspan.sources import storage
+
+    raw = Tables(spark, folder)
+    try:
+        root = storage.shared_root(spark)
+    except RuntimeError:
+        return _clean.CleanTables(raw)
+    return _clean.StoredCleanTables(raw, f"{root}/hrspan/clean/{storage.fingerprint(spark, folder)}")
 
 
 def _current(spark: SparkSession, folder: str) -> tuple[_clean.CleanTables, DataFrame]:
@@ -467,3 +477,53 @@ def stream_export_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct export tuples kept by a restartable stream over export lines."""
     src, table, ckpt = _stream_paths(spark, folder, "export_lines", "export_parse")
     return _stream.export_parse_stream(spark, src, table, ckpt)
+
+
+# ----------------------------------------------------------------------------- segmentation
+
+
+def employee_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardised numeric and one-hot features of current employees."""
+    return _seg.employee_features(_current(spark, folder)[1])[0]
+
+
+def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Four k-means segments of current employees, named by pay level."""
+    ct, cur = _current(spark, folder)
+    return _seg.kmeans_segments(cur, ct.departments)
+
+
+def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean pay, tenure, age and size per segment."""
+    return _seg.segment_profiles(kmeans_segments(spark, folder))
+
+
+def segment_search(spark: SparkSession, folder: str, q: str = "engineer") -> DataFrame:
+    """Segments matching a search text in their name, departments or titles."""
+    return _seg.segment_search(kmeans_segments(spark, folder), q)
+
+
+def silhouette_by_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean silhouette of k-means partitions for k = 2..5."""
+    return _seg.silhouette_by_k(_current(spark, folder)[1])
+
+
+def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Current employees on the first two principal components."""
+    return _seg.pca_projection(_current(spark, folder)[1])[0]
+
+
+def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Explained-variance share of the first two principal components."""
+    return _seg.pca_projection(_current(spark, folder)[1])[1]
+
+
+def ward_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Ward merge tree over k-means micro-clusters, cut into four clusters."""
+    return _seg.ward_hierarchy(_current(spark, folder)[1])
+
+
+def clustering_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole segmentation job as one (part, item, value) frame."""
+    ct, cur = _current(spark, folder)
+    return _seg.clustering_report(cur, ct.departments)

@@ -204,6 +204,39 @@ class CleanTables:
         return out
 
 
+class StoredCleanTables(CleanTables):
+    """Clean tables written once below ``path`` and read back by every later query.
+
+    The first access runs the cleaning and writes each table (and the quality report)
+    as Parquet; a folder with a ``_SUCCESS`` marker is reused as it is. Queries then
+    start from compact clean Parquet instead of re-running the cleaning shuffles, and a
+    re-run after a failure rewrites only what is missing."""
+
+    TABLES = ("employees", "salaries", "titles", "dept_emp", "dept_manager", "departments")
+
+    def __init__(self, raw: Tables, path: str):
+        super().__init__(raw)
+        self.path = path.rstrip("/")
+        self._stored: dict[str, Cleaned] = {}
+
+    def _ensure(self, name: str, build) -> DataFrame:
+        from hrspan.sources import storage
+
+        spark = self.raw.spark
+        target = f"{self.path}/{name}"
+        if not storage.exists(spark, f"{target}/_SUCCESS"):
+            storage.write_parquet(build(), target)
+        return spark.read.parquet(target)
+
+    def result(self, name: str) -> Cleaned:
+        if name not in self._stored:
+            fresh = super().result
+            table = self._ensure(name, lambda: fresh(name).table)
+            metrics = self._ensure(f"_report/{name}", lambda: fresh(name).metrics)
+            self._stored[name] = Cleaned(table, metrics)
+        return self._stored[name]
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB SQL stating the same cleaning with plain per-employee windows, over views named
 # like the raw tables. Used by the tests as an independent statement of the rules.
