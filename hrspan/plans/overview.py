@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hrspan.functions.dates import DATA_AS_OF, calendar_years, exact_years
 from hrspan.functions.numeric import discrete_quantile, half_even_int, skewness_unbiased
-from hrspan.plans.clean import CleanTables
+from hrspan.plans.clean import CleanTables, with_clean_tables
 
 
 def kpi_summary(current: DataFrame, as_of: _dt.date = DATA_AS_OF) -> DataFrame:
@@ -275,3 +275,91 @@ def winsorize_report(clean_salaries: DataFrame, bounds: tuple[int | None, int |
 def rank_rows(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """Number rows 1..n in ``order``; only for small, already limited frames."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over views named like the raw tables.
+
+KPI_SUMMARY_SQL = with_clean_tables("""
+SELECT count(*) AS total, coalesce(CAST(round_even(avg(salary), 0) AS INT), 0) AS avg_salary,
+       coalesce(max(salary), 0) AS max_salary, coalesce(min(salary), 0) AS min_salary,
+       coalesce(CAST(round_even(stddev_samp(salary), 0) AS INT), 0) AS std_salary, DATE '2002-08-01' AS as_of
+FROM c_current""")
+
+DEPT_DISTRIBUTION_SQL = with_clean_tables("""
+SELECT dept_name, count(*) AS emp_count, CAST(round_even(avg(salary), 0) AS INT) AS avg_salary,
+       CAST(round_even(median(salary), 0) AS INT) AS median_salary, min(salary) AS min_salary,
+       max(salary) AS max_salary, CAST(round_even(stddev_samp(salary), 0) AS INT) AS std_salary
+FROM c_current GROUP BY dept_name""")
+
+SALARY_DISTRIBUTION_SQL = with_clean_tables("""
+SELECT dept_name, min(salary) AS min_s, quantile_disc(salary, 0.25) AS q1_s, CAST(median(salary) AS DOUBLE) AS median_s,
+       quantile_disc(salary, 0.75) AS q3_s, max(salary) AS max_s, avg(salary) AS avg_s, stddev_samp(salary) AS std_s,
+       count(*) AS cnt, quantile_disc(salary, 0.75) - quantile_disc(salary, 0.25) AS iqr
+FROM c_current GROUP BY dept_name""")
+
+SALARY_OUTLIERS_SQL = with_clean_tables("""
+, f AS (SELECT dept_name, quantile_disc(salary, 0.25) AS q1, quantile_disc(salary, 0.75) AS q3 FROM c_current GROUP BY dept_name)
+SELECT c.dept_name, c.emp_no, c.salary,
+       CASE WHEN c.salary < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
+FROM c_current c JOIN f USING (dept_name)
+WHERE c.salary < q1 - 1.5 * (q3 - q1) OR c.salary > q3 + 1.5 * (q3 - q1)""")
+
+SALARY_EVOLUTION_SQL = with_clean_tables("""
+SELECT CAST(year(from_date) AS INT) AS year, avg(salary) AS mean, CAST(median(salary) AS DOUBLE) AS median,
+       stddev_samp(salary) AS std, quantile_disc(salary, 0.25) AS q1, quantile_disc(salary, 0.75) AS q3,
+       quantile_disc(salary, 0.10) AS p10, quantile_disc(salary, 0.90) AS p90,
+       CASE WHEN count(*) >= 3 AND var_pop(salary) > 0 THEN skewness(salary) END AS skew, count(*) AS record_count
+FROM c_salaries WHERE from_date BETWEEN DATE '1985-01-01' AND DATE '2002-12-31' GROUP BY 1""")
+
+EXTERNAL_BENCHMARK_BY_DEPT_SQL = with_clean_tables("""
+, i AS (SELECT dept_name, CAST(round_even(avg(salary), 0) AS INT) AS internal_avg FROM c_current GROUP BY dept_name)
+SELECT i.dept_name, internal_avg, b.ind_avg AS industry_avg, internal_avg - b.ind_avg AS diff_amount,
+       (internal_avg - b.ind_avg) * 100.0 / b.ind_avg AS diff_pct, b.job_function
+FROM i LEFT JOIN pay_benchmarks b ON b.dept_name = i.dept_name""")
+
+EXTERNAL_BENCHMARK_BY_FUNCTION_SQL = with_clean_tables("""
+, i AS (SELECT dept_name, CAST(round_even(avg(salary), 0) AS INT) AS internal_avg FROM c_current GROUP BY dept_name),
+d AS (SELECT b.job_function, internal_avg, b.ind_avg FROM i JOIN pay_benchmarks b ON b.dept_name = i.dept_name)
+SELECT job_function, avg(internal_avg) AS internal, avg(ind_avg) AS industry,
+       (avg(internal_avg) - avg(ind_avg)) * 100.0 / avg(ind_avg) AS diff_pct
+FROM d GROUP BY job_function""")
+
+GENDER_DEPT_RATIO_SQL = with_clean_tables("""
+, g AS (SELECT dept_name, count(*) FILTER (WHERE gender = 'M') AS m_count, count(*) FILTER (WHERE gender = 'F') AS f_count
+        FROM c_current GROUP BY dept_name)
+SELECT dept_name, m_count, f_count,
+       CASE WHEN m_count + f_count > 0 THEN m_count * 100.0 / (m_count + f_count) ELSE 0 END AS m_pct,
+       CASE WHEN m_count + f_count > 0 THEN f_count * 100.0 / (m_count + f_count) ELSE 0 END AS f_pct
+FROM g""")
+
+GENDER_PAY_BY_DEPT_SQL = with_clean_tables("""
+SELECT dept_name, gender, count(*) AS cnt, CAST(round_even(avg(salary), 0) AS INT) AS avg_salary,
+       CAST(round_even(median(salary), 0) AS INT) AS median_salary, avg(2002 - year(hire_date)) AS avg_tenure
+FROM c_current GROUP BY dept_name, gender""")
+
+TITLE_CHANGES_BY_GENDER_SQL = with_clean_tables("""
+, tc AS (SELECT emp_no, count(DISTINCT title) - 1 AS tc FROM c_titles GROUP BY emp_no)
+SELECT e.gender, count(*) AS total, sum(tc) AS total_changes, avg(tc) AS avg_changes
+FROM tc JOIN c_employees e USING (emp_no) GROUP BY e.gender""")
+
+MANAGER_OVERVIEW_SQL = with_clean_tables("""
+, j AS (SELECT m.emp_no, d.dept_name FROM c_dept_manager m JOIN departments d USING (dept_no))
+SELECT dept_name, count(*) AS assignments, count(DISTINCT emp_no) AS managers FROM j GROUP BY dept_name
+UNION ALL SELECT NULL, count(*), count(DISTINCT emp_no) FROM j""")
+
+EMPLOYEE_AGE_TENURE_SQL = with_clean_tables("""
+SELECT emp_no, CAST(2002 - year(hire_date) AS INT) AS tenure_years, CAST(2002 - year(birth_date) AS INT) AS age_years,
+       (DATE '2002-08-01' - hire_date) / 365.25 AS tenure_exact, (DATE '2002-08-01' - birth_date) / 365.25 AS age_exact
+FROM c_employees""")
+
+HASH_SAMPLE_EMPLOYEES_SQL = with_clean_tables("""
+SELECT * FROM c_current
+ORDER BY md5(CAST(emp_no AS VARCHAR)), emp_no, salary, title, dept_no, first_name, last_name, gender, birth_date, hire_date
+LIMIT 5000""")
+
+WINSORIZE_SALARIES_SQL = with_clean_tables("""
+, b AS (SELECT CAST(trunc(quantile_cont(salary, 0.01)) AS BIGINT) AS lo, CAST(trunc(quantile_cont(salary, 0.99)) AS BIGINT) AS hi
+        FROM c_salaries)
+SELECT emp_no, CASE WHEN salary < lo THEN lo WHEN salary > hi THEN hi ELSE salary END AS salary, from_date, to_date
+FROM c_salaries, b""")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hrspan.functions.dates import OPEN_END
 from hrspan.operators.intervals import coverage_union, latest_per_entity, open_rows, valid_on
-from hrspan.plans.clean import CleanTables
+from hrspan.plans.clean import CleanTables, with_clean_tables
 
 SNAPSHOT_COLUMNS = [
     "emp_no",
@@ -137,9 +137,7 @@ def monthly_headcount_by_dept(
     hi_i = (last.year - 1970) * 12 + last.month - 1
     runs = coverage_union(ct.dept_emp.select("emp_no", "dept_no", "from_date", "to_date"), ["emp_no", "dept_no"])
     # first month end >= from_date; last month end <= to_date
-    first_i = F.when(F.col("from_date") == F.last_day("from_date"), _month_index(F.col("from_date"))).otherwise(
-        _month_index(F.col("from_date"))
-    )
+    first_i = _month_index(F.col("from_date"))
     last_i = F.when(F.col("to_date") == F.last_day("to_date"), _month_index(F.col("to_date"))).otherwise(
         _month_index(F.col("to_date")) - 1
     )
@@ -213,3 +211,43 @@ def employee_timeline(ct: CleanTables) -> DataFrame:
     for c in covers.values():
         out = out.join(c, ["emp_no", "i"], "left")
     return out.select("emp_no", "seg_from", "seg_to", "salary", "title", "dept_no")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over views named like the raw tables.
+
+SNAPSHOT_AS_OF_SQL = with_clean_tables("""
+SELECT DATE '1996-01-01' AS as_of, e.emp_no, e.first_name, e.last_name, e.gender, e.birth_date, e.hire_date,
+       s.salary, t.title, d.dept_no, dp.dept_name
+FROM c_employees e
+JOIN c_salaries s ON s.emp_no = e.emp_no AND DATE '1996-01-01' BETWEEN s.from_date AND s.to_date
+JOIN c_titles t ON t.emp_no = e.emp_no AND DATE '1996-01-01' BETWEEN t.from_date AND t.to_date
+JOIN c_dept_emp d ON d.emp_no = e.emp_no AND DATE '1996-01-01' BETWEEN d.from_date AND d.to_date
+JOIN departments dp ON dp.dept_no = d.dept_no""")
+
+LATEST_SALARY_SQL = with_clean_tables("""
+SELECT emp_no, salary, from_date, to_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY emp_no ORDER BY to_date DESC NULLS FIRST, from_date DESC, salary DESC) AS rn
+  FROM c_salaries) WHERE rn = 1""")
+
+LATEST_DEPT_SQL = with_clean_tables("""
+SELECT emp_no, dept_no, from_date, to_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY emp_no ORDER BY to_date DESC NULLS FIRST, from_date DESC, dept_no ASC) AS rn
+  FROM c_dept_emp) WHERE rn = 1""")
+
+YEARLY_SALARY_BY_DEPT_SQL = with_clean_tables("""
+SELECT CAST(year(s.from_date) AS INT) AS year, dp.dept_name, avg(s.salary) AS avg_salary,
+       CAST(median(s.salary) AS DOUBLE) AS median_salary, count(*) AS record_count
+FROM c_salaries s
+JOIN c_dept_emp d ON d.emp_no = s.emp_no AND s.from_date BETWEEN d.from_date AND d.to_date
+JOIN departments dp ON dp.dept_no = d.dept_no
+WHERE s.from_date BETWEEN DATE '1985-01-01' AND DATE '2002-12-31'
+GROUP BY 1, 2""")
+
+MONTHLY_HEADCOUNT_BY_DEPT_SQL = with_clean_tables("""
+, m AS (SELECT CAST(last_day(CAST(d AS DATE)) AS DATE) AS month_end
+        FROM range(DATE '1985-01-01', DATE '2002-08-01', INTERVAL 1 MONTH) t(d))
+SELECT m.month_end, dp.dept_name, count(DISTINCT c.emp_no) AS headcount
+FROM m JOIN c_dept_emp c ON m.month_end BETWEEN c.from_date AND c.to_date
+JOIN departments dp ON dp.dept_no = c.dept_no
+GROUP BY 1, 2""")
