@@ -33,6 +33,8 @@ STEP_METRICS = ("zero_duration_dropped", "merged_adjacent_dept", "overlap_fixed"
 class Cleaned:
     table: DataFrame
     metrics: DataFrame
+    # intermediate frames both outputs derive from (kept so a writer can cache them once)
+    stages: tuple[DataFrame, ...] = ()
 
 
 def _report(name: str, rules: DataFrame, tail: DataFrame, spec_: C.TableSpec) -> DataFrame:
@@ -56,7 +58,7 @@ def clean_employees(raw: DataFrame) -> Cleaned:
         F.lit(0).alias("overlap_fixed"),
         F.lit(0).alias("orphan_emp_no"),
     )
-    return Cleaned(out, _report("employees", rules, tail, spec_))
+    return Cleaned(out, _report("employees", rules, tail, spec_), (flagged,))
 
 
 def clean_departments(raw: DataFrame) -> Cleaned:
@@ -71,7 +73,7 @@ def clean_departments(raw: DataFrame) -> Cleaned:
         F.lit(0).alias("overlap_fixed"),
         F.lit(0).alias("orphan_emp_no"),
     )
-    return Cleaned(out, _report("departments", rules, tail, spec_))
+    return Cleaned(out, _report("departments", rules, tail, spec_), (flagged,))
 
 
 def _clean_history(
@@ -116,7 +118,8 @@ def _clean_history(
     else:
         diff = tail.select(F.lit(0).alias("merged_adjacent_dept"))
     report = _report(name, rules, tail, spec_).unionByName(C.metrics_long(name, diff, ["merged_adjacent_dept"]))
-    return Cleaned(out, report)
+    stages = (flagged, merged_out, x) if merge else (flagged, x)
+    return Cleaned(out, report, stages)
 
 
 def clean_salaries(raw: DataFrame, employees: DataFrame) -> Cleaned:
@@ -229,10 +232,23 @@ class StoredCleanTables(CleanTables):
         return spark.read.parquet(target)
 
     def result(self, name: str) -> Cleaned:
+        from hrspan.sources import storage
+
         if name not in self._stored:
-            fresh = super().result
-            table = self._ensure(name, lambda: fresh(name).table)
-            metrics = self._ensure(f"_report/{name}", lambda: fresh(name).metrics)
+            spark = self.raw.spark
+            missing = [
+                p for p in (f"{self.path}/{name}", f"{self.path}/_report/{name}")
+                if not storage.exists(spark, f"{p}/_SUCCESS")
+            ]
+            cached = []
+            if missing:
+                fresh = super().result(name)
+                # the table and its metrics share these stages: compute each once
+                cached = [st.persist() for st in fresh.stages]
+            table = self._ensure(name, lambda: fresh.table)
+            metrics = self._ensure(f"_report/{name}", lambda: fresh.metrics)
+            for st in cached:
+                st.unpersist()
             self._stored[name] = Cleaned(table, metrics)
         return self._stored[name]
 
