@@ -523,6 +523,11 @@ def ward_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     return _seg.ward_hierarchy(_current(spark, folder)[1])
 
 
+def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact density-based clusters of current employees (radius 2.5, ten points)."""
+    return _seg.density_clusters(_current(spark, folder)[1])
+
+
 def clustering_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole segmentation job as one (part, item, value) frame."""
     ct, cur = _current(spark, folder)
