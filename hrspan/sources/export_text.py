@@ -45,6 +45,7 @@ _QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _FIELD = rf"\s*+(?:{_QUOTED}|[^,']*+)\s*+"
 _VALID = rf"^{_FIELD}(?:,{_FIELD})*+$"
 _EXTRACT = rf"(?:^|,)\s*+({_QUOTED}|[^,']*+)"
+_NULL_FIELD = r"^(?:NULL|\\N)\s*$"
 _INT = r"^-?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -62,16 +63,35 @@ def expected_fields(table: Column) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    t = strip_ws(f)
-    quoted = t.startswith("'") & t.endswith("'") & (F.length(t) >= 2)
-    inner = F.regexp_replace(t.substr(F.lit(2), F.length(t) - 2), r"\\(.)", "$1")
-    return F.when(quoted, inner).when(t.isin("NULL", "\\N"), F.lit(None).cast("string")).otherwise(t)
+    """Field text as captured by the field pattern (no leading white space): quoted
+    fields lose quotes and escapes, bare NULL / \\N become null, other bare fields lose
+    trailing white space. Each branch runs one regex (lambdas get no common-subexpression
+    elimination, so nothing is computed twice)."""
+    inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), r"\\(.)", "$1")
+    return (
+        F.when(f.startswith("'"), inner)
+        .when(f.rlike(_NULL_FIELD), F.lit(None).cast("string"))
+        .otherwise(F.regexp_replace(f, r"\s+$", ""))
+    )
+
+
+def _spread(lines: DataFrame) -> DataFrame:
+    """Parsing is regex-heavy per line: when the scan yields fewer splits than the
+    session's default parallelism (a few large files), spread the lines round-robin over
+    that many partitions. With many input splits this is a no-op."""
+    if lines.isStreaming:
+        return lines
+    want = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < want:
+        return lines.repartition(want)
+    return lines
 
 
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``table_name``, ``is_tuple``, ``status`` (``ok``, ``unparsable``,
     ``field_count`` or null for non-tuple lines) and ``fields`` (array of text, only
     for ``ok`` and ``field_count``) to every line."""
+    lines = _spread(lines).select(*lines.columns)
     t = strip_ws(F.col("line"))
     body = F.when(t.startswith("("), F.substring(t, F.lit(2), F.length(t))).when(
         t.rlike(_INSERT), F.regexp_extract(t, _INSERT, 1)
@@ -97,25 +117,55 @@ def classify(lines: DataFrame) -> DataFrame:
     return x.withColumn("status", status)
 
 
+def _ok(fields: Column, table: Column) -> Column:
+    return fields.isNotNull() & (F.size(fields) == expected_fields(table))
+
+
 def parsed_tuples(lines: DataFrame) -> DataFrame:
-    """Every well-formed tuple line (repeats included): table_name, fields, source_file, line_no."""
-    c = classify(lines)
-    return c.filter(F.col("status") == "ok").select("table_name", "fields", "source_file", "line_no")
+    """Every well-formed tuple line (repeats included): table_name, fields, source_file,
+    line_no. Malformed tuple lines keep a null ``fields`` so that filters on the cheap
+    ``is_tuple`` flag never re-run the field regexes; consumers drop them after their
+    aggregation."""
+    c = classify(lines).filter(F.col("is_tuple"))
+    return c.select(
+        "table_name", F.when(_ok(F.col("fields"), F.col("table_name")), F.col("fields")).alias("fields"), "source_file", "line_no"
+    )
+
+
+_LINE_BITS = 40
 
 
 def first_occurrence(tuples: DataFrame) -> DataFrame:
     """One row per distinct (table_name, fields) with the lowest (source_file, line_no).
 
-    A grouped ``min`` over a struct, combined map-side: a tuple repeated any number of
-    times moves once per partition."""
-    g = tuples.groupBy("table_name", "fields").agg(F.min(F.struct("source_file", "line_no")).alias("_first"))
-    return g.select("table_name", "fields", F.col("_first.source_file").alias("source_file"), F.col("_first.line_no").alias("line_no"))
+    Batch: the distinct file names (one row per file) are ranked once, and each line's
+    position becomes one bigint ``file_rank * 2^40 + line_no``; its grouped ``min`` is a
+    fixed-width hash aggregate combined map-side, so a tuple repeated any number of times
+    moves once per partition. Streams keep a ``min`` over ``(source_file, line_no)`` in
+    the state store."""
+    if tuples.isStreaming:
+        g = tuples.groupBy("table_name", "fields").agg(F.min(F.struct("source_file", "line_no")).alias("_first"))
+        return g.select(
+            "table_name", "fields", F.col("_first.source_file").alias("source_file"), F.col("_first.line_no").alias("line_no")
+        )
+    from pyspark.sql import Window
+
+    from hrspan.operators.relational import bounded_broadcast
+
+    files = tuples.select("source_file").distinct()
+    ranked = files.withColumn("_f", (F.dense_rank().over(Window.orderBy("source_file")) - 1).cast("long"))
+    ranked = bounded_broadcast(ranked)
+    pos = F.shiftleft(F.col("_f"), _LINE_BITS) + F.col("line_no")
+    g = tuples.join(ranked, "source_file").groupBy("table_name", "fields").agg(F.min(pos).alias("_k"))
+    g = g.withColumn("_f", F.shiftright(F.col("_k"), _LINE_BITS)).join(ranked, "_f")
+    mask = (1 << _LINE_BITS) - 1
+    return g.select("table_name", "fields", "source_file", (F.col("_k").bitwiseAND(F.lit(mask))).alias("line_no"))
 
 
 def parse_export(lines: DataFrame) -> DataFrame:
     """Distinct data tuples of the export with their first occurrence; malformed lines
-    give no row."""
-    return first_occurrence(parsed_tuples(lines))
+    give no row (removed after the aggregation, on one row per distinct tuple)."""
+    return first_occurrence(parsed_tuples(lines)).filter(F.col("fields").isNotNull())
 
 
 def int_field(f: Column) -> Column:
@@ -197,9 +247,13 @@ def table_counts(lines: DataFrame) -> DataFrame:
         F.sum((F.col("status") != "ok").cast("long")).alias("malformed"),
         F.countDistinct("source_file").alias("files"),
     )
-    distinct = first_occurrence(
-        c.filter(F.col("status") == "ok").select("table_name", "fields", "source_file", "line_no")
-    ).groupBy("table_name").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct = (
+        c.select("table_name", F.when(F.col("status") == "ok", F.col("fields")).alias("fields"))
+        .groupBy("table_name", "fields")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("table_name")
+        .agg(F.count("fields").alias("distinct_rows"))
+    )
     return base.join(distinct, "table_name", "left").select(
         "table_name",
         F.col("tuple_lines").cast("bigint"),
@@ -215,12 +269,11 @@ def salaries_upsert(lines: DataFrame) -> DataFrame:
 
     A grouped ``max_by`` keyed on the line position, combined map-side; re-running over
     the same lines, or the same lines appended again, yields the same rows."""
-    typed = typed_rows(parsed_tuples(lines), "salaries").filter(
-        F.col("emp_no").isNotNull() & F.col("from_date").isNotNull()
-    )
+    typed = typed_rows(parsed_tuples(lines), "salaries")
     g = typed.groupBy("emp_no", "from_date").agg(
         F.max_by(F.struct("salary", "to_date", "source_file", "line_no"), F.struct("source_file", "line_no")).alias("_r")
     )
+    g = g.filter(F.col("emp_no").isNotNull() & F.col("from_date").isNotNull())
     return g.select(
         "emp_no",
         F.col("_r.salary").alias("salary"),

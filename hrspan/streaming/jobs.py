@@ -87,6 +87,6 @@ def export_parse_stream(
     """Run the export parse over lines arriving as a stream and return the current
     table: one row per distinct tuple with its lowest (source_file, line_no) so far."""
     lines = _source(spark, source, "export_lines", max_files)
-    updates = X.first_occurrence(X.parsed_tuples(lines))
+    updates = X.first_occurrence(X.parsed_tuples(lines)).filter(F.col("fields").isNotNull())
     run_to_completion(updates, table_path, checkpoint)
     return read_current(spark, table_path, ["table_name", "fields"], ["source_file", "line_no"])
