@@ -43,10 +43,14 @@ def pearson_matrix(current: DataFrame) -> DataFrame:
 def spearman_matrix(current: DataFrame) -> DataFrame:
     """Spearman matrix: Pearson correlation of average ranks (ties share the mean
     position), ranks computed by a distributed prefix sum over distinct values."""
-    x = correlation_inputs(current).withColumn("_id", F.monotonically_increasing_id())
+    from hrspan.operators.clustering import materialize
+
+    # row ids must stay fixed across the four rank computations: cut the lineage once
+    x = materialize(correlation_inputs(current).withColumn("_id", F.monotonically_increasing_id()))
     ranked = x.select("_id")
+    cuts = S.rank_cuts(x, CORR_VARIABLES)
     for c in CORR_VARIABLES:
-        r = S.average_rank(x.select("_id", c), c, f"r_{c}").select("_id", F.col(f"r_{c}").alias(c))
+        r = S.average_rank(x.select("_id", c), c, f"r_{c}", cuts=cuts[c]).select("_id", F.col(f"r_{c}").alias(c))
         ranked = ranked.join(r, "_id")
     m = S.correlation_matrix(S.correlation_stats(ranked, CORR_VARIABLES), CORR_VARIABLES)
     return S.matrix_long(current.sparkSession, m, CORR_VARIABLES)
