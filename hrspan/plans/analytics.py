@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hrspan.functions.dates import DATA_AS_OF, exact_years
 from hrspan.operators import stats as S
 from hrspan.operators.relational import MAX_BROADCAST_ROWS, attach_scalars
-from hrspan.plans.clean import CleanTables
+from hrspan.plans.clean import CleanTables, with_clean_tables
 
 CORR_VARIABLES = ["salary", "tenure", "age", "gender"]
 
@@ -313,3 +313,29 @@ def dept_forecast_metrics(forecast: DataFrame, test_first: int = 1997) -> DataFr
         (F.coalesce("mape", F.lit(0.0)) * 100.0).alias("mape"),
     )
 
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over views named like the raw tables.
+
+_GROWTH_CTE = """
+, gr AS (SELECT s.emp_no, c.dept_name, c.title, CAST(year(s.from_date) - year(e.hire_date) AS INT) AS x, s.salary
+         FROM c_salaries s JOIN c_employees e USING (emp_no) JOIN c_current c USING (emp_no) WHERE s.salary > 0),
+q AS (SELECT emp_no FROM gr GROUP BY emp_no HAVING count(*) >= 5),
+eg AS (SELECT emp_no, dept_name, title, regr_slope(salary, x) AS growth, regr_r2(salary, x) AS r2
+       FROM gr WHERE emp_no IN (SELECT emp_no FROM q) GROUP BY emp_no, dept_name, title),
+egk AS (SELECT * FROM eg WHERE growth IS NOT NULL AND r2 IS NOT NULL AND NOT isnan(growth) AND NOT isnan(r2))
+"""
+
+EMPLOYEE_SALARY_GROWTH_SQL = with_clean_tables(_GROWTH_CTE + "SELECT * FROM egk")
+SALARY_GROWTH_BY_DEPT_SQL = with_clean_tables(
+    _GROWTH_CTE + "SELECT dept_name, avg(growth) AS mean_growth, median(growth) AS median_growth, count(*) AS n FROM egk GROUP BY 1"
+)
+SALARY_GROWTH_BY_TITLE_SQL = with_clean_tables(
+    _GROWTH_CTE + "SELECT title, avg(growth) AS mean_growth, median(growth) AS median_growth, count(*) AS n FROM egk GROUP BY 1"
+)
+GROWTH_CURVES_SQL = with_clean_tables(
+    _GROWTH_CTE
+    + """, smp AS (SELECT emp_no FROM q ORDER BY md5(CAST(emp_no AS VARCHAR)), emp_no LIMIT 50)
+SELECT emp_no, dept_name AS dept, title, x, salary AS y FROM gr WHERE emp_no IN (SELECT emp_no FROM smp)"""
+)

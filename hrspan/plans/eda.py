@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hrspan.functions.dates import DATA_AS_OF
 from hrspan.functions.numeric import kurtosis_unbiased, skewness_unbiased
 from hrspan.operators.relational import attach_scalars, dense_grid, long_metrics
-from hrspan.plans.clean import CleanTables
+from hrspan.plans.clean import CleanTables, with_clean_tables
 from hrspan.plans.views import current_employees
 
 # Five-year tenure bands, closed on the left: (label, low, high).
@@ -302,3 +302,82 @@ def report_run(ct: CleanTables, raw_tables: dict[str, DataFrame], as_of: _dt.dat
             )
         )
     return _union(frames)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over views named like the raw tables.
+
+EDA_TABLE_OVERVIEW_SQL = with_clean_tables("""
+, t AS (SELECT 'departments' AS table_name, count(*) AS row_count FROM departments
+        UNION ALL SELECT 'dept_emp', count(*) FROM c_dept_emp
+        UNION ALL SELECT 'dept_manager', count(*) FROM c_dept_manager
+        UNION ALL SELECT 'employees', count(*) FROM c_employees
+        UNION ALL SELECT 'salaries', count(*) FROM c_salaries
+        UNION ALL SELECT 'titles', count(*) FROM c_titles)
+SELECT table_name, row_count FROM t UNION ALL SELECT 'total', sum(row_count) FROM t""")
+
+EDA_DEPARTMENTS_SQL = "SELECT dept_no, dept_name, (SELECT count(*) FROM departments) AS dept_count FROM departments"
+
+EDA_SALARY_BY_YEAR_SQL = with_clean_tables("""
+SELECT CAST(year(from_date) AS INT) AS year, count(*) AS count, avg(salary) AS mean, CAST(median(salary) AS DOUBLE) AS median,
+       stddev_samp(salary) AS std, min(salary) AS min, max(salary) AS max
+FROM c_salaries WHERE from_date BETWEEN DATE '1985-01-01' AND DATE '2002-12-31' GROUP BY 1""")
+
+EDA_TITLE_DISTRIBUTION_SQL = with_clean_tables("SELECT title, count(*) AS row_count FROM c_titles GROUP BY title")
+
+EDA_CURRENT_BY_TITLE_SQL = with_clean_tables("""
+SELECT title, count(*) AS headcount, avg(salary) AS avg_salary, min(salary) AS min_salary, max(salary) AS max_salary
+FROM c_current GROUP BY title""")
+
+EDA_CURRENT_BY_GENDER_SQL = with_clean_tables("""
+SELECT gender, count(*) AS headcount, avg(salary) AS avg_salary, CAST(median(salary) AS DOUBLE) AS median_salary
+FROM c_current GROUP BY gender""")
+
+EDA_CHANGE_BUCKETS_SQL = with_clean_tables("""
+, ch AS (SELECT 'title' AS kind, emp_no, count(DISTINCT title) - 1 AS c FROM c_titles GROUP BY emp_no
+         UNION ALL SELECT 'dept', emp_no, count(DISTINCT dept_no) - 1 FROM c_dept_emp GROUP BY emp_no),
+b AS (SELECT kind, CASE WHEN c >= 3 THEN '3+' ELSE CAST(c AS VARCHAR) END AS bucket FROM ch),
+g AS (SELECT k.kind, v.bucket FROM (VALUES ('title'), ('dept')) k(kind), (VALUES ('0'), ('1'), ('2'), ('3+')) v(bucket)),
+n AS (SELECT kind, bucket, count(*) AS employees FROM b GROUP BY ALL),
+tot AS (SELECT kind, count(*) AS total FROM b GROUP BY kind)
+SELECT g.kind, g.bucket, coalesce(n.employees, 0) AS employees,
+       CASE WHEN coalesce(tot.total, 0) > 0 THEN coalesce(n.employees, 0) * 100.0 / tot.total ELSE 0 END AS share
+FROM g LEFT JOIN n USING (kind, bucket) LEFT JOIN tot USING (kind)""")
+
+EDA_TENURE_AGE_BINS_SQL = with_clean_tables("""
+, r AS (SELECT 2002 - year(e.hire_date) AS tenure FROM c_current c JOIN c_employees e USING (emp_no)),
+b AS (SELECT * FROM (VALUES ('0-5年', 0, 5), ('5-10年', 5, 10), ('10-15年', 10, 15), ('15-20年', 15, 20),
+                            ('20-25年', 20, 25), ('25-30年', 25, 30), ('30年+', 30, 50)) v(band, lo, hi))
+SELECT b.band, count(r.tenure) AS employees FROM b LEFT JOIN r ON r.tenure >= b.lo AND r.tenure < b.hi GROUP BY b.band""")
+
+EDA_DATA_QUALITY_SQL = """
+SELECT 'employees' AS table_name, count(*) AS row_count, 6 AS column_count,
+       count(*) * 6 - count(emp_no) - count(birth_date) - count(first_name) - count(last_name) - count(gender) - count(hire_date)
+         AS null_cells,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM employees)) AS duplicate_rows FROM employees
+UNION ALL
+SELECT 'salaries', count(*), 4, count(*) * 4 - count(emp_no) - count(salary) - count(from_date) - count(to_date),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM salaries)) FROM salaries
+UNION ALL
+SELECT 'titles', count(*), 4, count(*) * 4 - count(emp_no) - count(title) - count(from_date) - count(to_date),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM titles)) FROM titles
+UNION ALL
+SELECT 'dept_emp', count(*), 4, count(*) * 4 - count(emp_no) - count(dept_no) - count(from_date) - count(to_date),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM dept_emp)) FROM dept_emp"""
+
+EDA_SALARY_STATISTICS_SQL = with_clean_tables("""
+, s AS (SELECT count(*) AS n, avg(salary) AS mean, median(salary) AS median, stddev_samp(salary) AS std,
+               min(salary) AS mn, max(salary) AS mx, var_pop(salary) AS vp,
+               quantile_cont(salary, 0.01) AS p1, quantile_cont(salary, 0.05) AS p5, quantile_cont(salary, 0.10) AS p10,
+               quantile_cont(salary, 0.25) AS p25, quantile_cont(salary, 0.75) AS p75, quantile_cont(salary, 0.90) AS p90,
+               quantile_cont(salary, 0.95) AS p95, quantile_cont(salary, 0.99) AS p99,
+               skewness(salary) AS sk, kurtosis(salary) AS ku FROM c_salaries)
+SELECT metric, value FROM (
+  SELECT 'count' AS metric, CAST(n AS DOUBLE) AS value FROM s UNION ALL SELECT 'mean', mean FROM s
+  UNION ALL SELECT 'median', median FROM s UNION ALL SELECT 'std', std FROM s
+  UNION ALL SELECT 'min', mn FROM s UNION ALL SELECT 'max', mx FROM s
+  UNION ALL SELECT 'p1', p1 FROM s UNION ALL SELECT 'p5', p5 FROM s UNION ALL SELECT 'p10', p10 FROM s
+  UNION ALL SELECT 'p25', p25 FROM s UNION ALL SELECT 'p75', p75 FROM s UNION ALL SELECT 'p90', p90 FROM s
+  UNION ALL SELECT 'p95', p95 FROM s UNION ALL SELECT 'p99', p99 FROM s
+  UNION ALL SELECT 'skewness', CASE WHEN n >= 3 AND vp > 0 THEN sk END FROM s
+  UNION ALL SELECT 'kurtosis', CASE WHEN n >= 4 AND vp > 0 THEN ku END FROM s)""")
