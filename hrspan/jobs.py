@@ -488,9 +488,21 @@ def employee_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Four k-means segments of current employees, named by pay level."""
-    ct, cur = _current(spark, folder)
-    return _seg.kmeans_segments(cur, ct.departments)
+    """Four k-means segments of current employees, named by pay level.
+
+    With a shared checkpoint folder the segmentation is written once per raw folder, so
+    profiles, search and the report describe exactly the rows returned here."""
+    from hrspan.sources import storage
+
+    cur = _current(spark, folder)[1]
+    try:
+        root = storage.shared_root(spark)
+    except RuntimeError:
+        return _seg.kmeans_segments(cur)
+    path = f"{root}/hrspan/segments/{storage.fingerprint(spark, folder)}"
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        storage.write_parquet(_seg.kmeans_segments(cur), path)
+    return spark.read.parquet(path)
 
 
 def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,8 +542,7 @@ def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def clustering_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole segmentation job as one (part, item, value) frame."""
-    ct, cur = _current(spark, folder)
-    return _seg.clustering_report(cur, ct.departments)
+    return _seg.clustering_report(_current(spark, folder)[1], kmeans_segments(spark, folder))
 
 
 # ----------------------------------------------------------------------------- standalone operators
