@@ -1,7 +1,7 @@
 """Correlation, regression, similarity, growth and forecasting over the workforce.
 
 Variables of the correlation family, per current-employee row: salary; tenure and age
-in calendar years up to the reference year; gender coded 1 for 'M', else 0.
+in calendar years up to the year of the data date; gender coded 1 for 'M', else 0.
 """
 
 from __future__ import annotations
