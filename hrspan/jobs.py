@@ -550,31 +550,9 @@ def clustering_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_employee_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every employee row with standard names ('Unknown' when blank) and M/F/U gender."""
-    from hrspan.functions.text import gender_code, name_or_unknown
-
-    e = Tables(spark, folder).employees
-    return e.select(
-        "emp_no",
-        "birth_date",
-        name_or_unknown("first_name").alias("first_name"),
-        name_or_unknown("last_name").alias("last_name"),
-        gender_code("gender").alias("gender"),
-        "hire_date",
-    )
+    return _clean.standardized_names(Tables(spark, folder).employees)
 
 
 def merge_periods_to_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Same-department periods merged until nothing changes."""
-    from pyspark.sql import functions as F
-
-    from hrspan.functions.dates import normalise_open_end
-    from hrspan.operators.intervals import merge_to_fixpoint
-
-    d = Tables(spark, folder).dept_emp.select(
-        "emp_no", "dept_no", "from_date", normalise_open_end("to_date").alias("to_date")
-    )
-    d = d.filter(
-        F.col("emp_no").isNotNull() & F.col("dept_no").isNotNull() & F.col("from_date").isNotNull()
-        & F.col("to_date").isNotNull() & (F.col("from_date") <= F.col("to_date"))
-    ).distinct()
-    return merge_to_fixpoint(d, "emp_no", "dept_no", "from_date", "to_date")
+    return _clean.dept_periods_to_fixpoint(Tables(spark, folder).dept_emp)

@@ -339,3 +339,43 @@ GROWTH_CURVES_SQL = with_clean_tables(
     + """, smp AS (SELECT emp_no FROM q ORDER BY md5(CAST(emp_no AS VARCHAR)), emp_no LIMIT 50)
 SELECT emp_no, dept_name AS dept, title, x, salary AS y FROM gr WHERE emp_no IN (SELECT emp_no FROM smp)"""
 )
+
+_DEPT_FORECAST_CTE = """
+, ysd AS ({yearly}),
+fit AS (SELECT dept_name,
+               regr_slope(avg_salary, year) FILTER (WHERE year <= 1996) AS slope,
+               regr_intercept(avg_salary, year) FILTER (WHERE year <= 1996) AS icpt,
+               count(*) FILTER (WHERE year <= 1996) AS ntr
+        FROM ysd GROUP BY dept_name),
+fc AS (SELECT y.dept_name, y.year, y.avg_salary AS actual, icpt + slope * y.year AS prediction, slope
+       FROM ysd y JOIN fit USING (dept_name) WHERE ntr >= 3)
+"""
+
+
+def _dept_forecast_cte() -> str:
+    from hrspan.plans.views import YEARLY_SALARY_BY_DEPT_SELECT
+
+    return _DEPT_FORECAST_CTE.format(yearly=YEARLY_SALARY_BY_DEPT_SELECT)
+
+
+DEPT_FORECAST_SQL = with_clean_tables(_dept_forecast_cte() + "SELECT dept_name, year, actual, prediction FROM fc")
+DEPT_FORECAST_METRICS_SQL = with_clean_tables(
+    _dept_forecast_cte()
+    + """SELECT dept_name, any_value(slope) AS slope, count(*) FILTER (WHERE year >= 1997) AS n_test,
+       coalesce(avg(abs(actual - prediction)) FILTER (WHERE year >= 1997), 0) AS mae,
+       coalesce(sqrt(avg((actual - prediction) ^ 2) FILTER (WHERE year >= 1997)), 0) AS rmse,
+       coalesce(avg(abs(actual - prediction) / actual) FILTER (WHERE year >= 1997 AND actual <> 0), 0) * 100 AS mape
+FROM fc GROUP BY dept_name"""
+)
+
+TENURE_SALARY_REGRESSION_SQL = with_clean_tables("""
+, r AS (SELECT CAST(2002 - year(hire_date) AS DOUBLE) AS x, CAST(salary AS DOUBLE) AS y FROM c_current),
+s AS (SELECT count(*) AS n, avg(x) AS xm, avg(y) AS ym, min(x) AS xmin, max(x) AS xmax, var_pop(x) * count(*) AS sxx,
+             var_pop(y) * count(*) AS syy, covar_pop(x, y) * count(*) AS sxy FROM r),
+f AS (SELECT *, CASE WHEN sxx > 0 THEN sxy / sxx ELSE 0 END AS b,
+             greatest(0, syy - CASE WHEN sxx > 0 THEN sxy * sxy / sxx ELSE 0 END) AS sse FROM s)
+SELECT n, b AS slope, ym - b * xm AS intercept,
+       CASE WHEN sse = 0 AND syy = 0 THEN 1.0 WHEN syy = 0 THEN 0.0 ELSE 1 - sse / syy END AS r_squared,
+       xm AS x_mean, CAST(xmin AS INT) AS x_min, CAST(xmax AS INT) AS x_max, coalesce(sxx, 0) AS sxx,
+       CASE WHEN n > 2 THEN sqrt(sse / (n - 2)) ELSE 0 END AS se
+FROM f""")

@@ -253,6 +253,35 @@ class StoredCleanTables(CleanTables):
         return self._stored[name]
 
 
+def standardized_names(employees: DataFrame) -> DataFrame:
+    """Every employee row with standard names ('Unknown' when null or blank) and M/F/U
+    gender; no row is dropped."""
+    from hrspan.functions.text import gender_code, name_or_unknown
+
+    return employees.select(
+        "emp_no",
+        "birth_date",
+        name_or_unknown("first_name").alias("first_name"),
+        name_or_unknown("last_name").alias("last_name"),
+        gender_code("gender").alias("gender"),
+        "hire_date",
+    )
+
+
+def dept_periods_to_fixpoint(dept_emp: DataFrame) -> DataFrame:
+    """Department periods (both dates present, from <= to, open-end marker mapped,
+    repeats once) merged until nothing changes."""
+    from hrspan.functions.dates import normalise_open_end
+    from hrspan.operators.intervals import merge_to_fixpoint
+
+    d = dept_emp.select("emp_no", "dept_no", "from_date", normalise_open_end("to_date").alias("to_date"))
+    d = d.filter(
+        F.col("emp_no").isNotNull() & F.col("dept_no").isNotNull() & F.col("from_date").isNotNull()
+        & F.col("to_date").isNotNull() & (F.col("from_date") <= F.col("to_date"))
+    ).distinct()
+    return merge_to_fixpoint(d, "emp_no", "dept_no", "from_date", "to_date")
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB SQL stating the same cleaning with plain per-employee windows, over views named
 # like the raw tables. Used by the tests as an independent statement of the rules.
@@ -346,3 +375,25 @@ CLEAN_TITLES_SQL = with_clean_tables("SELECT * FROM c_titles")
 CLEAN_DEPT_EMP_SQL = with_clean_tables("SELECT * FROM c_dept_emp")
 CLEAN_DEPT_MANAGER_SQL = with_clean_tables("SELECT * FROM c_dept_manager")
 CURRENT_EMPLOYEES_SQL = with_clean_tables("SELECT * FROM c_current")
+
+STANDARDIZE_EMPLOYEE_NAMES_SQL = f"""
+SELECT emp_no, birth_date,
+       CASE WHEN first_name IS NULL OR {_strip('first_name')} = '' THEN 'Unknown' ELSE {_title('first_name')} END AS first_name,
+       CASE WHEN last_name IS NULL OR {_strip('last_name')} = '' THEN 'Unknown' ELSE {_title('last_name')} END AS last_name,
+       CASE WHEN upper({_strip('gender')}) IN ('M', 'F') THEN upper({_strip('gender')}) ELSE 'U' END AS gender,
+       hire_date
+FROM employees"""
+
+MERGE_PERIODS_TO_FIXPOINT_SQL = f"""
+WITH d AS (SELECT DISTINCT emp_no, dept_no, from_date, {_open()} AS to_date FROM dept_emp
+           WHERE emp_no IS NOT NULL AND dept_no IS NOT NULL AND from_date IS NOT NULL AND to_date IS NOT NULL),
+d1 AS (SELECT * FROM d WHERE from_date <= to_date),
+r AS (SELECT *, sum(CASE WHEN pd IS NULL OR pd <> dept_no THEN 1 ELSE 0 END)
+                OVER (PARTITION BY emp_no ORDER BY from_date, to_date, dept_no ROWS UNBOUNDED PRECEDING) AS run
+      FROM (SELECT *, lag(dept_no) OVER (PARTITION BY emp_no ORDER BY from_date, to_date, dept_no) AS pd FROM d1)),
+m AS (SELECT *, max(to_date) OVER (PARTITION BY emp_no, run ORDER BY from_date, to_date, dept_no
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM r),
+i AS (SELECT *, sum(CASE WHEN mx IS NULL OR from_date > mx + 1 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY emp_no ORDER BY from_date, to_date, dept_no ROWS UNBOUNDED PRECEDING) AS isl FROM m)
+SELECT emp_no, any_value(dept_no) AS dept_no, min(from_date) AS from_date, max(to_date) AS to_date
+FROM i GROUP BY emp_no, isl"""

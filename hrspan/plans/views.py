@@ -235,14 +235,15 @@ SELECT emp_no, dept_no, from_date, to_date FROM (
   SELECT *, row_number() OVER (PARTITION BY emp_no ORDER BY to_date DESC NULLS FIRST, from_date DESC, dept_no ASC) AS rn
   FROM c_dept_emp) WHERE rn = 1""")
 
-YEARLY_SALARY_BY_DEPT_SQL = with_clean_tables("""
+YEARLY_SALARY_BY_DEPT_SELECT = """
 SELECT CAST(year(s.from_date) AS INT) AS year, dp.dept_name, avg(s.salary) AS avg_salary,
        CAST(median(s.salary) AS DOUBLE) AS median_salary, count(*) AS record_count
 FROM c_salaries s
 JOIN c_dept_emp d ON d.emp_no = s.emp_no AND s.from_date BETWEEN d.from_date AND d.to_date
 JOIN departments dp ON dp.dept_no = d.dept_no
 WHERE s.from_date BETWEEN DATE '1985-01-01' AND DATE '2002-12-31'
-GROUP BY 1, 2""")
+GROUP BY 1, 2"""
+YEARLY_SALARY_BY_DEPT_SQL = with_clean_tables(YEARLY_SALARY_BY_DEPT_SELECT)
 
 MONTHLY_HEADCOUNT_BY_DEPT_SQL = with_clean_tables("""
 , m AS (SELECT CAST(last_day(CAST(d AS DATE)) AS DATE) AS month_end
