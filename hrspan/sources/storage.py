@@ -1,8 +1,9 @@
-"""Where jobs write: the shared folder the cluster names in ``spark.checkpoint.dir``.
+"""Where jobs write: the shared folder the cluster names in ``spark.checkpoint.dir``, else the
+session's warehouse, which a cluster's machines share too.
 
 Jobs that materialise tables (clean tables, raw snapshots, reports, streaming state)
 write below that folder, so any executor can read what another wrote and a re-run after
-a failure finds the same place. Nothing here falls back to a machine-local folder.
+a failure finds the same place. Nothing here uses a temporary folder of one machine.
 """
 
 from __future__ import annotations
@@ -13,16 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder (``spark.checkpoint.dir`` or the context's
-    checkpoint directory); an error when neither is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder to write below: ``spark.checkpoint.dir``, the context's checkpoint directory,
+    or the warehouse. The context checkpoints there too if it has no directory yet."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_hrspan"
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
