@@ -21,7 +21,7 @@ MOST = 2
 BLOCK = 512
 SHARD_BLOCKS = 4096
 #: Documents of a source whose positions one task sums up, and draws that one row unfolds into.
-GROUP = 50_000
+GROUP = 10_000
 SPACE = r"[\x20\x09-\x0D]+"
 #: No number below 2^43 is a multiple of all three, and its product with one fits 64 bits.
 PRIMES = (524_287, 524_309, 524_341)
@@ -96,7 +96,8 @@ def draw_blocks(targets: DataFrame, block: int = BLOCK, seed: int = 0) -> DataFr
     draws = draws.withColumn("draws", F.floor(F.col("taken") / F.col("source_size")) * F.col("per_round") + F.ceil(rest / block)).where("draws > 0")
     shards = F.greatest(F.lit(1).cast("long"), F.ceil(F.sum("draws").over(Window.partitionBy()) / SHARD_BLOCKS))
     draws = draws.withColumn("shards", shards)
-    parts = draws.withColumn("part", F.explode(F.expr(f"sequence(0L, (draws - 1) div {GROUP})"))).repartition("number", "part")
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = draws.withColumn("part", F.explode(F.expr(f"sequence(0L, (draws - 1) div {GROUP})"))).repartition(tasks, "number", "part")
     draws = parts.withColumn("draw", F.explode(F.expr(f"sequence(part * {GROUP}, least(draws, (part + 1) * {GROUP}) - 1)")))
     draws = draws.withColumn("round", F.expr("draw div per_round")).withColumn("i", F.expr("draw % per_round"))
     index = F.when(F.col("i") < F.col("whole"), permuted(F.col("i"), F.greatest("whole", F.lit(1)), F.lit(seed), F.col("number"), F.col("round")))
@@ -121,7 +122,8 @@ def _taken(docs: DataFrame, weights: tuple[int, ...], share: float, block: int,
     start = F.greatest(F.col("at") - F.col("block") * block, F.lit(0))
     end = F.least(F.col("at") + F.col("size") - F.col("block") * block, F.lit(block))
     blocks = blocks.select("number", "at", "doc_id", "text_key", "size", "block", start.alias("start"), end.alias("end"))
-    pieces = blocks.join(draw_blocks(targets, block, seed), ["number", "block"]).where("start < words")
+    # Draws unfold from a row per source, by which Spark would take them for small and broadcast them.
+    pieces = blocks.join(draw_blocks(targets, block, seed).hint("merge"), ["number", "block"]).where("start < words")
     pieces = pieces.withColumn("n", F.least("end", "words") - F.col("start"))
     return placed, pieces.withColumn("first", F.col("start") + F.col("block") * block - F.col("at"))
 
