@@ -47,7 +47,8 @@ def _sets(part: W.Slice, n: int) -> Iterator[np.ndarray]:
     hashes = W.hash_words(data, found)
     windows = W.window_hashes(hashes, n)
     for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist()):
-        yield np.unique(windows[a : b - n + 1]) if b - a >= n else W.window_hashes(hashes[a:b], b - a)[: b > a]
+        size = min(n, b - a)
+        yield np.unique(windows[a : b - n + 1]) if size == n else W.window_hashes(hashes[a:b], size) if size else hashes[:0]
 
 
 class _Signer:
