@@ -16,8 +16,11 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +32,8 @@ BLOCK = 128
 PERCENTILE = 0.95
 SEGMENT_IDS = 1 << 20
 END_ID = 1
-#: Words whose ids a task remembers; it starts afresh beyond that.
-KNOWN_WORDS = 400_000
+#: Words whose ids a worker remembers (about 200 bytes each); it starts afresh beyond that.
+KNOWN_WORDS = 1_500_000
 
 SCHEMA = "shard int, segment int, first long, doc_ids array<long>, lengths array<int>, blocks array<int>, payload binary"
 
@@ -91,13 +94,17 @@ def unpack(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class _WordIds(dict):
-    """Ids of a word (bytes without ASCII white space), as little-endian 32-bit integers.
+    """Ids of a word (bytes without ASCII white space), as 32-bit integers.
 
     The tokenizer splits at white space and treats what lies between on its own, so a text's ids are
-    those of its words. A run of Latin letters is one piece to it, and so are the full stops and
-    commas after it: such a word's pieces go straight to the model, which saves most of the time."""
+    those of its words. Runs of letters and runs of signs are pieces to it. Words of Latin letters
+    and signs are put together from such pieces, and letters go straight to the model, which saves
+    most of the time. Apostrophes (which start pieces of their own), digits and what may be a special
+    token are left to the tokenizer."""
 
-    plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
+    letters = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+    plain = re.compile(r"(?!.*<\|)[A-Za-zÀ-ÖØ-öø-ÿ!-&(-/:-@\[-`{-~]+")
+    pieces = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[^A-Za-zÀ-ÖØ-öø-ÿ]+")
 
     def __init__(self, tokenizer, byte_level):
         self.tokenizer, self.model = tokenizer, tokenizer.model
@@ -108,22 +115,31 @@ class _WordIds(dict):
         if len(self) > KNOWN_WORDS:
             self.clear()
         text = word.decode()
-        if match := self.plain.fullmatch(text):
-            if match[2]:
-                ids = self[match[1].encode()] + self[match[2].encode()]
-            else:
-                ids = np.array([x.id for x in self.model.tokenize(text.lower().translate(self.spelled))], "<u4").tobytes()
+        if self.letters.fullmatch(text):
+            text = text.lower()
+            pieces = self.model.tokenize(text if text.isascii() else text.translate(self.spelled))
+            ids = array("I", [x.id for x in pieces]).tobytes()
+        elif self.plain.fullmatch(text) and len(pieces := self.pieces.findall(text)) > 1:
+            ids = b"".join([self[piece.encode()] for piece in pieces])
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _word_ids(content: str, job: str) -> _WordIds:
+    """Known words of a tokenizer, kept for the next task that a worker has of the same job."""
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    return _WordIds(Tokenizer.from_str(content), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
+
+
 def _encode(tokenizer_json, end_id: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer, pre_tokenizers
+    job = uuid.uuid4().hex
 
-        known = _WordIds(Tokenizer.from_str(tokenizer_json.value), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _word_ids(tokenizer_json.value, job)
         end, shard = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         segment, first, ids, texts, size = 0, 0, [], [], 0
 
@@ -137,7 +153,9 @@ def _encode(tokenizer_json, end_id: int):
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 raw = text.as_buffer().to_pybytes() if text.is_valid else b""
-                texts.append(b"".join([known[word] for word in raw.split()]) + end)
+                if b"<|" not in raw:  # the tokenizer ignores case, but for special tokens
+                    raw = raw.lower()
+                texts.append(b"".join(map(known.__getitem__, raw.split())) + end)
                 ids.append(doc_id)
                 size += len(texts[-1]) // 4
                 if size >= SEGMENT_IDS:
@@ -163,27 +181,25 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     rows.mapInArrow(_encode(content, end_id), SCHEMA).write.parquet(path)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            words, starts = np.frombuffer(row["payload"], "<u8"), np.array(row["blocks"], np.int64)
-            lengths = np.array(row["lengths"], np.int64)
-            ids = unpack(words, starts).ravel()[: lengths.sum()].astype("<u4")
-            ends = np.cumsum(lengths)
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([row["shard"]] * len(ends), pa.int32()), pa.array(row["doc_ids"], pa.int64()),
-                    pa.array(row["first"] + ends - lengths), pa.array(lengths), pa.array(sums, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids.astype(np.int64))),
-                ],
-                ["shard", "doc_id", "start", "n_tokens", "ids_crc32", "ids"],
-            )
-
+def _decode(with_ids: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                words = np.frombuffer(row["payload"].as_buffer(), "<u8")
+                lengths = row["lengths"].values.to_numpy().astype(np.int64)
+                ids = unpack(words, row["blocks"].values.to_numpy().astype(np.int64)).ravel()[: lengths.sum()]
+                ends = np.cumsum(lengths)
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
+                columns = {
+                    "shard": pa.array([row["shard"].as_py()] * len(ends), pa.int32()), "doc_id": row["doc_ids"].values,
+                    "start": pa.array(row["first"].as_py() + ends - lengths), "n_tokens": pa.array(lengths), "ids_crc32": pa.array(sums, pa.int64()),
+                }
+                if with_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids.astype(np.int64)))
+                yield pa.RecordBatch.from_pydict(columns)
 
-def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _decode(batches):
-        yield batch.select(["shard", "doc_id", "start", "n_tokens", "ids_crc32"])
+    return run
 
 
 def read_token_files(spark, path: str, with_ids: bool = False) -> DataFrame:
@@ -192,7 +208,7 @@ def read_token_files(spark, path: str, with_ids: bool = False) -> DataFrame:
     the ``ids``."""
     files = spark.read.schema(SCHEMA).parquet(path)
     columns = "shard int, doc_id long, start long, n_tokens long, ids_crc32 long"
-    docs = files.mapInArrow(_decode, columns + ", ids array<long>") if with_ids else files.mapInArrow(_checked, columns)
+    docs = files.mapInArrow(_decode(with_ids), columns + ", ids array<long>" * with_ids)
     # One row per shard, which is one task's output: few enough for a single window.
     totals = files.groupBy("shard").agg(F.sum(F.expr("aggregate(lengths, 0L, (a, x) -> a + x)")).alias("total"))
     before = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
