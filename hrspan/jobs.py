@@ -7,6 +7,8 @@ builds its result in one Spark plan; nothing is collected unless stated.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hrspan.plans import analytics as _an
@@ -14,6 +16,7 @@ from hrspan.plans import clean as _clean
 from hrspan.plans import eda as _eda
 from hrspan.plans import export as _exp
 from hrspan.plans import mobility as _mob
+from hrspan.plans import movements as _mov
 from hrspan.plans import overview as _ov
 from hrspan.plans import segmentation as _seg
 from hrspan.plans import views as _views
@@ -24,15 +27,18 @@ from hrspan.sources.catalog import Tables
 
 def _ct(spark: SparkSession, folder: str) -> _clean.CleanTables:
     """Clean tables of ``folder``: written once below the shared checkpoint folder (keyed
-    by a fingerprint of the raw files) when the session names one, else planned inline."""
+    by the version of the cleaning rules and a fingerprint of the raw files)."""
     from hrspan.sources import storage
 
-    raw = Tables(spark, folder)
-    try:
-        root = storage.shared_root(spark)
-    except RuntimeError:
-        return _clean.CleanTables(raw)
-    return _clean.StoredCleanTables(raw, f"{root}/hrspan/clean/{storage.fingerprint(spark, folder)}")
+    return _clean.StoredCleanTables(Tables(spark, folder), _stored_at(spark, folder, "clean"))
+
+
+def _stored_at(spark: SparkSession, folder: str, kind: str) -> str:
+    """Where results that later queries read are kept; another version of the rules or other raw
+    files have another place."""
+    from hrspan.sources import storage
+
+    return f"{storage.shared_root(spark)}/hrspan/{kind}/v{_clean.RULES_VERSION}-{storage.fingerprint(spark, folder)}"
 
 
 def _current(spark: SparkSession, folder: str) -> tuple[_clean.CleanTables, DataFrame]:
@@ -457,7 +463,9 @@ def _stream_paths(spark: SparkSession, folder: str, table: str, name: str) -> tu
     from hrspan.sources import storage
 
     source = f"{folder.rstrip('/')}/{table}.parquet"
-    base = f"{storage.shared_root(spark)}/hrspan/streams/{name}/{storage.fingerprint(spark, source)}"
+    # Progress belongs to the source's place, not to the files there now: new ones are read next time.
+    place = hashlib.sha1(source.encode()).hexdigest()[:16]
+    base = f"{storage.shared_root(spark)}/hrspan/streams/{name}/{place}"
     return source, f"{base}/table", f"{base}/checkpoint"
 
 
@@ -490,16 +498,12 @@ def employee_features(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Four k-means segments of current employees, named by pay level.
 
-    With a shared checkpoint folder the segmentation is written once per raw folder, so
-    profiles, search and the report describe exactly the rows returned here."""
+    The segmentation is written once per raw folder, so profiles, search and the report describe
+    exactly the rows returned here."""
     from hrspan.sources import storage
 
     cur = _current(spark, folder)[1]
-    try:
-        root = storage.shared_root(spark)
-    except RuntimeError:
-        return _seg.kmeans_segments(cur)
-    path = f"{root}/hrspan/segments/{storage.fingerprint(spark, folder)}"
+    path = _stored_at(spark, folder, "segments")
     if not storage.exists(spark, f"{path}/_SUCCESS"):
         storage.write_parquet(_seg.kmeans_segments(cur), path)
     return spark.read.parquet(path)
@@ -556,3 +560,52 @@ def standardize_employee_names(spark: SparkSession, folder: str) -> DataFrame:
 def merge_periods_to_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Same-department periods merged until nothing changes."""
     return _clean.dept_periods_to_fixpoint(Tables(spark, folder).dept_emp)
+
+
+# ----------------------------------------------------------------------------- movements
+
+
+def salary_changes_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and median amount of pay changes per year."""
+    return _mov.salary_changes_by_year(_ct(spark, folder))
+
+
+def dept_transfer_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between departments per year."""
+    return _mov.dept_transfer_flows(_ct(spark, folder))
+
+
+def manager_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Length of manager assignments and of gaps without one, of departments and units."""
+    raw = Tables(spark, folder)
+    return _mov.manager_tenure(raw.dept_manager.unionByName(raw.unit_managers), _ct(spark, folder).employees)
+
+
+def headcount_balance_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly headcount account per department."""
+    return _mov.headcount_balance_by_year(_ct(spark, folder))
+
+
+def hire_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each hire year's employees still there after one, two and more years."""
+    return _mov.hire_cohort_retention(_ct(spark, folder))
+
+
+def real_salary_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly average pay beside the price index and in money of 1985."""
+    return _mov.real_salary_by_year(_ct(spark, folder))
+
+
+def eda_tenure_age_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, median, range and spread of tenure and age of current employees."""
+    return _eda.tenure_age_statistics(*_current(spark, folder))
+
+
+def cluster_points_by_dept(spark: SparkSession, folder: str, dept: str = "Platform Engineering") -> DataFrame:
+    """Points of the three-dimensional segment chart for one department, or for ``all``."""
+    return _seg.points_of_dept(kmeans_segments(spark, folder), dept)
+
+
+def ward_flat_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Four clusters of the current workforce's department and title groups."""
+    return _seg.ward_flat_clusters(_current(spark, folder)[1], _stored_at(spark, folder, "ward-merges"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by the helpers below.
+# Largest number of rows that a side may have to be broadcast.
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -18,11 +18,6 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn(k, F.lit(1)).join(F.broadcast(one_row.withColumn(k, F.lit(1))), k).drop(k)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only after counting the rows; larger frames are joined normally."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def long_metrics(wide: DataFrame, names: list[str], value_type: str = "double") -> DataFrame:
     """One-row wide frame -> rows ``(metric, value)``."""
     pairs = ", ".join(f"'{n}', CAST(`{n}` AS {value_type})" for n in names)
@@ -33,12 +28,3 @@ def dense_grid(keys: DataFrame, col: str, values: list) -> DataFrame:
     """Every row of ``keys`` combined with each literal in ``values`` (a fixed, short
     list) as column ``col``."""
     return keys.select("*", F.explode(F.array(*[F.lit(v) for v in values])).alias(col))
-
-
-def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small literal relation (a fixed list of rows)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def col_or(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c

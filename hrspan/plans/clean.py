@@ -146,6 +146,10 @@ def clean_dept_manager(raw: DataFrame, employees: DataFrame) -> Cleaned:
     return _clean_history("dept_manager", raw, employees, tiebreak=None, zero_length=False)
 
 
+#: To be raised with every change to what cleaning returns; stored tables of other versions aren't read.
+RULES_VERSION = 2
+
+
 class CleanTables:
     """Clean versions of the tables of one folder, built lazily and once per object.
 

@@ -203,6 +203,16 @@ def tenure_age_bins(ct: CleanTables, current: DataFrame, as_of: _dt.date = DATA_
     return bands.join(counts, "band", "left").select("band", F.coalesce("employees", F.lit(0)).cast("bigint").alias("employees"))
 
 
+def tenure_age_statistics(ct: CleanTables, current: DataFrame, as_of: _dt.date = DATA_AS_OF) -> DataFrame:
+    """Mean, median, smallest, largest and standard deviation of tenure and age of current employees."""
+    rows = _current_with_employee_rows(ct, current, as_of)
+    figures = lambda c: F.struct(
+        F.lit(c).alias("measure"), F.avg(c).alias("mean"), F.percentile(c, F.lit(0.5)).alias("median"),
+        F.min(c).cast("int").alias("min"), F.max(c).cast("int").alias("max"), F.stddev_samp(c).alias("std"),
+    )
+    return rows.agg(F.array(figures("tenure"), figures("age")).alias("all")).select(F.inline("all"))
+
+
 CORR_VARS = ["tenure", "age", "salary"]
 
 

@@ -1,8 +1,8 @@
 """Catalogue of the workforce tables: schemas and a loader for a folder of Parquet files.
 
 A table ``name`` lives at ``<folder>/<name>.parquet`` (a file or a directory of part
-files). A table spread over several files (``salaries_1.parquet``, ...) can be read
-with :func:`read_table` given a glob.
+files). A table may also be spread over numbered files (``salaries_1.parquet``, ...):
+:func:`read_table` reads them as one when given ``salaries_*``.
 """
 
 from __future__ import annotations
@@ -67,6 +67,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+SCHEMAS["unit_managers"] = SCHEMAS["dept_manager"]
+
 HISTORY_TABLES = ("salaries", "titles", "dept_emp", "dept_manager")
 
 
@@ -75,8 +77,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (no inference, columns pruned by Spark)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one table with its declared schema (no inference, columns pruned by Spark); the
+    name may end in a pattern that several files fit."""
+    return spark.read.schema(SCHEMAS[name.rstrip("_*?[]0123456789-")]).parquet(table_path(folder, name))
 
 
 class Tables:

@@ -64,10 +64,10 @@ def expected_fields(table: Column) -> Column:
 
 def _unquote(f: Column) -> Column:
     """Field text as captured by the field pattern (no leading white space): quoted
-    fields lose quotes and escapes, bare NULL / \\N become null, other bare fields lose
+    fields lose quotes and the escapes of quotes and backslashes, bare NULL / \\N become null, other bare fields lose
     trailing white space. Each branch runs one regex (lambdas get no common-subexpression
     elimination, so nothing is computed twice)."""
-    inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), r"\\(.)", "$1")
+    inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), r"\\(['\\])", "$1")
     return (
         F.when(f.startswith("'"), inner)
         .when(f.rlike(_NULL_FIELD), F.lit(None).cast("string"))
@@ -75,23 +75,10 @@ def _unquote(f: Column) -> Column:
     )
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Parsing is regex-heavy per line: when the scan yields fewer splits than the
-    session's default parallelism (a few large files), spread the lines round-robin over
-    that many partitions. With many input splits this is a no-op."""
-    if lines.isStreaming:
-        return lines
-    want = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < want:
-        return lines.repartition(want)
-    return lines
-
-
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``table_name``, ``is_tuple``, ``status`` (``ok``, ``unparsable``,
     ``field_count`` or null for non-tuple lines) and ``fields`` (array of text, only
     for ``ok`` and ``field_count``) to every line."""
-    lines = _spread(lines).select(*lines.columns)
     t = strip_ws(F.col("line"))
     body = F.when(t.startswith("("), F.substring(t, F.lit(2), F.length(t))).when(
         t.rlike(_INSERT), F.regexp_extract(t, _INSERT, 1)
@@ -132,34 +119,11 @@ def parsed_tuples(lines: DataFrame) -> DataFrame:
     )
 
 
-_LINE_BITS = 40
-
-
 def first_occurrence(tuples: DataFrame) -> DataFrame:
-    """One row per distinct (table_name, fields) with the lowest (source_file, line_no).
-
-    Batch: the distinct file names (one row per file) are ranked once, and each line's
-    position becomes one bigint ``file_rank * 2^40 + line_no``; its grouped ``min`` is a
-    fixed-width hash aggregate combined map-side, so a tuple repeated any number of times
-    moves once per partition. Streams keep a ``min`` over ``(source_file, line_no)`` in
-    the state store."""
-    if tuples.isStreaming:
-        g = tuples.groupBy("table_name", "fields").agg(F.min(F.struct("source_file", "line_no")).alias("_first"))
-        return g.select(
-            "table_name", "fields", F.col("_first.source_file").alias("source_file"), F.col("_first.line_no").alias("line_no")
-        )
-    from pyspark.sql import Window
-
-    from hrspan.operators.relational import bounded_broadcast
-
-    files = tuples.select("source_file").distinct()
-    ranked = files.withColumn("_f", (F.dense_rank().over(Window.orderBy("source_file")) - 1).cast("long"))
-    ranked = bounded_broadcast(ranked)
-    pos = F.shiftleft(F.col("_f"), _LINE_BITS) + F.col("line_no")
-    g = tuples.join(ranked, "source_file").groupBy("table_name", "fields").agg(F.min(pos).alias("_k"))
-    g = g.withColumn("_f", F.shiftright(F.col("_k"), _LINE_BITS)).join(ranked, "_f")
-    mask = (1 << _LINE_BITS) - 1
-    return g.select("table_name", "fields", "source_file", (F.col("_k").bitwiseAND(F.lit(mask))).alias("line_no"))
+    """One row per distinct (table_name, fields) with the lowest (source_file, line_no). The grouped
+    minimum is combined before the shuffle, so a tuple that repeats often moves once per partition."""
+    first = tuples.groupBy("table_name", "fields").agg(F.min(F.struct("source_file", "line_no")).alias("first"))
+    return first.select("table_name", "fields", "first.source_file", "first.line_no")
 
 
 def parse_export(lines: DataFrame) -> DataFrame:
