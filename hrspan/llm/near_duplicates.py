@@ -181,6 +181,6 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     labels = classes.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return (
         sketches.drop("bands").join(labels, "digest", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
         .select("doc_id", "n_shingles", "component_id", F.coalesce(F.expr("doc_id = component_id"), F.lit(True)).alias("kept"))
     )
