@@ -73,7 +73,7 @@ def _py_fields(body: str):
     while i < len(body):
         ch = body[i]
         if quoted:
-            if ch == "\\" and i + 1 < len(body):
+            if ch == "\\" and body[i + 1 : i + 2] in ("\\", "'"):
                 cur += body[i + 1]
                 i += 2
                 continue
