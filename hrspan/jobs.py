@@ -364,6 +364,11 @@ def department_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return _an.department_similarity(_current(spark, folder)[1])
 
 
+def adjusted_gender_pay_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay gap between men and women, raw and at equal department, title, tenure and age."""
+    return _an.adjusted_gender_pay_gap(_current(spark, folder)[1])
+
+
 def employee_salary_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Salary growth slope per qualifying current employee."""
     ct, cur = _current(spark, folder)

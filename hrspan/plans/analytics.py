@@ -7,11 +7,14 @@ in calendar years up to the year of the data date; gender coded 1 for 'M', else
 from __future__ import annotations
 
 import datetime as _dt
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrspan.functions.dates import DATA_AS_OF, exact_years
 from hrspan.operators import stats as S
+from hrspan.operators.clustering import materialize
 from hrspan.operators.relational import MAX_BROADCAST_ROWS, attach_scalars
 from hrspan.plans.clean import CleanTables, with_clean_tables
 
@@ -41,18 +44,17 @@ def pearson_matrix(current: DataFrame) -> DataFrame:
 
 
 def spearman_matrix(current: DataFrame) -> DataFrame:
-    """Spearman matrix: Pearson correlation of average ranks (ties share the mean
-    position), ranks computed by a distributed prefix sum over distinct values."""
-    from hrspan.operators.clustering import materialize
-
-    # row ids must stay fixed across the four rank computations: cut the lineage once
-    x = materialize(correlation_inputs(current).withColumn("_id", F.monotonically_increasing_id()))
-    ranked = x.select("_id")
-    cuts = S.rank_cuts(x, CORR_VARIABLES)
+    """Spearman matrix: Pearson correlation of average ranks (ties share the mean position).
+
+    Equal rows have equal ranks, so rows are counted per distinct combination of values first;
+    ranks and correlations then work on that table, weighted by its counts."""
+    counted = materialize(correlation_inputs(current).groupBy(*CORR_VARIABLES).agg(F.count(F.lit(1)).alias("_n")))
+    cuts = S.rank_cuts(counted, CORR_VARIABLES)
+    ranked = counted
     for c in CORR_VARIABLES:
-        r = S.average_rank(x.select("_id", c), c, f"r_{c}", cuts=cuts[c]).select("_id", F.col(f"r_{c}").alias(c))
-        ranked = ranked.join(r, "_id")
-    m = S.correlation_matrix(S.correlation_stats(ranked, CORR_VARIABLES), CORR_VARIABLES)
+        ranked = ranked.join(S.average_ranks(counted, c, f"r_{c}", cuts[c], "_n"), c)
+    ranked = ranked.select("_n", *[F.col(f"r_{c}").alias(c) for c in CORR_VARIABLES])
+    m = S.correlation_matrix(S.rank_correlation_stats(ranked, CORR_VARIABLES, "_n"), CORR_VARIABLES)
     return S.matrix_long(current.sparkSession, m, CORR_VARIABLES)
 
 
@@ -169,49 +171,119 @@ def department_similarity(current: DataFrame, as_of: _dt.date = DATA_AS_OF) -> D
 # ----------------------------------------------------------------------------- growth
 
 
-def growth_rows(ct: CleanTables, current: DataFrame) -> DataFrame:
-    """Joined rows of the growth analysis: each clean salary row (salary > 0) paired with
-    every clean employees row and every current row of its emp_no; x = years since hire
-    in calendar years."""
-    s = ct.salaries.filter(F.col("salary") > 0).select("emp_no", "salary", "from_date")
-    e = ct.employees.select("emp_no", "hire_date")
-    c = current.select("emp_no", "dept_name", "title")
-    j = s.join(e, "emp_no").join(c, "emp_no")
-    return j.select(
-        "emp_no", "dept_name", "title", (F.year("from_date") - F.year("hire_date")).cast("int").alias("x"), "salary"
-    )
+#: Years count from here in the sums below, which keeps them short.
+_YEAR_ZERO = 1985
+
 
+def growth_sums(ct: CleanTables, current: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Per employee with at least ``min_rows`` joined rows: what slope and fit are made of.
 
-def qualifying(rows: DataFrame, min_rows: int = 5) -> DataFrame:
-    """emp_no with at least ``min_rows`` joined rows."""
-    return rows.groupBy("emp_no").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows).select("emp_no")
+    Joined rows pair each clean salary row (salary > 0) with every employees row and every current
+    row of its emp_no. They are never built: each side is summed up per employee before the join
+    (combined before the shuffle, so an employee with very many rows costs no more than others), and
+    sums over all pairs follow from the sums of both sides. All sums are of integers, thus exact."""
+    whole = lambda c: c.cast("decimal(19,0)")
+    year, pay = F.year("from_date") - _YEAR_ZERO, F.col("salary")
+    pays = ct.salaries.where("salary > 0").groupBy("emp_no").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(year).alias("t"), F.sum(year * year).alias("tt"),
+        F.sum(pay).alias("s"), F.sum(year * pay).alias("ts"), F.sum(whole(pay) * whole(pay)).alias("ss"),
+    )
+    hired = F.year("hire_date") - _YEAR_ZERO
+    hires = ct.employees.groupBy("emp_no").agg(
+        F.count(F.lit(1)).alias("m"), F.sum(hired).alias("h"), F.sum(hired * hired).alias("hh"))
+    posts = current.groupBy("emp_no").agg(F.count(F.lit(1)).alias("k"))
+    return pays.join(hires, "emp_no").join(posts, "emp_no").where(F.col("n") * F.col("m") * F.col("k") >= min_rows)
 
 
 def employee_salary_growth(ct: CleanTables, current: DataFrame, min_rows: int = 5) -> DataFrame:
     """Per (emp_no, dept_name, title) of qualifying employees: least-squares slope of
-    salary on years since hire and its R^2 (groups with constant x dropped)."""
-    rows = growth_rows(ct, current)
-    q = rows.join(qualifying(rows, min_rows), "emp_no", "left_semi")
-    y, x = F.col("salary").cast("double"), F.col("x").cast("double")
-    g = q.groupBy("emp_no", "dept_name", "title").agg(F.regr_slope(y, x).alias("growth"), F.regr_r2(y, x).alias("r2"))
-    return g.filter(F.col("growth").isNotNull() & F.col("r2").isNotNull() & ~F.isnan("growth") & ~F.isnan("r2"))
+    salary on years since hire and its R^2 (constant years dropped, R^2 of constant pay is 1).
+
+    Every post of an employee sees the same points, so both are computed once per employee. Years
+    since hire spread as start years and hire years do together."""
+
+    def spread(n: str, ab: str, a: str, b: str):
+        """n^2 times the covariance."""
+        n, ab, a, b = (F.col(c).cast("decimal(19,0)") if c != "ss" else F.col(c) for c in (n, ab, a, b))
+        return (n * ab - a * b).cast("double")
+
+    years = spread("n", "tt", "t", "t") + spread("m", "hh", "h", "h") * F.pow(F.col("n") / F.col("m"), F.lit(2))
+    line = growth_sums(ct, current, min_rows).select(
+        "emp_no", years.alias("_x"), spread("n", "ts", "t", "s").alias("_xy"), spread("n", "ss", "s", "s").alias("_y"))
+    line = line.where("_x > 0").select(
+        "emp_no", F.try_divide("_xy", "_x").alias("growth"),
+        F.when(F.col("_y") > 0, F.try_divide("_xy", "_x") * F.try_divide("_xy", "_y")).otherwise(1.0).alias("r2"))
+    return current.select("emp_no", "dept_name", "title").distinct().join(line, "emp_no")
 
 
 def growth_by(growth: DataFrame, key: str) -> DataFrame:
     """Mean and median growth slope and count per ``key``."""
-    return growth.groupBy(key).agg(
-        F.avg("growth").alias("mean_growth"),
-        F.median("growth").cast("double").alias("median_growth"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    growth = materialize(growth.select(key, "growth"))  # read several times
+    means = growth.groupBy(key).agg(F.avg("growth").alias("mean_growth"), F.count(F.lit(1)).alias("n"))
+    medians = S.grouped_median(growth, key, "growth", "median_growth")
+    return means.join(medians, key).select(key, "mean_growth", "median_growth", "n")
 
 
 def growth_curves(ct: CleanTables, current: DataFrame, n: int = 50, min_rows: int = 5) -> DataFrame:
     """Joined rows of the first ``n`` qualifying employees in MD5 order of emp_no."""
-    rows = growth_rows(ct, current)
-    sample = qualifying(rows, min_rows).orderBy(F.md5(F.col("emp_no").cast("string")), "emp_no").limit(n)
-    j = rows.join(F.broadcast(sample), "emp_no")
-    return j.select("emp_no", F.col("dept_name").alias("dept"), "title", "x", F.col("salary").alias("y"))
+    sample = growth_sums(ct, current, min_rows).select("emp_no")
+    sample = F.broadcast(sample.orderBy(F.md5(F.col("emp_no").cast("string")), "emp_no").limit(n))
+    pays = ct.salaries.where("salary > 0").join(sample, "emp_no")
+    people = ct.employees.select("emp_no", "hire_date").join(sample, "emp_no")
+    posts = current.select("emp_no", F.col("dept_name").alias("dept"), "title").join(sample, "emp_no")
+    x = (F.year("from_date") - F.year("hire_date")).cast("int")
+    return pays.join(people, "emp_no").join(posts, "emp_no").select(
+        "emp_no", "dept", "title", x.alias("x"), F.col("salary").alias("y"))
+
+def adjusted_gender_pay_gap(current: DataFrame, as_of_year: int = DATA_AS_OF.year) -> DataFrame:
+    """How much more men earn than women, in percent: raw, and at equal department, title, tenure and
+    age (with its standard error).
+
+    The gap comes from a least-squares fit of log pay. Its sums are taken per department and title, so
+    what reaches the driver has one row for each such pair, however many employees there are. Null
+    where undefined: a gender is absent, or department, title, tenure and age determine it."""
+    male = (F.col("gender") == "M").cast("double")
+    x = current.where("gender IN ('M', 'F')").select(
+        "dept_name", "title", male.alias("male"), F.log("salary").alias("y"),
+        (F.lit(as_of_year) - F.year("hire_date")).cast("double").alias("tenure"),
+        (F.lit(as_of_year) - F.year("birth_date")).cast("double").alias("age"))
+    head = x.agg(F.avg("tenure"), F.avg("age"), F.avg("y"),
+                 F.avg(F.when(F.col("male") == 1, F.col("y"))) - F.avg(F.when(F.col("male") == 0, F.col("y")))).first()
+    schema = "n bigint, raw_gap_pct double, adjusted_gap_pct double, std_error double"
+    if head[0] is None:
+        return current.sparkSession.createDataFrame([(0, None, None, None)], schema)
+    one, own = F.lit(1.0), F.col("male")
+    values = [one, F.col("tenure") - head[0], F.col("age") - head[1], own, F.col("y") - head[2]]
+    pairs = [(i, j) for i in range(5) for j in range(i, 5)]
+    cells = x.groupBy("dept_name", "title").agg(*[F.sum(values[i] * values[j]).alias(f"s{i}{j}") for i, j in pairs]).collect()
+
+    # Products of all columns: constant, tenure, age, departments, titles; then male and log pay.
+    place = {k: i for i, k in enumerate(
+        [("dept", d) for d in sorted({c["dept_name"] for c in cells}, key=str)]
+        + [("title", t) for t in sorted({c["title"] for c in cells}, key=str)], start=3)}
+    size = 3 + len(place)
+    products = np.zeros((size + 2, size + 2))
+    numeric = [0, 1, 2, size, size + 1]
+    for c in cells:
+        cell = np.zeros((5, 5))
+        for i, j in pairs:
+            cell[i, j] = cell[j, i] = c[f"s{i}{j}"]
+        products[np.ix_(numeric, numeric)] += cell
+        groups = [place["dept", c["dept_name"]], place["title", c["title"]]]
+        for g in groups:
+            products[g, numeric] += cell[0]
+            products[numeric, g] += cell[0]
+        products[np.ix_(groups, groups)] += cell[0, 0]
+    n = int(round(products[0, 0]))
+    left, rank = S.partial_out(products, size)
+    gap = error = None
+    if left[0, 0] > 1e-9 * n:
+        b = left[0, 1] / left[0, 0]
+        gap = float(np.expm1(b) * 100)
+        if n > rank + 1:
+            error = float(np.sqrt(max(left[1, 1] - b * left[0, 1], 0.0) / (n - rank - 1) / left[0, 0]))
+    raw = None if head[3] is None else float(np.expm1(head[3]) * 100)
+    return current.sparkSession.createDataFrame([(n, raw, gap, error)], schema)
 
 
 # ----------------------------------------------------------------------------- forecasting
@@ -229,32 +301,20 @@ def salary_trend_forecast(ct: CleanTables, train_last: int = 1996, degrees=(1, 2
     """Linear, quadratic and cubic least-squares trends of yearly mean salary fitted on
     years up to ``train_last``, predicted for every year; residuals on test years.
 
-    The fit uses the year centred on the training mean (well conditioned); the normal
-    equation sums come from one Spark aggregate and the (degree+1)^2 system is solved on
-    the driver."""
-    yearly = yearly_mean_salary(ct)
-    train = yearly.filter(F.col("year") <= train_last)
-    stats = train.agg(F.avg("year").alias("c"), F.count(F.lit(1)).alias("n")).first()
-    center = float(stats["c"]) if stats["c"] is not None else 0.0
-    frames = []
+    The yearly means are at most eighteen rows, taken in one pass over the salaries; the fits use
+    years centred on the training mean (well conditioned)."""
+    yearly = sorted(tuple(r) for r in yearly_mean_salary(ct).collect())
+    train = [(y, v) for y, v in yearly if y <= train_last]
+    center = sum(y for y, _ in train) / max(len(train), 1)
+    rows = []
     for deg in degrees:
-        coef = S.polyfit(train, "year", "actual", deg, center)
-        pred = S.poly_eval(F.col("year"), coef, center)
-        frames.append(
-            yearly.select(
-                F.lit(TREND_MODELS.get(deg, f"degree {deg}")).alias("model"),
-                F.lit(deg).cast("int").alias("degree"),
-                "year",
-                "actual",
-                pred.alias("prediction"),
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.withColumn(
-        "residual", F.when(F.col("year") > train_last, F.col("actual") - F.col("prediction"))
-    )
+        powers = lambda years: np.array([[(y - center) ** k for k in range(deg + 1)] for y in years]).reshape(-1, deg + 1)
+        coef = np.linalg.lstsq(powers([y for y, _ in train]), np.array([v for _, v in train]), rcond=None)[0]
+        for (year, actual), fit in zip(yearly, powers([y for y, _ in yearly]) @ coef):
+            residual = actual - float(fit) if year > train_last else None
+            rows.append((TREND_MODELS.get(deg, f"degree {deg}"), deg, year, actual, float(fit), residual))
+    schema = "model string, degree int, year int, actual double, prediction double, residual double"
+    return ct.salaries.sparkSession.createDataFrame(rows, schema)
 
 
 def forecast_model_metrics(forecast: DataFrame, test_first: int = 1997) -> DataFrame:

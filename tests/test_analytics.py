@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 
 from hrspan import jobs
+from hrspan.operators.stats import grouped_median
+from hrspan.plans.analytics import adjusted_gender_pay_gap
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +88,68 @@ def test_trend_forecast_is_least_squares(spark, sf001):
     assert m["best"].sum() == 1
 
 
+def test_trend_metrics(spark, sf001):
+    f = jobs.salary_trend_forecast(spark, sf001).toPandas()
+    test = f[f["year"] >= 1997]
+    assert (test["residual"] == test["actual"] - test["prediction"]).all() and f[f["year"] < 1997]["residual"].isna().all()
+    got = {r.degree: r for r in jobs.forecast_model_metrics(spark, sf001).collect()}
+    rounded = {}
+    for degree, part in test.groupby("degree"):
+        r, rmse = part["residual"], np.sqrt((part["residual"] ** 2).mean())
+        assert got[degree].mae == pytest.approx(r.abs().mean()) and got[degree].rmse == pytest.approx(rmse)
+        assert got[degree].mape == pytest.approx((r / part["actual"]).abs().mean() * 100)
+        rounded[degree] = round(rmse)
+    assert [d for d, r in got.items() if r.best] == [min(rounded, key=lambda d: (rounded[d], d))]
+
+
+def test_grouped_median(spark):
+    rng = np.random.default_rng(3)
+    groups = {"many": rng.normal(size=20_001), "even": rng.normal(size=4_000), "ties": rng.integers(0, 3, 5_000) * 1.5,
+              "two": np.array([1.0, 4.0]), "one": np.array([7.0]), "same": np.ones(9)}
+    rows = [(k, float(v)) for k, x in groups.items() for v in x]
+    got = {r.k: r.m for r in grouped_median(spark.createDataFrame(rows, "k string, v double"), "k", "v", "m").collect()}
+    assert got == {k: pytest.approx(np.median(x), abs=1e-15) for k, x in groups.items()}
+
+
+def test_gender_pay_gap_is_the_full_regression(spark, sf001, cur):
+    x = cur[cur["gender"].isin(["M", "F"])]
+    y = np.log(x["salary"].to_numpy(float))
+    dummies = pd.get_dummies(x[["dept_name", "title"]]).to_numpy(float)
+    a = np.column_stack([x["g"], np.ones(len(x)), x["tenure"], x["age"], dummies])
+    coef, _, rank, _ = np.linalg.lstsq(a, y, rcond=None)
+    variance = ((y - a @ coef) ** 2).sum() / (len(x) - rank) * np.linalg.pinv(a.T @ a, rcond=1e-12)[0, 0]
+    raw = y[x["g"] == 1].mean() - y[x["g"] == 0].mean()
+    got = jobs.adjusted_gender_pay_gap(spark, sf001).first()
+    assert got.n == len(x) and got.raw_gap_pct == pytest.approx(np.expm1(raw) * 100)
+    assert got.adjusted_gap_pct == pytest.approx(np.expm1(coef[0]) * 100) and got.std_error == pytest.approx(np.sqrt(variance))
+
+
+def test_gender_pay_gap_where_undefined(spark):
+    import datetime as dt
+
+    schema = "dept_name string, title string, gender string, salary long, hire_date date, birth_date date"
+    row = lambda dept, gender, pay: (dept, "t", gender, pay, dt.date(1990, 1, 1), dt.date(1960, 1, 1))
+    gap = lambda *rows: tuple(adjusted_gender_pay_gap(spark.createDataFrame(rows, schema)).first())
+    assert gap(row("a", "U", 5)) == (0, None, None, None)
+    assert gap(row("a", "M", 5), row("a", "M", 6)) == (2, None, None, None)
+    assert gap(row("a", "M", 20), row("b", "F", 10)) == (2, pytest.approx(100), None, None)  # the department tells
+    assert gap(row("a", "M", 20), row("a", "F", 10)) == (2, pytest.approx(100), pytest.approx(100), None)
+
+
+def test_department_similarity(spark, sf001, cur):
+    days = lambda c: (pd.Timestamp("2002-08-01") - pd.to_datetime(cur[c])).dt.days / 365.25
+    by = cur.assign(t=days("hire_date"), a=days("birth_date")).groupby("dept_name")
+    f = np.column_stack([by["salary"].mean(), by["t"].mean(), by["a"].mean(), by.size(), by["salary"].std()])
+    z = (f - f.mean(axis=0)) / f.std(axis=0)
+    names = sorted(by.groups)
+    got = {(r.dept_a, r.dept_b): (r.cosine, r.euclidean) for r in jobs.department_similarity(spark, sf001).collect()}
+    assert len(got) == len(names) ** 2
+    for i, a in enumerate(names):
+        for j, b in enumerate(names):
+            cosine = z[i] @ z[j] / np.linalg.norm(z[i]) / np.linalg.norm(z[j])
+            assert got[a, b] == (pytest.approx(cosine), pytest.approx(np.linalg.norm(z[i] - z[j]), abs=1e-9))
+
+
 def test_dept_forecast(spark, sf001):
     f = jobs.dept_forecast(spark, sf001).toPandas()
     for dept, part in f.groupby("dept_name"):
