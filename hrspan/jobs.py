@@ -21,6 +21,7 @@ from hrspan.plans import overview as _ov
 from hrspan.plans import segmentation as _seg
 from hrspan.plans import views as _views
 from hrspan.sources import export_text as _X
+from hrspan.sources import storage
 from hrspan.streaming import jobs as _stream
 from hrspan.sources.catalog import Tables
 
@@ -28,19 +29,23 @@ from hrspan.sources.catalog import Tables
 def _ct(spark: SparkSession, folder: str) -> _clean.CleanTables:
     """Clean tables of ``folder``: written once below the shared checkpoint folder (keyed
     by the version of the cleaning rules and a fingerprint of the raw files)."""
-    from hrspan.sources import storage
-
     return _clean.StoredCleanTables(Tables(spark, folder), _stored_at(spark, folder, "clean"))
 
 
 def _stored_at(spark: SparkSession, folder: str, kind: str) -> str:
     """Where results that later queries read are kept; another version of the rules or other raw
     files have another place."""
-    from hrspan.sources import storage
-
     return f"{storage.shared_root(spark)}/hrspan/{kind}/v{_clean.RULES_VERSION}-{storage.fingerprint(spark, folder)}"
 
 
+def _kept(spark: SparkSession, folder: str, kind: str, build) -> DataFrame:
+    """The result of ``build()``, written once for these raw files; a write that was stopped starts anew."""
+    path = _stored_at(spark, folder, kind)
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        storage.write_parquet(build(), path)
+    return spark.read.parquet(path)
+
+
 def _current(spark: SparkSession, folder: str) -> tuple[_clean.CleanTables, DataFrame]:
     ct = _ct(spark, folder)
     return ct, _views.current_employees(ct)
@@ -79,6 +84,19 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return _ct(spark, folder).report
 
 
+def clean_history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Inverted periods, uncovered days and employees without records in each clean history."""
+    return _clean.history_audit(_ct(spark, folder))
+
+
+def cleaning_pipeline_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all clean tables and the quality report; rows of each table before and after."""
+    ct = _ct(spark, folder)
+    written = _exp.row_counts({t: ct.result(t).table for t in _X.TABLE_FIELDS}, "rows_out")
+    rows_in = ct.report.where("metric = 'rows_in'").selectExpr("table_name", "value AS rows_in")
+    return rows_in.join(written, "table_name")
+
+
 # ----------------------------------------------------------------------------- snapshots
 
 
@@ -197,8 +215,12 @@ def hash_sample_employees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def winsorize_salaries(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean salaries clamped to their 1st / 99th percentile."""
-    return _ov.winsorize_salaries(_ct(spark, folder).salaries)
+    """Clean salaries clamped to their 1st / 99th percentile. Both bounds and the number of changed
+    rows are written beside the clean tables."""
+    salaries = _ct(spark, folder).salaries
+    bounds = _ov.winsorize_bounds(salaries)
+    storage.write_json(_ov.winsorize_report(salaries, bounds), _stored_at(spark, folder, "winsorize-report"))
+    return _ov.winsorize_salaries(salaries, bounds)
 
 
 # ----------------------------------------------------------------------------- mobility
@@ -423,8 +445,13 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct data tuples of the SQL export with their first occurrence."""
-    return _X.parse_export(_lines(spark, folder))
+    """Distinct data tuples of the SQL export with their first occurrence, written as the raw snapshot;
+    malformed lines are counted per file beside it."""
+    path = _stored_at(spark, folder, "export-raw")
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        _exp.write_raw_snapshot(_lines(spark, folder), path)
+    _kept(spark, folder, "export-malformed", lambda: _X.malformed_lines(_lines(spark, folder)))
+    return _exp.read_raw_snapshot(spark, path)
 
 
 def export_employees_typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,19 +460,20 @@ def export_employees_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Export lines that cannot be parsed or typed, with the reason."""
-    return _X.quarantine(_lines(spark, folder))
+    """Export lines that cannot be parsed or typed, with the reason, written to a table of their own."""
+    return _kept(spark, folder, "export-quarantine", lambda: _X.quarantine(_lines(spark, folder)))
 
 
 def export_salaries_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Export salary history with later lines replacing earlier ones."""
-    return _X.salaries_upsert(_lines(spark, folder))
+    """Export salary history with later lines replacing earlier ones, written as a table."""
+    return _kept(spark, folder, "export-salaries", lambda: _X.salaries_upsert(_lines(spark, folder)))
 
 
 def salary_history_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Salaries table with the export's salary rows upserted."""
-    t = Tables(spark, folder)
-    return _X.merge_salary_history(t.salaries, _X.salaries_upsert(t.export_lines))
+    """Salaries table with the export's salary rows upserted. It is written whole to a place of its own
+    and takes the old table's place only when complete."""
+    upserts = export_salaries_upsert(spark, folder)
+    return _kept(spark, folder, "salaries-merged", lambda: _X.merge_salary_history(Tables(spark, folder).salaries, upserts))
 
 
 def export_table_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,18 +483,18 @@ def export_table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """Whole export job written below the shared checkpoint folder; returns its report."""
-    from hrspan.sources import storage
+    return _exp.run_export_etl(spark, _lines(spark, folder), _stored_at(spark, folder, "export-etl"))
 
-    out = f"{storage.shared_root(spark)}/hrspan/export_etl/{storage.fingerprint(spark, folder + '/export_lines.parquet')}"
-    return _exp.run_export_etl(spark, _lines(spark, folder), out)
+
+def export_batch_import_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the export into the stored tables and clean them together; rows of each table."""
+    return _exp.import_batch(spark, Tables(spark, folder), _lines(spark, folder), _stored_at(spark, folder, "import"))
 
 
 # ----------------------------------------------------------------------------- streaming
 
 
 def _stream_paths(spark: SparkSession, folder: str, table: str, name: str) -> tuple[str, str, str]:
-    from hrspan.sources import storage
-
     source = f"{folder.rstrip('/')}/{table}.parquet"
     # Progress belongs to the source's place, not to the files there now: new ones are read next time.
     place = hashlib.sha1(source.encode()).hexdigest()[:16]
@@ -505,13 +533,7 @@ def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 
     The segmentation is written once per raw folder, so profiles, search and the report describe
     exactly the rows returned here."""
-    from hrspan.sources import storage
-
-    cur = _current(spark, folder)[1]
-    path = _stored_at(spark, folder, "segments")
-    if not storage.exists(spark, f"{path}/_SUCCESS"):
-        storage.write_parquet(_seg.kmeans_segments(cur), path)
-    return spark.read.parquet(path)
+    return _kept(spark, folder, "segments", lambda: _seg.kmeans_segments(_current(spark, folder)[1]))
 
 
 def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -614,3 +636,30 @@ def cluster_points_by_dept(spark: SparkSession, folder: str, dept: str = "Platfo
 def ward_flat_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Four clusters of the current workforce's department and title groups."""
     return _seg.ward_flat_clusters(_current(spark, folder)[1], _stored_at(spark, folder, "ward-merges"))
+
+
+# ----------------------------------------------------------------------------- dashboard
+
+#: What the dashboard shows, one table each.
+DASHBOARD = (
+    kpi_summary, dept_distribution, yearly_salary_by_dept, salary_distribution, salary_outliers, salary_evolution,
+    salary_growth_by_dept, salary_growth_by_title, growth_curves, external_benchmark_by_dept,
+    external_benchmark_by_function, kmeans_segments, segment_profiles, density_clusters, pca_projection,
+    pca_explained_variance, salary_trend_forecast, forecast_model_metrics, pearson_matrix, spearman_matrix,
+    partial_correlation_matrix, tenure_salary_regression, regression_curves, department_similarity,
+    title_sankey_links, title_sankey_nodes, gender_dept_ratio, gender_pay_by_dept, title_changes_by_gender,
+    title_transition_stats, fastest_title_paths, retention_categories, retention_summary, department_stability,
+    dept_forecast, dept_forecast_metrics,
+)
+#: Results whose size depends on parameters; they are stored too, but not listed.
+DASHBOARD_EXTRAS = (silhouette_by_k, ward_hierarchy, mutual_information_matrix)
+
+
+def dashboard_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute all results of the dashboard from the same clean tables and store each as a table,
+    replacing the one before; returns the rows of each."""
+    path = _stored_at(spark, folder, "dashboard")
+    for result in (*DASHBOARD, *DASHBOARD_EXTRAS):
+        storage.write_parquet(result(spark, folder), f"{path}/{result.__name__}")
+    tables = {r.__name__: spark.read.parquet(f"{path}/{r.__name__}") for r in DASHBOARD}
+    return _exp.row_counts(tables, "row_count").withColumnRenamed("table_name", "result_name")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hrspan.operators import cleaning as C
 from hrspan.operators.intervals import drop_zero_length, merge_adjacent, repair_overlaps
+from hrspan.operators.relational import attach_scalars
 from hrspan.sources.catalog import Tables
 
 STEP_METRICS = ("zero_duration_dropped", "merged_adjacent_dept", "overlap_fixed", "orphan_emp_no")
@@ -217,13 +218,13 @@ class StoredCleanTables(CleanTables):
     The first access runs the cleaning and writes each table (and the quality report)
     as Parquet; a folder with a ``_SUCCESS`` marker is reused as it is. Queries then
     start from compact clean Parquet instead of re-running the cleaning shuffles, and a
-    re-run after a failure rewrites only what is missing."""
+    re-run after a failure rewrites only what is missing. With ``replace``, each table is
+    written anew, whatever is there."""
 
-    TABLES = ("employees", "salaries", "titles", "dept_emp", "dept_manager", "departments")
-
-    def __init__(self, raw: Tables, path: str):
+    def __init__(self, raw: Tables, path: str, replace: bool = False):
         super().__init__(raw)
         self.path = path.rstrip("/")
+        self.replace = replace
         self._stored: dict[str, Cleaned] = {}
 
     def _ensure(self, name: str, build) -> DataFrame:
@@ -231,7 +232,7 @@ class StoredCleanTables(CleanTables):
 
         spark = self.raw.spark
         target = f"{self.path}/{name}"
-        if not storage.exists(spark, f"{target}/_SUCCESS"):
+        if self.replace or not storage.exists(spark, f"{target}/_SUCCESS"):
             storage.write_parquet(build(), target)
         return spark.read.parquet(target)
 
@@ -242,7 +243,7 @@ class StoredCleanTables(CleanTables):
             spark = self.raw.spark
             missing = [
                 p for p in (f"{self.path}/{name}", f"{self.path}/_report/{name}")
-                if not storage.exists(spark, f"{p}/_SUCCESS")
+                if self.replace or not storage.exists(spark, f"{p}/_SUCCESS")
             ]
             cached = []
             if missing:
@@ -257,6 +258,32 @@ class StoredCleanTables(CleanTables):
         return self._stored[name]
 
 
+def history_audit(ct: CleanTables) -> DataFrame:
+    """What cleaning leaves behind in each history: inverted periods, days between an employee's first
+    and last that no record covers, and employees without records.
+
+    Clean periods of one employee never share a day and belong to known employees. So the uncovered
+    days are the whole span less the covered days, and employees without records follow from two
+    counts."""
+    known = ct.employees.agg(F.count_distinct("emp_no").alias("_known"))
+    out = None
+    for name in ("dept_emp", "salaries", "titles"):
+        days = F.datediff("to_date", "from_date") + 1
+        valid = F.col("from_date") <= F.col("to_date")
+        covered = getattr(ct, name).groupBy("emp_no").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(~valid).alias("inverted"), F.sum(F.when(valid, days)).alias("days"),
+            (F.datediff(F.max(F.when(valid, F.col("to_date"))), F.min(F.when(valid, F.col("from_date")))) + 1).alias("span"))
+        gap = F.col("span") - F.col("days")
+        total = covered.agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum("inverted"), F.lit(0)).alias("inverted_rows"), F.coalesce(F.sum(gap), F.lit(0)).alias("gap_days"),
+            F.count_if(gap > 0).alias("employees_with_gaps"), F.count("span").alias("_with"))
+        out = total if out is None else out.unionByName(total)
+    return attach_scalars(out, known).select(
+        "table_name", "row_count", "inverted_rows", "gap_days", "employees_with_gaps",
+        (F.col("_known") - F.col("_with")).alias("employees_without_rows"))
+
+
 def standardized_names(employees: DataFrame) -> DataFrame:
     """Every employee row with standard names ('Unknown' when null or blank) and M/F/U
     gender; no row is dropped."""

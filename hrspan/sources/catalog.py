@@ -73,7 +73,8 @@ HISTORY_TABLES = ("salaries", "titles", "dept_emp", "dept_manager")
 
 
 def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    """Where a table lies: ``<name>.parquet``, numbered files ``<name>_<n>.parquet``, or both."""
+    return f"{folder.rstrip('/')}/{name}{{,_[0-9]*}}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -104,6 +104,18 @@ def classify(lines: DataFrame) -> DataFrame:
     return x.withColumn("status", status)
 
 
+def tuple_lines(lines: DataFrame) -> DataFrame:
+    """The tuple lines of an export, classified. Lines that are classified already stay as they are,
+    so that a job which needs them for several results can store them and parse once."""
+    return lines if "status" in lines.columns else classify(lines).filter(F.col("is_tuple"))
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """Number of tuple lines and of malformed ones among them, per file."""
+    return tuple_lines(lines).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("tuple_lines"), F.count_if(F.col("status") != "ok").alias("malformed"))
+
+
 def _ok(fields: Column, table: Column) -> Column:
     return fields.isNotNull() & (F.size(fields) == expected_fields(table))
 
@@ -113,7 +125,7 @@ def parsed_tuples(lines: DataFrame) -> DataFrame:
     line_no. Malformed tuple lines keep a null ``fields`` so that filters on the cheap
     ``is_tuple`` flag never re-run the field regexes; consumers drop them after their
     aggregation."""
-    c = classify(lines).filter(F.col("is_tuple"))
+    c = tuple_lines(lines)
     return c.select(
         "table_name", F.when(_ok(F.col("fields"), F.col("table_name")), F.col("fields")).alias("fields"), "source_file", "line_no"
     )
@@ -170,7 +182,7 @@ def typed_rows(tuples: DataFrame, table: str) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Tuple lines that cannot be parsed or typed, one row per (line, reason)."""
-    c = classify(lines).filter(F.col("is_tuple"))
+    c = tuple_lines(lines)
     reasons = []
     for table in TABLE_FIELDS:
         checks = []
@@ -205,7 +217,7 @@ def _any(conds: list[Column]) -> Column:
 
 def table_counts(lines: DataFrame) -> DataFrame:
     """Per logical table: tuple lines, malformed lines, distinct rows and files."""
-    c = classify(lines).filter(F.col("is_tuple"))
+    c = tuple_lines(lines)
     base = c.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("tuple_lines"),
         F.sum((F.col("status") != "ok").cast("long")).alias("malformed"),
