@@ -40,10 +40,12 @@ def _stored_at(spark: SparkSession, folder: str, kind: str) -> str:
 
 def _kept(spark: SparkSession, folder: str, kind: str, build) -> DataFrame:
     """The result of ``build()``, written once for these raw files; a write that was stopped starts anew."""
-    path = _stored_at(spark, folder, kind)
-    if not storage.exists(spark, f"{path}/_SUCCESS"):
-        storage.write_parquet(build(), path)
-    return spark.read.parquet(path)
+    return storage.kept(spark, _stored_at(spark, folder, kind), build)
+
+
+def _new_run(spark: SparkSession, folder: str, kind: str) -> str:
+    """Where a job writes that computes its tables anew each time."""
+    return storage.new_run(_stored_at(spark, folder, kind))
 
 
 def _current(spark: SparkSession, folder: str) -> tuple[_clean.CleanTables, DataFrame]:
@@ -219,7 +221,8 @@ def winsorize_salaries(spark: SparkSession, folder: str) -> DataFrame:
     rows are written beside the clean tables."""
     salaries = _ct(spark, folder).salaries
     bounds = _ov.winsorize_bounds(salaries)
-    storage.write_json(_ov.winsorize_report(salaries, bounds), _stored_at(spark, folder, "winsorize-report"))
+    report = _stored_at(spark, folder, "winsorize-report")
+    storage.kept_at(spark, report, lambda path: storage.write_json(_ov.winsorize_report(salaries, bounds), path))
     return _ov.winsorize_salaries(salaries, bounds)
 
 
@@ -447,9 +450,8 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 def export_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct data tuples of the SQL export with their first occurrence, written as the raw snapshot;
     malformed lines are counted per file beside it."""
-    path = _stored_at(spark, folder, "export-raw")
-    if not storage.exists(spark, f"{path}/_SUCCESS"):
-        _exp.write_raw_snapshot(_lines(spark, folder), path)
+    write = lambda place: _exp.write_raw_snapshot(_lines(spark, folder), place)
+    path = storage.kept_at(spark, _stored_at(spark, folder, "export-raw"), write)
     _kept(spark, folder, "export-malformed", lambda: _X.malformed_lines(_lines(spark, folder)))
     return _exp.read_raw_snapshot(spark, path)
 
@@ -483,12 +485,12 @@ def export_table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """Whole export job written below the shared checkpoint folder; returns its report."""
-    return _exp.run_export_etl(spark, _lines(spark, folder), _stored_at(spark, folder, "export-etl"))
+    return _exp.run_export_etl(spark, _lines(spark, folder), _new_run(spark, folder, "export-etl"))
 
 
 def export_batch_import_run(spark: SparkSession, folder: str) -> DataFrame:
     """Import the export into the stored tables and clean them together; rows of each table."""
-    return _exp.import_batch(spark, Tables(spark, folder), _lines(spark, folder), _stored_at(spark, folder, "import"))
+    return _exp.import_batch(spark, Tables(spark, folder), _lines(spark, folder), _new_run(spark, folder, "import"))
 
 
 # ----------------------------------------------------------------------------- streaming
@@ -656,9 +658,9 @@ DASHBOARD_EXTRAS = (silhouette_by_k, ward_hierarchy, mutual_information_matrix)
 
 
 def dashboard_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Compute all results of the dashboard from the same clean tables and store each as a table,
-    replacing the one before; returns the rows of each."""
-    path = _stored_at(spark, folder, "dashboard")
+    """Compute all results of the dashboard from the same clean tables and store each as a table in the
+    folder of this run; returns the rows of each."""
+    path = _new_run(spark, folder, "dashboard")
     for result in (*DASHBOARD, *DASHBOARD_EXTRAS):
         storage.write_parquet(result(spark, folder), f"{path}/{result.__name__}")
     tables = {r.__name__: spark.read.parquet(f"{path}/{r.__name__}") for r in DASHBOARD}

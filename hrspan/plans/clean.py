@@ -11,13 +11,16 @@ Order of work per table (the batch job's order):
    zero-length removal and one-pass overlap repair (salaries, titles, dept_emp);
 5. orphan removal against the clean employees (all history tables).
 
-Every function returns a :class:`Cleaned` pair: the clean rows and a lazily computed
-metrics frame ``(table_name, metric, value)``.
+Every function returns :class:`Steps`: the rows as the last step leaves them, and how the clean
+table and its metrics ``(table_name, metric, value)`` follow from them. A writer stores these rows once,
+so that table and metrics don't repeat the steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,56 +28,51 @@ from pyspark.sql import functions as F
 from hrspan.operators import cleaning as C
 from hrspan.operators.intervals import drop_zero_length, merge_adjacent, repair_overlaps
 from hrspan.operators.relational import attach_scalars
+from hrspan.sources import storage
 from hrspan.sources.catalog import Tables
 
-STEP_METRICS = ("zero_duration_dropped", "merged_adjacent_dept", "overlap_fixed", "orphan_emp_no")
-
 
 @dataclass
 class Cleaned:
     table: DataFrame
     metrics: DataFrame
-    # intermediate frames both outputs derive from (kept so a writer can cache them once)
-    stages: tuple[DataFrame, ...] = ()
+
+
+@dataclass
+class Steps:
+    rows: DataFrame
+    finish: Callable[[DataFrame], Cleaned]
 
 
 def _report(name: str, rules: DataFrame, tail: DataFrame, spec_: C.TableSpec) -> DataFrame:
     """Combine the rule aggregate and the tail aggregate (steps after the rules)."""
     names_rules = ["rows_in", "dropped", "zero_duration_dropped", *C.rule_metric_names(spec_)]
-    names_tail = [n for n in ("rows_out", "merged_adjacent_dept", "overlap_fixed", "orphan_emp_no") if n in tail.columns]
+    names_tail = ["rows_out", "merged_adjacent_dept", "overlap_fixed", "orphan_emp_no"]
     return C.metrics_long(name, rules, names_rules).unionByName(C.metrics_long(name, tail, names_tail))
 
 
-def clean_employees(raw: DataFrame) -> Cleaned:
+def _clean_entities(name: str, raw: DataFrame, standardise: Callable[[DataFrame], DataFrame]) -> Steps:
+    spec_ = C.spec(name)
+    flagged = C.apply_rules(C.dedupe(raw.select(*spec_.columns)), spec_)
+
+    def finish(rows: DataFrame) -> Cleaned:
+        rules = C.rule_counts(flagged, spec_, zero_length=False)
+        steps = [F.lit(0).alias(n) for n in ("merged_adjacent_dept", "overlap_fixed", "orphan_emp_no")]
+        return Cleaned(rows, _report(name, rules, rows.agg(F.count(F.lit(1)).alias("rows_out"), *steps), spec_))
+
+    return Steps(standardise(C.passing(flagged, spec_)), finish)
+
+
+def clean_employees(raw: DataFrame) -> Steps:
     """Rule-check and standardise employees: drop rows with a null column, a blank name
     or gender, or ``birth_date >= hire_date``; strip and title-case names; gender to
     M/F/U. One output row per kept distinct input row."""
-    spec_ = C.spec("employees")
-    flagged = C.apply_rules(C.dedupe(raw.select(*spec_.columns)), spec_)
-    out = C.standardise_employees(C.passing(flagged, spec_))
-    rules = C.rule_counts(flagged, spec_, zero_length=False)
-    tail = out.agg(
-        F.count(F.lit(1)).alias("rows_out"),
-        F.lit(0).alias("merged_adjacent_dept"),
-        F.lit(0).alias("overlap_fixed"),
-        F.lit(0).alias("orphan_emp_no"),
-    )
-    return Cleaned(out, _report("employees", rules, tail, spec_), (flagged,))
+    return _clean_entities("employees", raw, C.standardise_employees)
 
 
-def clean_departments(raw: DataFrame) -> Cleaned:
+def clean_departments(raw: DataFrame) -> Steps:
     """Departments cleaned by the null and blank rules only."""
-    spec_ = C.spec("departments")
-    flagged = C.apply_rules(C.dedupe(raw.select(*spec_.columns)), spec_)
-    out = C.passing(flagged, spec_)
-    rules = C.rule_counts(flagged, spec_, zero_length=False)
-    tail = out.agg(
-        F.count(F.lit(1)).alias("rows_out"),
-        F.lit(0).alias("merged_adjacent_dept"),
-        F.lit(0).alias("overlap_fixed"),
-        F.lit(0).alias("orphan_emp_no"),
-    )
-    return Cleaned(out, _report("departments", rules, tail, spec_), (flagged,))
+    return _clean_entities("departments", raw, lambda rows: rows)
 
 
 def _clean_history(
@@ -84,65 +82,59 @@ def _clean_history(
     tiebreak: str | None,
     merge: bool = False,
     zero_length: bool = True,
-) -> Cleaned:
+) -> Steps:
     spec_ = C.spec(name)
     flagged = C.apply_rules(C.map_open_end(C.dedupe(raw.select(*spec_.columns)), spec_), spec_)
-    rules = C.rule_counts(flagged, spec_, zero_length=zero_length)
     x = C.passing(flagged, spec_)
-    merged_in = merged_out = None
     if merge:
         x = C.dedupe(x)
     if zero_length:
         x = drop_zero_length(x)
+    unmerged = x
     if merge:
-        merged_in = x
         x = merge_adjacent(x, "emp_no", "dept_no")
-        merged_out = x
     if tiebreak is not None:
         x = repair_overlaps(x, "emp_no", "from_date", "to_date", [tiebreak], flag="_overlap_fixed")
     else:
         x = x.withColumn("_overlap_fixed", F.lit(False))
-    x = C.flag_orphans(x, employees)
-    out = x.filter(~F.col("_orphan")).select(*spec_.columns)
-    tail = x.agg(
-        F.sum((~F.col("_orphan")).cast("long")).alias("rows_out"),
-        F.sum(F.col("_overlap_fixed").cast("long")).alias("overlap_fixed"),
-        F.sum(F.col("_orphan").cast("long")).alias("orphan_emp_no"),
-    )
-    if merge:
-        # rows entering the merge minus rows leaving it, as one aggregate over both
-        diff = (
-            merged_in.select(F.lit(1).alias("d"))
-            .unionByName(merged_out.select(F.lit(-1).alias("d")))
-            .agg(F.sum("d").alias("merged_adjacent_dept"))
+
+    def finish(rows: DataFrame) -> Cleaned:
+        rules = C.rule_counts(flagged, spec_, zero_length=zero_length)
+        tail = rows.agg(
+            F.count_if(~F.col("_orphan")).alias("rows_out"),
+            F.count_if("_overlap_fixed").alias("overlap_fixed"),
+            F.count_if("_orphan").alias("orphan_emp_no"),
+            F.count(F.lit(1)).alias("_merged"),
         )
-    else:
-        diff = tail.select(F.lit(0).alias("merged_adjacent_dept"))
-    report = _report(name, rules, tail, spec_).unionByName(C.metrics_long(name, diff, ["merged_adjacent_dept"]))
-    stages = (flagged, merged_out, x) if merge else (flagged, x)
-    return Cleaned(out, report, stages)
+        if merge:
+            tail = attach_scalars(tail, unmerged.agg(F.count(F.lit(1)).alias("_unmerged")))
+        merged = F.col("_unmerged") - F.col("_merged") if merge else F.lit(0)
+        report = _report(name, rules, tail.withColumn("merged_adjacent_dept", merged), spec_)
+        return Cleaned(rows.filter(~F.col("_orphan")).select(*spec_.columns), report)
 
+    return Steps(C.flag_orphans(x, employees), finish)
 
-def clean_salaries(raw: DataFrame, employees: DataFrame) -> Cleaned:
+
+def clean_salaries(raw: DataFrame, employees: DataFrame) -> Steps:
     """Salary history: rules (null column, ``salary <= 0``, ``from_date > to_date``),
     zero-length removal, one-pass overlap repair ordered by (from, to, salary), orphans."""
     return _clean_history("salaries", raw, employees, tiebreak="salary")
 
 
-def clean_titles(raw: DataFrame, employees: DataFrame) -> Cleaned:
+def clean_titles(raw: DataFrame, employees: DataFrame) -> Steps:
     """Title history: rules (null column, blank title, reversed dates), zero-length
     removal, one-pass overlap repair ordered by (from, to, title), orphans. Titles keep
     their spelling."""
     return _clean_history("titles", raw, employees, tiebreak="title")
 
 
-def clean_dept_emp(raw: DataFrame, employees: DataFrame) -> Cleaned:
+def clean_dept_emp(raw: DataFrame, employees: DataFrame) -> Steps:
     """Department membership: rules, de-duplication, zero-length removal, merge of
     adjacent same-department periods, overlap repair, orphans. Unknown dept_no stay."""
     return _clean_history("dept_emp", raw, employees, tiebreak="dept_no", merge=True)
 
 
-def clean_dept_manager(raw: DataFrame, employees: DataFrame) -> Cleaned:
+def clean_dept_manager(raw: DataFrame, employees: DataFrame) -> Steps:
     """Manager assignments: rules and orphan removal only (zero-length rows stay)."""
     return _clean_history("dept_manager", raw, employees, tiebreak=None, zero_length=False)
 
@@ -161,20 +153,26 @@ class CleanTables:
         self.raw = raw
         self._done: dict[str, Cleaned] = {}
 
+    def steps(self, name: str) -> Steps:
+        if name == "employees":
+            return clean_employees(self.raw.employees)
+        if name == "departments":
+            return clean_departments(self.raw.departments)
+        clean = {
+            "salaries": clean_salaries,
+            "titles": clean_titles,
+            "dept_emp": clean_dept_emp,
+            "dept_manager": clean_dept_manager,
+        }[name]
+        return clean(getattr(self.raw, name), self.result("employees").table)
+
+    def build(self, name: str) -> Cleaned:
+        steps = self.steps(name)
+        return steps.finish(steps.rows)
+
     def result(self, name: str) -> Cleaned:
         if name not in self._done:
-            if name == "employees":
-                self._done[name] = clean_employees(self.raw.employees)
-            elif name == "departments":
-                self._done[name] = clean_departments(self.raw.departments)
-            else:
-                fn = {
-                    "salaries": clean_salaries,
-                    "titles": clean_titles,
-                    "dept_emp": clean_dept_emp,
-                    "dept_manager": clean_dept_manager,
-                }[name]
-                self._done[name] = fn(getattr(self.raw, name), self.result("employees").table)
+            self._done[name] = self.build(name)
         return self._done[name]
 
     @property
@@ -215,47 +213,24 @@ class CleanTables:
 class StoredCleanTables(CleanTables):
     """Clean tables written once below ``path`` and read back by every later query.
 
-    The first access runs the cleaning and writes each table (and the quality report)
-    as Parquet; a folder with a ``_SUCCESS`` marker is reused as it is. Queries then
-    start from compact clean Parquet instead of re-running the cleaning shuffles, and a
-    re-run after a failure rewrites only what is missing. With ``replace``, each table is
-    written anew, whatever is there."""
+    The first access to a table runs its cleaning and writes the table, its part of the quality report and
+    the rows that both are made from. Queries then start from compact clean Parquet, and a re-run after a
+    failure writes only what is missing."""
 
-    def __init__(self, raw: Tables, path: str, replace: bool = False):
+    def __init__(self, raw: Tables, path: str):
         super().__init__(raw)
         self.path = path.rstrip("/")
-        self.replace = replace
-        self._stored: dict[str, Cleaned] = {}
-
-    def _ensure(self, name: str, build) -> DataFrame:
-        from hrspan.sources import storage
 
+    def build(self, name: str) -> Cleaned:
         spark = self.raw.spark
-        target = f"{self.path}/{name}"
-        if self.replace or not storage.exists(spark, f"{target}/_SUCCESS"):
-            storage.write_parquet(build(), target)
-        return spark.read.parquet(target)
 
-    def result(self, name: str) -> Cleaned:
-        from hrspan.sources import storage
-
-        if name not in self._stored:
-            spark = self.raw.spark
-            missing = [
-                p for p in (f"{self.path}/{name}", f"{self.path}/_report/{name}")
-                if self.replace or not storage.exists(spark, f"{p}/_SUCCESS")
-            ]
-            cached = []
-            if missing:
-                fresh = super().result(name)
-                # the table and its metrics share these stages: compute each once
-                cached = [st.persist() for st in fresh.stages]
-            table = self._ensure(name, lambda: fresh.table)
-            metrics = self._ensure(f"_report/{name}", lambda: fresh.metrics)
-            for st in cached:
-                st.unpersist()
-            self._stored[name] = Cleaned(table, metrics)
-        return self._stored[name]
+        @cache
+        def fresh() -> Cleaned:
+            steps = self.steps(name)
+            return steps.finish(storage.kept(spark, f"{self.path}/_steps/{name}", lambda: steps.rows))
+
+        table = storage.kept(spark, f"{self.path}/{name}", lambda: fresh().table)
+        return Cleaned(table, storage.kept(spark, f"{self.path}/_report/{name}", lambda: fresh().metrics))
 
 
 def history_audit(ct: CleanTables) -> DataFrame:

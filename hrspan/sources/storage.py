@@ -3,12 +3,17 @@ session's warehouse, which a cluster's machines share too.
 
 Jobs that materialise tables (clean tables, raw snapshots, reports, streaming state)
 write below that folder, so any executor can read what another wrote and a re-run after
-a failure finds the same place. Nothing here uses a temporary folder of one machine.
+a failure finds the same place. Nothing here uses a temporary folder of one machine, and
+nothing is overwritten or removed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
+from collections.abc import Callable
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,10 +59,33 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df``; a re-run after a failure rewrites the same output."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to ``path``, where nothing may be yet."""
+    df.write.parquet(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as JSON lines (reports)."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    """Write ``df`` (a report) as JSON lines to ``path``, where nothing may be yet."""
+    df.coalesce(1).write.json(path)
+
+
+def kept_at(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Where the table that belongs to ``path`` is whole, after calling ``write`` if it isn't yet.
+
+    Nothing is removed: where a write was stopped half way, the table goes to ``path.1``, then
+    ``path.2`` and so on."""
+    for place in chain([path], (f"{path}.{n}" for n in count(1))):
+        if exists(spark, f"{place}/_SUCCESS"):
+            return place
+        if not exists(spark, place):
+            write(place)
+            return place
+
+
+def kept(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that belongs to ``path``, written from ``build()`` the first time."""
+    return spark.read.parquet(kept_at(spark, path, lambda place: write_parquet(build(), place)))
+
+
+def new_run(path: str) -> str:
+    """A folder below ``path`` for one run of a job. Later runs come later by name."""
+    return f"{path}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"

@@ -3,10 +3,9 @@
 A streaming aggregation in ``update`` mode emits, per micro-batch, the new value of
 every key that changed; the state store keeps the running aggregate, so an emitted row
 is always the key's current value. Each micro-batch is written by ``foreachBatch`` to
-its own folder ``<table>/batch_id=<n>`` with ``overwrite``: a batch replayed after a
-failure rewrites the same folder, so nothing is lost or doubled. The current table is
-the latest emission per key (:func:`read_current`), a grouped ``max_by`` that Spark
-combines map-side.
+its own folder ``<table>/batch_id=<n>``. A batch replayed after a failure adds the same
+values there once more, which changes nothing: the current table is the latest emission
+per key (:func:`read_current`), a grouped ``max_by`` that Spark combines map-side.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ def changelog_writer(table_path: str):
     """``foreachBatch`` function appending one micro-batch's emissions to the changelog."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             f"{table_path}/batch_id={batch_id}"
         )
 

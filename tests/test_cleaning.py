@@ -17,7 +17,7 @@ def D(s: str) -> dt.date:
 def tables(spark, **rows):
     frames = {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in
               ("departments", "employees", "salaries", "titles", "dept_emp", "dept_manager")}
-    return CleanTables(FrameSet(frames))
+    return CleanTables(FrameSet(spark, frames))
 
 
 EMP = [

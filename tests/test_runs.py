@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from hrspan import jobs
 from hrspan.plans import export
 from hrspan.plans.clean import history_audit
+from hrspan.sources import storage
 from hrspan.sources.catalog import Tables
 from hrspan.sources.export_text import TABLE_FIELDS
 
@@ -41,18 +43,27 @@ def rows(df):
 
 
 def test_export_run_writes_all_tables(spark, lines, scratch):
-    for _ in range(2):  # a second run replaces the first
-        report = {(r.table_name, r.metric): r.value for r in export.run_export_etl(spark, lines, scratch).collect()}
-    read = lambda name: spark.read.parquet(f"{scratch}/{name}")
+    report = {(r.table_name, r.metric): r.value for r in export.run_export_etl(spark, lines, f"{scratch}/run").collect()}
+    read = lambda name: spark.read.parquet(f"{scratch}/run/{name}")
     assert rows(read("clean/employees")) == [(1, D(1960, 1, 1), "Ann", "Lee", "F", D(1990, 1, 1))]
     assert rows(read("clean/salaries")) == [(1, 110, D(1991, 1, 1), D(2099, 1, 1)), (1, 150, D(1990, 1, 1), D(1990, 12, 31))]
     assert rows(read("clean/dept_emp")) == [(1, "d1", D(1990, 1, 1), D(2099, 1, 1))]
     assert rows(read("quarantine").select("source_file", "line_no", "reason")) == [("b/employees.sql", 2, "unparsable")]
     assert {r.source_file: r.malformed for r in read("malformed").collect() if r.malformed} == {"b/employees.sql": 1}
-    assert export.read_raw_snapshot(spark, f"{scratch}/raw").where("table_name = 'salaries'").count() == 3
+    assert export.read_raw_snapshot(spark, f"{scratch}/run/raw").where("table_name = 'salaries'").count() == 3
     assert report["dept_emp", "orphan_emp_no"] == 1 and report["salaries", "rows_out"] == 2
 
 
+def test_stopped_write_starts_anew_beside_what_is_there(spark, scratch):
+    numbers = lambda: spark.range(3)
+    (Path(scratch) / "table").mkdir()
+    (Path(scratch) / "table" / "part-0.parquet").write_text("stopped half way")
+    for _ in range(2):
+        assert rows(storage.kept(spark, f"{scratch}/table", numbers)) == [(0,), (1,), (2,)]
+    assert sorted(p.name for p in Path(scratch).iterdir()) == ["table", "table.1"]
+    assert (Path(scratch) / "table" / "part-0.parquet").read_text() == "stopped half way"
+
+
 def test_import_twice_changes_nothing(spark, lines, tmp_path):
     schema = "emp_no long, salary long, from_date date, to_date date"
     empty = lambda t: export.X.typed_rows(export.X.parse_export(lines.limit(0)), t).select(*TABLE_FIELDS[t])
