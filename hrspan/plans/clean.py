@@ -43,6 +43,10 @@ class Steps:
     rows: DataFrame
     finish: Callable[[DataFrame], Cleaned]
 
+    def result(self) -> Cleaned:
+        """Table and metrics, computed from the raw rows when they are read."""
+        return self.finish(self.rows)
+
 
 def _report(name: str, rules: DataFrame, tail: DataFrame, spec_: C.TableSpec) -> DataFrame:
     """Combine the rule aggregate and the tail aggregate (steps after the rules)."""
@@ -167,8 +171,7 @@ class CleanTables:
         return clean(getattr(self.raw, name), self.result("employees").table)
 
     def build(self, name: str) -> Cleaned:
-        steps = self.steps(name)
-        return steps.finish(steps.rows)
+        return self.steps(name).result()
 
     def result(self, name: str) -> Cleaned:
         if name not in self._done:

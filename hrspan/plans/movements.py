@@ -45,7 +45,7 @@ def manager_tenure(managers: DataFrame, employees: DataFrame, as_of: dt.date = D
     """Days of every manager assignment up to ``as_of``, and of every stretch without a manager between a
     department's first assignment and that day. Both end days count."""
     day = F.lit(as_of)
-    rows = clean_dept_manager(managers, employees).table.where(F.col("from_date") <= day)
+    rows = clean_dept_manager(managers, employees).result().table.where(F.col("from_date") <= day)
     rows = rows.select("dept_no", "emp_no", "from_date", F.least("to_date", day).alias("to_date")).distinct()
     covered = coverage_union(_ordered(rows).select("dept_no", "from_date", "to_date").distinct(), ["dept_no"])
     # The day after as_of closes a last gap.
