@@ -1,8 +1,7 @@
 """Folders for what an operator writes while it runs.
 
 Intermediate tables and checkpoints go below the folder that the session names in
-``spark.checkpoint.dir``, which every executor can read. A session without it is an error:
-a folder on one machine would be lost with it and is not seen by others.
+``spark.checkpoint.dir``, or below the warehouse if that is not set: every executor can read both.
 """
 
 from __future__ import annotations
