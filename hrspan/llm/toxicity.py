@@ -40,7 +40,7 @@ _SYMBOLS = 28  # word boundary, a-z, any other letter
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _SIGN = np.zeros(256, bool)
-_SIGN[[ord(c) for c in {*LOOKS_LIKE, *_APART} - {"."}]] = True
+_SIGN[[ord(c) for c in {*LOOKS_LIKE, *_APART} - {"."}]] = True  # a dot counts only within a word
 _SYMBOL = np.zeros(256, np.int32)
 _SYMBOL[0x61:0x7B] = np.arange(1, 27)
 _SYMBOL[0x41:0x5B] = np.arange(1, 27)
@@ -75,13 +75,16 @@ class Reader:
     def read(self, token: str) -> str:
         """The likeliest word behind a token (in lower case), by Viterbi decoding."""
         if (word := self.known.get(token)) is None:
+            word = self._decode(token)
             if len(self.known) > 200_000:
                 self.known.clear()
-            word = self.known[token] = self._decode(token)
+            if len(token) <= 80:  # longer ones hardly repeat, and would fill the memory
+                self.known[token] = word
         return word
 
     def _decode(self, token: str) -> str:
-        paths = {(0, 0): (0.0, "")}  # by the last two symbols: log-probability and text
+        # By the last two symbols: log-probability and text, as letters linked to those before them.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for match in re.finditer(r"(.)\1*", token, re.DOTALL):
             sign, n = match[1], len(match[0])
             options = []  # readings of the run, with the channel's log-probability
@@ -93,7 +96,7 @@ class Reader:
                     options.append((letter * 2, cost + math.log(1 - once)))
             if sign in _APART:
                 options.append(("", math.log(0.5)))
-            new: dict[tuple[int, int], tuple[float, str]] = {}
+            new: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (score, text) in paths.items():
                 for letters, cost in options:
                     x, y, total = a, b, score + cost
@@ -102,34 +105,48 @@ class Reader:
                         total += self.model[x][y][z]
                         x, y = y, z
                     if (x, y) not in new or total > new[x, y][0]:
-                        new[x, y] = (total, text + letters)
+                        new[x, y] = (total, (text, letters))
             paths = new
-        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
+        text = max(((score + self.model[a][b][0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])[1]
+        word = []
+        while text:
+            text, letters = text
+            word.append(letters)
+        return "".join(reversed(word))
 
 
-_EDGES = re.compile(r"^[^\w@$!|+(]+|(?:[^\w@$|+]|([$&%*#@!])\1+)+$")
+_LONG_RUN = re.compile(r"(.)\1{3,}", re.DOTALL)
+_HEAD = re.compile(r"[^\w@$!|+(]+")
+_TAIL = re.compile(r"(?:[^\w@$|+]|([$&%*#@!])\1+)++")  # read backwards, which takes linear time
+
+
+def _bare(raw: np.ndarray) -> str:
+    """A token without the punctuation around it, and with no character more than three times in a row."""
+    token = _LONG_RUN.sub(r"\1\1\1", raw.tobytes().decode(errors="replace"))
+    token = token[m.end() :] if (m := _HEAD.match(token)) else token
+    return token[: len(token) - m.end()] if (m := _TAIL.match(token[::-1])) else token
 
 
 def disguised(part: W.Slice, data: np.ndarray, reader: Reader) -> Iterator[tuple[int, str]]:
     """Restored words of a slice (its bytes in lower case) that may have been disguised, with the
-    number of their text: tokens that mix letters with look-alikes or repeat a letter three times,
+    number of their text: tokens of any length that hold a look-alike or a sign or repeat a letter three times,
     and runs of four or more characters set apart by spaces."""
     found = W.find_words(data, part.offsets, W.SPACED)
     if not len(found.starts):
         return
     before = lambda flags: np.concatenate([[0], np.cumsum(flags)])
-    letters, signs = before(_LETTER[data]), before(_SIGN[data])
+    dots = np.append((data[:-1] == ord(".")) & (_LETTER | _SIGN)[data[1:]], False)
+    signs = before(_SIGN[data] | dots)
     same = data[1:] == data[:-1]
     triple = before(np.concatenate([[False, False], same[1:] & same[:-1] & _LETTER[data[2:]]])[: len(data)])
     a, b = found.starts, found.ends
-    mixed = (letters[b] - letters[a] > 1) & (signs[b] > signs[a]) & (b - a <= 40)
-    repeated = (triple[b] > triple[np.minimum(a + 2, b)]) & (b - a <= 80)
+    mixed = (b - a > 1) & (signs[b] > signs[a])
+    repeated = triple[b] > triple[np.minimum(a + 2, b)]
     text_of = lambda i: int(np.searchsorted(found.first, i, side="right")) - 1
     for i in np.flatnonzero(mixed | repeated).tolist():
-        token = _EDGES.sub("", data[a[i] : b[i]].tobytes().decode(errors="replace"))
-        if not token.isalpha() or re.search(r"(.)\1\1", token):
-            if sum(map(str.isalpha, token)) * 2 >= len(token) or not re.search(r"\d{4}", token):
-                yield text_of(i), reader.read(token)
+        token = _bare(data[a[i] : b[i]])
+        if len(token) > 1 and (not token.isalpha() or re.search(r"(.)\1\1", token)):
+            yield text_of(i), reader.read(token)
     single = np.concatenate([[False], (b - a == 1) & (_LETTER | _SIGN)[data[a]], [False]])
     single[found.first[:-1][np.diff(found.first) > 0]] &= False  # a run does not reach into the next text
     edges = np.flatnonzero(np.diff(single))

@@ -69,6 +69,31 @@ def test_toxicity_of_held_out_and_disguised_rows(spark, labelled):
     assert scores[1] >= 0.5 and max(scores[2], scores[3], scores[4]) < 0.5
 
 
+def scores_of(spark, fitted, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["score"] for r in sorted(score_toxicity(docs, fitted).collect(), key=lambda r: r["row"]["doc_id"])]
+
+
+@pytest.fixture(scope="module")
+def fitted(labelled):
+    return fit_toxicity(labelled.drop("toxic"), labelled.select("doc_id", "toxic"))
+
+
+def test_each_form_of_disguise_counts(spark, fitted):
+    clean = text(random.Random(9), "aa", 40)
+    # Disguised spellings, made up for this test: dots, one or no plain letter left, long and stretched words.
+    forms = ["b.l.o.r.g.i.t", "b.l.o.r.g.i.t.", "blor.git", "810r617", "5n4rf13", "qu1ndo" + "x" * 50, "blorgi" + "t" * 5000, "b" + "-" * 90 + "l0rgit"]
+    got = scores_of(spark, fitted, [clean, f"{clean} blorgit", *[f"{clean} {form} {clean}" for form in forms]])
+    assert got[0] < 0.5 and got[1] > got[0]
+    assert {form: score for form, score in zip(forms, got[2:]) if score <= got[0]} == {}
+
+
+def test_signs_alone_and_numbers_are_no_disguise(spark, fitted):
+    clean = text(random.Random(9), "aa", 40)
+    got = scores_of(spark, fitted, [clean, f"{clean} 2024-01-05 3.14 | - *** ... 1984 a.b " + "=-" * 20_000 + "a " + "*" * 5000 + "x"])
+    assert max(got) < 0.5
+
+
 def test_toxicity_of_odd_rows(spark, odd_documents, labelled):
     labels = spark.createDataFrame([(4, 1), (5, 0), (5, 0), (6, None), (None, 1), (9, 0), (10, 1)], "doc_id long, toxic int")
     got = score_toxicity(odd_documents, fit_toxicity(odd_documents, labels)).collect()
