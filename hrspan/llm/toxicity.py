@@ -41,6 +41,11 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _SIGN = np.zeros(256, bool)
 _SIGN[[ord(c) for c in {*LOOKS_LIKE, *_APART} - {"."}]] = True  # a dot counts only within a word
+#: What is not punctuation around a word.
+_CORE = W.ALNUM.copy()
+_CORE[[ord(c) for c in "@$|+"]] = True
+#: Words of one letter in languages that have some, such as English, French and Spanish.
+_ONE_LETTER = "aeiouyà"
 _SYMBOL = np.zeros(256, np.int32)
 _SYMBOL[0x61:0x7B] = np.arange(1, 27)
 _SYMBOL[0x41:0x5B] = np.arange(1, 27)
@@ -130,7 +135,7 @@ def _bare(raw: np.ndarray) -> str:
 def disguised(part: W.Slice, data: np.ndarray, reader: Reader) -> Iterator[tuple[int, str]]:
     """Restored words of a slice (its bytes in lower case) that may have been disguised, with the
     number of their text: tokens of any length that hold a look-alike or a sign or repeat a letter three times,
-    and runs of four or more characters set apart by spaces."""
+    and runs of three or more characters set apart by spaces."""
     found = W.find_words(data, part.offsets, W.SPACED)
     if not len(found.starts):
         return
@@ -147,14 +152,33 @@ def disguised(part: W.Slice, data: np.ndarray, reader: Reader) -> Iterator[tuple
         token = _bare(data[a[i] : b[i]])
         if len(token) > 1 and (not token.isalpha() or re.search(r"(.)\1\1", token)):
             yield text_of(i), reader.read(token)
-    single = np.concatenate([[False], (b - a == 1) & (_LETTER | _SIGN)[data[a]], [False]])
-    single[found.first[:-1][np.diff(found.first) > 0]] &= False  # a run does not reach into the next text
-    edges = np.flatnonzero(np.diff(single))
-    for i, j in zip(edges[::2].tolist(), edges[1::2].tolist()):
+    yield from _spelled_out(data, found, reader)
+
+
+def _spelled_out(data: np.ndarray, found: W.Words, reader: Reader) -> Iterator[tuple[int, str]]:
+    """Words whose letters are set apart by spaces, with the number of their text. Punctuation around
+    a letter ends a word, as does the end of a text."""
+    a, b = found.starts, found.ends
+    core = _CORE[data]
+    quotes = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))  # typographic punctuation, of three bytes
+    for k in range(3):
+        core[quotes + k] = False
+    letters = np.concatenate([[0], np.cumsum(core & (data & 0xC0 != 0x80))])  # characters, not bytes
+    single = (letters[b] - letters[a] == 1) | (b - a == 1) & _SIGN[data[a]]
+    joined = np.append(single[1:] & single[:-1] & (core[b - 1] | (b - a == 1))[:-1] & (core[a] | (b - a == 1))[1:], False)  # to the next
+    joined[found.first[1:][found.first[1:] > 0] - 1] = False
+    edges = np.flatnonzero(np.diff(joined, prepend=False, append=False))
+    for i, j in zip(edges[::2].tolist(), (edges[1::2] + 1).tolist()):
         if j - i >= 3:
-            text, start = text_of(i), max(i - 1, found.first[text_of(i)]) if i and b[i - 1] - a[i - 1] == 1 else i
-            letters_apart = data[a[start:j]].tobytes().decode(errors="replace")
-            yield text, reader.read(letters_apart)
+            text = int(np.searchsorted(found.first, i, side="right")) - 1
+            word = "".join(_bare(data[a[k] : b[k]]) if b[k] - a[k] > 1 else chr(data[a[k]]) for k in range(i, j))
+            if not word:  # arrows and the like
+                continue
+            # A word of one letter may stand before or after it.
+            for start in {0, int(word[0] in _ONE_LETTER)}:
+                for end in {len(word), len(word) - (word[-1] in _ONE_LETTER)}:
+                    if end - start >= 3:
+                        yield text, reader.read(_LONG_RUN.sub(r"\1\1\1", word[start:end]))
 
 
 def _hash(word: str) -> int:

@@ -88,9 +88,21 @@ def test_each_form_of_disguise_counts(spark, fitted):
     assert {form: score for form, score in zip(forms, got[2:]) if score <= got[0]} == {}
 
 
+def test_words_spelled_with_spaces_count_wherever_they_stand(spark, fitted):
+    clean = text(random.Random(9), "aa", 40)
+    # Spaced spellings, made up for this test.
+    spaced = "b l o r g i t"
+    forms = [f"{clean} {spaced}", f"{spaced} {clean}", f"{clean} {spaced}. {clean}", f"{clean} {spaced}!", f"{clean} a {spaced} {clean}", f"{clean} \u201c{spaced}\u201d", f"{clean} {spaced} i {clean}", f"{clean} b l 0 r g 1 t"]
+    # One task reads all texts after one another, so each has a neighbour.
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([clean, *forms, clean])], "doc_id long, text string").coalesce(1)
+    got = [r["score"] for r in sorted(score_toxicity(docs, fitted).collect(), key=lambda r: r["row"]["doc_id"])]
+    assert got[0] == got[-1]
+    assert {form[-40:]: score for form, score in zip(forms, got[1:]) if score <= got[0]} == {}
+
+
 def test_signs_alone_and_numbers_are_no_disguise(spark, fitted):
     clean = text(random.Random(9), "aa", 40)
-    got = scores_of(spark, fitted, [clean, f"{clean} 2024-01-05 3.14 | - *** ... 1984 a.b " + "=-" * 20_000 + "a " + "*" * 5000 + "x"])
+    got = scores_of(spark, fitted, [clean, f"{clean} 2024-01-05 3.14 | - *** ... 1984 a.b \u2192 \u2192 \u2192 \u2192 " + "=-" * 20_000 + "a " + "*" * 5000 + "x"])
     assert max(got) < 0.5
 
 
