@@ -21,6 +21,8 @@ FEATURES = 1 << 15
 SIZES = (1, 2, 3, 4)
 #: About how many labelled rows a model is fitted on, at most; hashes of their ids choose them.
 TRAIN_ROWS = 20_000
+#: About how many of them each language gets before the rest is shared out by size, where it has as many.
+LANGUAGE_ROWS = 500
 SMOOTHING = 0.5
 UNKNOWN = "und"
 
@@ -76,12 +78,24 @@ class Model:
         return best, 1 / np.exp(total).sum(axis=1)
 
 
+def _shares(sizes: dict[str, int], train_rows: int) -> dict[str, float]:
+    """Share of each language's rows to learn from, about ``train_rows`` in all."""
+    least = min(LANGUAGE_ROWS, train_rows / max(1, len(sizes)))
+    first = {lang: min(n, least) for lang, n in sizes.items()}
+    left = sum(sizes.values()) - sum(first.values())
+    more = min(1, max(0, train_rows - sum(first.values())) / max(1, left))
+    return {lang: (first[lang] + (n - first[lang]) * more) / n for lang, n in sizes.items()}
+
+
 def fit_languages(docs: DataFrame, train_rows: int = TRAIN_ROWS) -> Model | None:
     """Fit on rows of ``docs`` with ``text`` and ``lang``; None if there is no such row."""
-    labelled = docs.where("lang IS NOT NULL")
-    share = train_rows / max(1, labelled.select("doc_id").count())
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    chosen = chosen.select("text", F.col("lang").cast("string").alias("lang")).where("text IS NOT NULL")
+    labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
+    shares = _shares({r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}, train_rows)
+    if not shares:
+        return None
+    shares = docs.sparkSession.createDataFrame(list(shares.items()), "lang string, share double")
+    chosen = labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    chosen = chosen.select("text", "lang")
     chosen = chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     counts = chosen.mapInArrow(_counts, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
     return Model(counts) if len(counts) else None

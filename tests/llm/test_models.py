@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hrspan.llm.language_id import fit_languages, predict_language
+from hrspan.llm.language_id import _shares, fit_languages, predict_language
 from hrspan.llm.toxicity import Reader, character_model, fit_toxicity, score_toxicity
 from hrspan.llm.url_rules import judge_urls
 
@@ -31,6 +31,19 @@ def test_language_of_held_out_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in held)
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    draw = random.Random(3)
+    rows = [(i, text(draw, "cc" if i % 500 == 0 else "aa", 10), "cc" if i % 500 == 0 else "aa") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs, train_rows=50)
+    assert model.langs == ["aa", "cc"]
+    rare = predict_language(docs.where("lang = 'cc'"), model).collect()
+    assert [r["lang_pred"] for r in rare] == ["cc"] * 10
+    shares = _shares({"a": 10**9, "b": 10**6, "c": 700, "d": 30}, 20_000)
+    assert shares["d"] == 1 and shares["c"] * 700 >= 500 and shares["b"] * 10**6 >= 500
+    assert 10**9 * shares["a"] + 10**6 * shares["b"] + 700 * shares["c"] + 30 == pytest.approx(20_000)
+
+
 def test_language_of_odd_rows(spark, odd_documents):
     model = fit_languages(odd_documents)
     got = predict_language(odd_documents, model).collect()
