@@ -28,14 +28,19 @@ UNKNOWN = "und"
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram size: the features, and how many of them come before each text's start."""
+    """For each n-gram size: the features, and how many of them come before each text's start. An
+    n-gram lies within one text."""
+    whole, sizes = np.ones(len(data), bool), np.diff(offsets)  # whether an n-gram from here ends in its text
     data = np.where(data < 0x41, 0x20, W.LOWER[data]).astype(np.uint32)  # digits and signs say nothing
     code = np.zeros(len(data), np.uint32)
     for n in range(1, max(SIZES) + 1):
         code = code[: max(0, len(data) - n + 1)] * np.uint32(0x01000193) + data[n - 1 :] + np.uint32(n)
+        last = offsets[1:] - (n - 1)
+        whole[last[(n > 1) & (last >= offsets[:-1])]] = False
         if n in SIZES:
             hashed = (code ^ (code >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-            yield (hashed >> np.uint32(32 - 15)).astype(np.int32), np.minimum(offsets, len(code))
+            ends = np.concatenate([[0], np.cumsum(np.maximum(sizes - (n - 1), 0))])
+            yield (hashed >> np.uint32(32 - 15)).astype(np.int32)[whole[: len(code)]], ends
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hrspan.llm.language_id import _shares, fit_languages, predict_language
 from hrspan.llm.toxicity import Reader, character_model, fit_toxicity, score_toxicity
 from hrspan.llm.url_rules import judge_urls
+from hrspan.llm.words import slices
 
 SYLLABLES = {"aa": "the and ing er on", "bb": "der die ung ich en", "cc": "qué ción los ñ es"}
 # Stand-ins for offensive words, made up for these tests.
@@ -44,6 +46,17 @@ def test_rare_languages_are_learned_from_a_bounded_sample(spark):
     assert 10**9 * shares["a"] + 10**6 * shares["b"] + 700 * shares["c"] + 30 == pytest.approx(20_000)
 
 
+def test_language_does_not_depend_on_neighbours(spark):
+    draw = random.Random(4)
+    rows = [(i, text(draw, lang), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 50)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    short = ["d", "th", "die", "é", "", "on"]
+    alone = [model.score(next(slices(pa.array([t])))) for t in short]
+    best, score = model.score(next(slices(pa.array(short))))
+    assert best.tolist() == [int(b[0]) for b, _ in alone]
+    assert score == pytest.approx([s[0] for _, s in alone])
+
+
 def test_language_of_odd_rows(spark, odd_documents):
     model = fit_languages(odd_documents)
     got = predict_language(odd_documents, model).collect()
