@@ -27,8 +27,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    return benchmark_overlap.remove_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Documents without passages of the benchmark. An item too short for a full window may be a common
+    phrase, so its words alone are cut out and the document stays."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where("text IS NOT NULL")
+    words = benchmark_overlap.count_words(F.col("text"))
+    kept = benchmark_overlap.remove_benchmark(docs, items.where(words >= benchmark_overlap.WINDOW))
+    short = items.where(words.between(1, benchmark_overlap.WINDOW - 1))
+    if short.isEmpty():
+        return kept
+    cut = benchmark_overlap.remove_benchmark(kept, short, whole=False)
+    if "n_chars" in cut.columns:
+        cut = cut.withColumn("n_chars", F.coalesce(F.length("text").cast(cut.schema["n_chars"].dataType), "n_chars"))
+    return cut
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrspan.llm import words as W
@@ -125,6 +125,11 @@ def _search(windows, with_text: bool):
     return run
 
 
+def count_words(text: Column) -> Column:
+    """Number of words of a text, by the same rule as for windows."""
+    return F.size(F.filter(F.split(text, r"[\x00-/:-@\[-`{-\x7F]+"), lambda word: word != ""))
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, part_bytes: int = PART_BYTES, with_text: bool = False) -> DataFrame:
     """Where texts repeat windows of benchmark items (columns ``item_id, text``).
 

@@ -174,3 +174,14 @@ def test_benchmark_removal(spark, documents, odd_documents):
     kept = remove_benchmark(odd_documents, benchmark)
     assert kept.columns == odd_documents.columns and kept.count() == odd_documents.count()
     assert find_benchmark(odd_documents, benchmark.limit(0)).where("size(spans) > 0").count() == 0
+
+
+def test_short_benchmark_items_cost_no_document(spark, documents, tmp_path):
+    import corpus_pipeline
+
+    items = [(1, sentence(900, 10)), (2, "Clean: text"), (3, "Größe"), (4, " ?! "), (5, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(["a clean text, as it was", f"before, {sentence(900, 10)}; after", " ".join(sentence(900, 10).split()[:9]), "die größe.", None])
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.drop_benchmark(spark, docs, str(tmp_path)).collect()}
+    nine = " ".join(sentence(900, 10).split()[:9])
+    assert got == {0: ("a , as it was", 13), 2: (nine, len(nine)), 3: ("die .", 5), 4: (None, 0)}
