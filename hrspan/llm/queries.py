@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrspan.llm import benchmark_overlap, language_id, near_duplicates, repeated_spans, source_mix
+from hrspan.llm import benchmark_overlap, fingerprints, language_id, near_duplicates, repeated_spans, source_mix
 from hrspan.llm import token_files, toxicity as _toxicity, url_rules, vector_search, web_archive
 from hrspan.llm.storage import new_folder
 
@@ -90,3 +90,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     web_archive.write_archive(_table(spark, folder, "pages"), path)
     records = web_archive.payload_sizes(web_archive.read_archive(spark, path))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fingerprint_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document, and the group of documents with nearly the same."""
+    return fingerprints.fingerprint_groups(_table(spark, folder, "documents"))

@@ -9,7 +9,7 @@ from hrspan.llm import queries
 PER_ROW = {
     "repeated_passages": "documents", "benchmark_contamination": "documents", "document_languages": "documents",
     "document_toxicity": "documents", "mixed_sources": "documents", "token_output": "documents",
-    "near_duplicate_groups": "documents", "url_verdicts": "pages", "archived_pages": "pages",
+    "near_duplicate_groups": "documents", "fingerprint_duplicates": "documents", "url_verdicts": "pages", "archived_pages": "pages",
 }
 
 
