@@ -1,8 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Texts are lowered in ASCII and read as bytes; n-grams of 1 to 4 bytes cover letters of one or two
-bytes and their neighbours. Each hashes to one of 2^15 features. A bounded number of labelled rows gives the
-counts, the matrix of log-probabilities is broadcast, and whole texts are scored by adding up its rows.
+Texts are read as code points, lowered in ASCII. Each n-gram of 1 to 4 of them hashes to one of 2^15 features. A bounded
+number of labelled rows gives the counts, the matrix of log-probabilities is broadcast, and whole texts are scored by adding up its rows.
 """
 
 from __future__ import annotations
@@ -30,8 +29,11 @@ UNKNOWN = "und"
 def _features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram size: the features, and how many of them come before each text's start. An
     n-gram lies within one text."""
+    starts = (data & 0xC0) != 0x80  # of characters
+    offsets = np.concatenate([[0], np.cumsum(starts)])[offsets]
+    data = np.frombuffer(W.LOWER[data].tobytes().decode().encode("utf-32-le"), "<u4")
+    data = np.where(data < 0x41, np.uint32(0x20), data)  # digits and signs say nothing
     whole, sizes = np.ones(len(data), bool), np.diff(offsets)  # whether an n-gram from here ends in its text
-    data = np.where(data < 0x41, 0x20, W.LOWER[data]).astype(np.uint32)  # digits and signs say nothing
     code = np.zeros(len(data), np.uint32)
     for n in range(1, max(SIZES) + 1):
         code = code[: max(0, len(data) - n + 1)] * np.uint32(0x01000193) + data[n - 1 :] + np.uint32(n)
