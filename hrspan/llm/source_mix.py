@@ -2,10 +2,10 @@
 
 The words of a source's documents, laid end to end, are packed into blocks of fixed length. The
 target of a source says how many words of it the mix takes: whole rounds through all its blocks and
-a part of one more round. Its draws are dealt to output shards at random, each draw on its own, which
-makes the counts of sources in a shard multinomial while totals stay exact. Within a round, draw
-``i`` takes the block that a pseudorandom permutation of the source's blocks gives for ``i``, and
-blocks join the documents by their index.
+a part of one more round. The mix is put out in shards. First each shard's count of blocks from each source is drawn: the
+draws of a source fall on shards at random, so counts are multinomial while totals stay exact. Then each shard's slots
+for a source take the next stretch of its draws. Draw ``i`` of a round is the block that a pseudorandom
+permutation of the source's blocks gives for ``i``, and blocks join the documents by their index.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def permuted(i: Column, n: Column, *keys: Column) -> Column:
 
 
 def draw_blocks(targets: DataFrame, block: int = BLOCK, seed: int = 0) -> DataFrame:
-    """Draws of the mix: ``shard, number, round, block, words``. A draw takes the first ``words``
+    """Draws of the mix: ``shard, draw, number, round, block, words``. A draw takes the first ``words``
     words of a block; only the last of a source may take fewer than there are. A source's last
     block may be short and comes at the end of each round."""
     words = F.round("target").cast("long")
@@ -98,13 +98,17 @@ def draw_blocks(targets: DataFrame, block: int = BLOCK, seed: int = 0) -> DataFr
     draws = draws.withColumn("shards", shards)
     tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = draws.withColumn("part", F.explode(F.expr(f"sequence(0L, (draws - 1) div {GROUP})"))).repartition(tasks, "number", "part")
-    draws = parts.withColumn("draw", F.explode(F.expr(f"sequence(part * {GROUP}, least(draws, (part + 1) * {GROUP}) - 1)")))
+    fallen = parts.withColumn("draw", F.explode(F.expr(f"sequence(part * {GROUP}, least(draws, (part + 1) * {GROUP}) - 1)")))
+    shard = F.pmod(F.xxhash64(F.lit(seed), "number", "draw"), F.col("shards"))
+    counts = fallen.groupBy("number", shard.alias("shard")).agg(F.count("*").alias("slots"))
+    counts = counts.withColumn("before", F.sum("slots").over(Window.partitionBy("number").orderBy("shard")) - F.col("slots"))
+    counts = counts.repartition(tasks, "number", "shard").join(draws.drop("shards", "draws"), "number")
+    draws = counts.withColumn("draw", F.explode(F.expr("sequence(before, before + slots - 1)")))
     draws = draws.withColumn("round", F.expr("draw div per_round")).withColumn("i", F.expr("draw % per_round"))
     index = F.when(F.col("i") < F.col("whole"), permuted(F.col("i"), F.greatest("whole", F.lit(1)), F.lit(seed), F.col("number"), F.col("round")))
     left = F.col("taken") - F.col("round") * F.col("source_size") - F.col("i") * block
     length = F.least(F.lit(block).cast("long"), F.col("source_size") - F.col("i") * block, left)
-    shard = F.pmod(F.xxhash64(F.lit(seed), "number", "draw"), F.col("shards"))
-    return draws.select(shard.alias("shard"), "number", "round", F.coalesce(index, "i").alias("block"), length.alias("words"))
+    return draws.select("shard", "draw", "number", "round", F.coalesce(index, "i").alias("block"), length.alias("words"))
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -121,7 +125,7 @@ def _taken(docs: DataFrame, weights: tuple[int, ...], share: float, block: int,
     blocks = placed.where("size > 0").withColumn("block", F.explode(F.expr(f"sequence(at div {block}, (at + size - 1) div {block})")))
     start = F.greatest(F.col("at") - F.col("block") * block, F.lit(0))
     end = F.least(F.col("at") + F.col("size") - F.col("block") * block, F.lit(block))
-    blocks = blocks.select("number", "at", "doc_id", "text_key", "size", "block", start.alias("start"), end.alias("end"))
+    blocks = blocks.select("number", "source", "at", "doc_id", "text_key", "size", "block", start.alias("start"), end.alias("end"))
     # Draws unfold from a row per source, by which Spark would take them for small and broadcast them.
     pieces = blocks.join(draw_blocks(targets, block, seed).hint("merge"), ["number", "block"]).where("start < words")
     pieces = pieces.withColumn("n", F.least("end", "words") - F.col("start"))
@@ -129,7 +133,8 @@ def _taken(docs: DataFrame, weights: tuple[int, ...], share: float, block: int,
 
 
 def mixed_sizes(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, block: int = BLOCK, seed: int = 0) -> DataFrame:
-    """How much of each document the mix takes: ``doc_id, size, source_size, target, taken``.
+    """How much of each document the mix takes: ``doc_id, size, source_size, target, taken``, and the first output ``shard``
+    that holds words of it (null if none does).
 
     Sizes are words (runs of anything but space and 0x09-0x0D), none in a null text. Each source's
     taken words are its target, rounded; no document is taken more than twice. A null source is a
@@ -137,9 +142,24 @@ def mixed_sizes(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     may be the one that is taken.
     """
     placed, pieces = _taken(docs, weights, share, block, seed)
-    taken = pieces.groupBy("number", "at").agg(F.sum("n").alias("taken")).withColumn("any", F.lit(True))
+    taken = pieces.groupBy("number", "at").agg(F.sum("n").alias("taken"), F.min("shard").alias("shard"))
     joined = placed.join(taken, (placed["number"] == taken["number"]) & (placed["at"] == taken["at"]) & (placed["size"] > 0), "left")
-    return joined.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
+    return joined.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"), "shard")
+
+
+def mixed_blocks(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, block: int = BLOCK, seed: int = 0) -> DataFrame:
+    """The mix as packed blocks, ready to be written by output shard: ``shard, source, draw, text``.
+
+    A block's text holds up to ``block`` words, joined by spaces, of successive documents of one source. Within a shard, blocks in
+    the order of a hash of ``draw`` and ``source`` are well mixed."""
+    _, pieces = _taken(docs, weights, share, block, seed)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "source", "text").where("text IS NOT NULL")
+    texts = texts.dropDuplicates(["id", "key", "source"]).withColumn("all", F.filter(F.split("text", SPACE), lambda x: x != "")).drop("text")
+    parts = pieces.join(texts, pieces["doc_id"].eqNullSafe(texts["id"]) & (pieces["text_key"] == texts["key"]) & pieces["source"].eqNullSafe(texts["source"]))
+    words = F.array_join(F.slice("all", (F.col("first") + 1).cast("int"), F.col("n").cast("int")), " ")
+    parts = parts.select("shard", pieces["source"], "draw", "start", words.alias("words"))
+    blocks = parts.groupBy("shard", "source", "draw").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts"))
+    return blocks.select("shard", "source", "draw", F.array_join("parts.words", " ").alias("text"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, block: int = BLOCK, seed: int = 0) -> DataFrame:
