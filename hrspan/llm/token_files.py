@@ -14,12 +14,13 @@ compression", 2006) in 64-bit little-endian words. A block of 128 ids is
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,7 +34,16 @@ PERCENTILE = 0.95
 SEGMENT_IDS = 1 << 20
 END_ID = 1
 #: Words whose ids a worker remembers (about 200 bytes each); it starts afresh beyond that.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 500_000
+
+#: Settings of tokenizers that lower texts and treat what lies between white space on its own.
+BY_WORD = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]},
+}
 
 SCHEMA = "shard int, segment int, first long, doc_ids array<long>, lengths array<int>, blocks array<int>, payload binary"
 
@@ -128,18 +138,25 @@ class _WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def _word_ids(content: str, job: str) -> _WordIds:
-    """Known words of a tokenizer, kept for the next task that a worker has of the same job."""
+def _encoder(content: str, job: str) -> Callable[[bytes], bytes]:
+    """Function from a text to its ids, kept with the words it knows for the next task that a worker has of the same job.
+
+    Tokenizers with the settings ``BY_WORD`` are asked for each word once, others for whole texts."""
     from tokenizers import Tokenizer, pre_tokenizers
 
-    return _WordIds(Tokenizer.from_str(content), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
+    tokenizer, settings = Tokenizer.from_str(content), json.loads(content)
+    if any(settings[name] != value for name, value in BY_WORD.items()) or any(not x["content"].startswith("<|") for x in settings["added_tokens"]):
+        return lambda raw: array("I", tokenizer.encode(raw.decode(), add_special_tokens=False).ids).tobytes()
+    known = _WordIds(tokenizer, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
+    # The tokenizer ignores case, but for special tokens.
+    return lambda raw: b"".join(map(known.__getitem__, (raw if b"<|" in raw else raw.lower()).split()))
 
 
 def _encode(tokenizer_json, end_id: int):
     job = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _word_ids(tokenizer_json.value, job)
+        encode = _encoder(tokenizer_json.value, job)
         end, shard = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         segment, first, ids, texts, size = 0, 0, [], [], 0
 
@@ -153,9 +170,7 @@ def _encode(tokenizer_json, end_id: int):
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 raw = text.as_buffer().to_pybytes() if text.is_valid else b""
-                if b"<|" not in raw:  # the tokenizer ignores case, but for special tokens
-                    raw = raw.lower()
-                texts.append(b"".join(map(known.__getitem__, raw.split())) + end)
+                texts.append(encode(raw) + end)
                 ids.append(doc_id)
                 size += len(texts[-1]) // 4
                 if size >= SEGMENT_IDS:
