@@ -48,6 +48,17 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, documents, scratch):
         start += len(ids)
 
 
+def test_token_files_of_another_tokenizer(spark, documents, scratch):
+    from tokenizers import Tokenizer
+
+    file = token_files.tokenizer_file("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(file)
+    texts = {1: "Two  Words\n and More", 2: "It's ÉTÉ, isn't IT?", 3: None, 4: sentence(2, 500), 5: " "}
+    token_files.write_token_files(documents(list(texts.items())), f"{scratch}/bytes", file, end_id=50_256)
+    got = {r["doc_id"]: r["ids"] for r in token_files.read_token_files(spark, f"{scratch}/bytes", with_ids=True).collect()}
+    assert got == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 50_256] for i, t in texts.items()}
+
+
 def test_token_files_of_odd_rows(spark, odd_documents, scratch):
     token_files.write_token_files(odd_documents, f"{scratch}/odd", token_files.tokenizer_file())
     assert token_files.read_token_files(spark, f"{scratch}/odd").count() == odd_documents.count()
@@ -111,6 +122,28 @@ def test_mix_takes_the_targets(spark):
         assert {r["doc_id"]: len(r["text"].split()) for r in mixed.collect()} == {r["doc_id"]: r["taken"] for r in got if r["taken"]}
 
 
+def test_mix_by_shard(spark):
+    """Each shard's blocks are drawn at random from all sources, and together they are the mix."""
+    rows = [(i, " ".join(f"{i}-{k}" for k in range(3000)), "abc"[i % 3]) for i in range(60)] + [(99, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    blocks = source_mix.mixed_blocks(docs, block=8).collect()
+    taken = defaultdict(int)
+    for r in blocks:
+        words = r["text"].split(" ")
+        assert 0 < len(words) <= 8 and {"abc"[int(w.split("-")[0]) % 3] for w in words} == {r["source"]}
+        for word in words:
+            taken[int(word.split("-")[0])] += 1
+    assert taken == {r["doc_id"]: r["taken"] for r in source_mix.mixed_sizes(docs, block=8).collect() if r["taken"]}
+    counts = defaultdict(lambda: defaultdict(int))
+    for r in blocks:
+        counts[r["source"]][r["shard"]] += 1
+    shards = {r["shard"] for r in blocks}
+    assert len(shards) == -(-len(blocks) // source_mix.SHARD_BLOCKS) > 5
+    for own in counts.values():  # multinomial counts: near their mean, but not all equal to it
+        mean = sum(own.values()) / len(shards)
+        assert all(abs(own[s] - mean) < 5 * mean**0.5 for s in shards) and len({own[s] for s in shards}) > 1
+
+
 def test_mix_of_odd_rows(odd_documents):
     got = source_mix.mixed_sizes(odd_documents)
     assert got.count() == odd_documents.count() and got.where("taken > 2 * size").count() == 0
