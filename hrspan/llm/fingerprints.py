@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hrspan.llm import words as W
 from hrspan.llm.components import components
-from hrspan.llm.storage import stored
+from hrspan.llm.storage import small_batches, stored
 
 SHINGLE = 3
 SEED = 42
@@ -72,10 +72,13 @@ def _near(prints: DataFrame, crowd: int) -> DataFrame:
     """Links ``a, b`` that connect all of the distinct ``print`` values that differ in at most two bits."""
     # A key holds the 32 bits of a half without one, that bit's place and the half's number.
     key = "(half & ~shiftleft(1L, place)) | shiftleft(CAST(place AS long), 32) | shiftleft(CAST(side AS long), 37)"
-    halves = prints.selectExpr("print", "posexplode(array(print & 4294967295L, shiftrightunsigned(print, 32))) AS (side, half)")
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = prints.repartition(tasks).selectExpr("print", "posexplode(array(print & 4294967295L, shiftrightunsigned(print, 32))) AS (side, half)")
     keyed = halves.selectExpr("print", "side", "half", "explode(sequence(0, 31)) AS place").selectExpr("print", f"{key} AS key")
-    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
-    met = keyed.join(shared, "key")
+    # Moved to their keys once, for the sizes and all joins. An aggregate without the prints would get a shuffle of its own.
+    keyed = keyed.repartition("key")
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("print").alias("least")).where("n > 1 AND least IS NOT NULL")
+    met = keyed.join(sizes.select("key", "n"), "key")
     few = met.where(F.col("n") <= crowd).select("key", "print")
     pairs = few.withColumnRenamed("print", "a").join(few.withColumnRenamed("print", "b"), "key")
     pairs = pairs.where("a < b AND bit_count(a ^ b) <= 2").select("a", "b")
@@ -95,6 +98,7 @@ def fingerprint_groups(docs: DataFrame, shingle: int = SHINGLE, crowd: int = CRO
     repeat an id are one document with several texts. A row without doc_id is in no group, so its component_id is null. An
     empty table gives an empty result.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(texts.mapInArrow(_fingerprints(shingle), "doc_id long, print long"), "fingerprints")
     ids = found.where("doc_id IS NOT NULL")
