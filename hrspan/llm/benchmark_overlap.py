@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrspan.llm import words as W
-from hrspan.llm.storage import stored
+from hrspan.llm.storage import small_batches, stored
 
 WINDOW = 10
 #: Bytes of benchmark text that are searched at once; about five times as much is broadcast.
@@ -95,12 +95,14 @@ def _runs(hit: np.ndarray) -> list[dict[str, int]]:
     return [{"start": a, "n": b - a} for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
 
 
-def _search(windows, with_text: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(windows):
+    """Function of a text, and of the spans and items found in it so far, that adds those of ``windows``."""
+
+    @F.arrow_udf(f"n_words long, spans {_SPANS}, items array<string>")
+    def search(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         index = windows.value
-        for batch in batches:
-            texts, spans, items = batch.column("text"), batch.column("spans").to_pylist(), batch.column("items").to_pylist()
-            n_words = []
+        for texts, spans, items in columns:
+            spans, items, n_words = spans.to_pylist(), items.to_pylist(), []
             for part in W.slices(texts):
                 found, hit, met = index.search(part)
                 for i in range(len(part)):
@@ -113,16 +115,12 @@ def _search(windows, with_text: bool):
                     spans[row] = _runs(own)
                     names = {index.items[k] for k in met[i]} - {None}
                     items[row] = sorted(names.union(items[row]))
-            columns = {
-                "row": batch.column("row"), "n_words": pa.array(n_words, pa.int64()),
-                "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("n", pa.int32())]))),
-                "items": pa.array(items, pa.list_(pa.string())),
-            }
-            if with_text:
-                columns["text"] = texts
-            yield pa.RecordBatch.from_pydict(columns)
+            kind = pa.list_(pa.struct([("start", pa.int32()), ("n", pa.int32())]))
+            yield pa.StructArray.from_arrays(
+                [pa.array(n_words, pa.int64()), pa.array(spans, kind), pa.array(items, pa.list_(pa.string()))], ["n_words", "spans", "items"]
+            )
 
-    return run
+    return search.asNondeterministic()  # else it would run once more for a filter on its result
 
 
 def count_words(text: Column) -> Column:
@@ -142,6 +140,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, part_
     hit. Rows are judged one by one, so repeated rows get equal results.
     """
     spark = docs.sparkSession
+    small_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // part_bytes))
@@ -149,23 +148,20 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, part_
         F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), F.lit(0).cast("long").alias("n_words"),
         F.expr(f"cast(array() AS {_SPANS})").alias("spans"), F.expr("cast(array() AS array<string>)").alias("items"), "text",
     )
-    kind = found.schema["row"].dataType.simpleString()
     for k in range(parts):
         own = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(parts)) == k).toArrow()
         texts = pa.concat_arrays(own.column("text").chunks) if len(own) else pa.array([], pa.string())
         windows = spark.sparkContext.broadcast(Windows(texts, own.column("item_id").to_pylist(), n))
-        text = with_text or k < parts - 1
-        schema = f"row {kind}, n_words long, spans {_SPANS}, items array<string>" + ", text string" * text
-        found = found.mapInArrow(_search(windows, text), schema)
+        found = found.select("row", "text", _search(windows)("text", "spans", "items").alias("found")).select("row", "found.*", "text")
         if k < parts - 1:
             found = stored(found, "searched")
-    return found
+    return found if with_text else found.drop("text")
 
 
-def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans, texts = batch.column("spans").to_pylist(), batch.column("text").to_pylist()
-        for part in W.slices(batch.column("text")):
+def _without_spans(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    for column, spans in columns:
+        spans, texts = spans.to_pylist(), column.to_pylist()
+        for part in W.slices(column):
             found = W.find_words(part.data, part.offsets, W.ALNUM)
             for i in range(len(part)):
                 if own := spans[part.first + i]:
@@ -175,7 +171,7 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                         at = found.ends[a + span["start"] + span["n"] - 1]
                     kept.append(part.data[at : part.offsets[i + 1]].tobytes())
                     texts[part.first + i] = b"".join(kept).decode()
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
+        yield pa.array(texts, pa.string())
 
 
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, whole: bool = True) -> DataFrame:
@@ -183,7 +179,7 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW, who
     hold one if ``whole``, else without the hit words alone."""
     found = find_benchmark(docs, benchmark, n, with_text=True)
     if whole:
-        kept = found.where("size(spans) = 0").select("row", "text")
+        kept = found.where("size(spans) = 0")
     else:
-        kept = found.select("row", "text", "spans").mapInArrow(_without_spans, f"row {found.schema['row'].dataType.simpleString()}, text string")
+        kept = found.select("row", F.arrow_udf(_without_spans, "string")("text", "spans").alias("text"))
     return kept.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -24,3 +24,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Bytes of rows that a Python worker gets at a time.
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python in batches of ``BATCH_BYTES``. Spark's own limits allow 10,000 texts or 64 MB, which the JVM
+    and the worker both hold, several times over while they are converted, in every task that runs."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))

@@ -29,6 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hrspan.llm.storage import small_batches
+
 BLOCK = 128
 PERCENTILE = 0.95
 SEGMENT_IDS = 1 << 20
@@ -189,6 +191,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     null or empty one has only that. Rows with equal ids follow each other in the order of their texts'
     hashes, and rows without an id come first. An existing ``path`` is an error.
     """
+    small_batches(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

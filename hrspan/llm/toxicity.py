@@ -7,6 +7,10 @@ over the whole corpus, finds the likeliest. Plain words are their own reading.
 
 Words that mark toxic texts are learned from labelled documents: those met in clearly more contexts of
 toxic than of other texts. A logistic regression then turns how many of them a text has into a score.
+
+Some disguises leave letters alone: a word split by spaces, with a letter doubled, or with its first or last letter
+masked. Decoding all words for them would cost more than all else. So only readings that are marking words are
+looked for, and one counts unless what is written are common words themselves.
 """
 
 from __future__ import annotations
@@ -22,12 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrspan.llm import words as W
-from hrspan.llm.storage import stored
+from hrspan.llm.storage import small_batches, stored
 
 #: About how many labelled documents are learned from, at most; hashes of their ids choose them.
 TRAIN_ROWS = 20_000
 #: Least evidence (G-test) for a word, and least share of its contexts that are toxic.
 MIN_EVIDENCE, MIN_SHARE = 20.0, 0.5
+#: Contexts of other texts from which a word is common.
+COMMON = 5
+#: Pieces that a split word may have, and its letters (bytes); and doubled letters that are each taken back alone.
+PIECES, SPLIT_BYTES, DOUBLED = 4, 20, 3
 
 #: Letters that signs and digits stand for.
 LOOKS_LIKE = {
@@ -186,37 +194,106 @@ def _hash(word: str) -> int:
     return int(W.hash_words(data, W.Words(np.array([0]), np.array([len(data)]), np.array([0, 1])))[0])
 
 
-def _text_words(part: W.Slice, reader: Reader) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice with those before them and their texts' numbers, plain ones
-    first and then restored ones, and the number of plain words of each text."""
-    data = W.LOWER[part.data]
-    plain = W.find_words(data, part.offsets, _LETTER)
-    hashes = W.hash_words(data, plain)
-    text = np.repeat(np.arange(len(part)), np.diff(plain.first))
-    previous = np.concatenate([[np.uint64(0)], hashes[:-1]]) if len(hashes) else hashes
-    restored = [(i, _hash(word)) for i, word in disguised(part, data, reader)]
-    more = np.array([h for _, h in restored], np.uint64)
-    context = np.array([i for i, _ in restored], np.int64)
-    return np.concatenate([hashes, more]), np.concatenate([previous, more + context.astype(np.uint64)]), np.concatenate([text, context]), np.diff(plain.first)
+class _Texts:
+    """Words of a slice of texts: ``hashes``, ``previous`` (of the words before them) and ``text`` (their texts' numbers), of
+    ``plain`` ones first and then of restored ones, and ``size``, the number of plain words of each text."""
+
+    def __init__(self, part: W.Slice, reader: Reader):
+        self.data, self.offsets = W.LOWER[part.data], part.offsets
+        self.plain = W.find_words(self.data, part.offsets, _LETTER)
+        self.size = np.diff(self.plain.first)
+        hashes = W.hash_words(self.data, self.plain)
+        restored = [(i, _hash(word)) for i, word in disguised(part, self.data, reader)]
+        more, context = np.array([h for _, h in restored], np.uint64), np.array([i for i, _ in restored], np.int64)
+        self.hashes = np.concatenate([hashes, more])
+        self.previous = np.concatenate([np.zeros(min(1, len(hashes)), np.uint64), hashes[:-1], more + context.astype(np.uint64)])
+        self.text = np.concatenate([np.repeat(np.arange(len(part)), self.size), context])
+
+
+def _spelled(data: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of ``n`` words whose letters are ``data``, each letter with the number of its word."""
+    ends = np.cumsum(np.bincount(owner, minlength=n))
+    return W.hash_words(data, W.Words(np.append(0, ends[:-1]), ends, ends))
+
+
+def respelled(texts: _Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Other readings of plain words: the first word of each, the number of words it takes up, and its hash."""
+    data, a, b = texts.data, texts.plain.starts, texts.plain.ends
+    if not len(a):
+        return
+    text = texts.text[: len(a)]
+    # Words split by single spaces.
+    at = np.concatenate([[0], np.cumsum(_LETTER[data])])
+    letters, starts, ends = data[_LETTER[data]], at[a], at[b]
+    joined = (a[1:] - b[:-1] == 1) & (data[b[:-1]] == ord(" ")) & (text[1:] == text[:-1])
+    first = np.arange(len(a))
+    for n in range(2, PIECES + 1):
+        first = first[first + n <= len(a)]
+        first = first[joined[first + n - 2] & (ends[first + n - 1] - starts[first] <= SPLIT_BYTES)]
+        yield first, np.full(len(first), n), W.hash_words(letters, W.Words(starts[first], ends[first + n - 1], first))
+    # Words with doubled letters, without them.
+    twice = np.append(False, (data[1:] == data[:-1]) & (data[1:] < 0x80) & _LETTER[data[1:]])
+    count = np.concatenate([[0], np.cumsum(twice)])
+    some = np.flatnonzero(count[b] > count[a + 1])
+    size = b[some] - a[some]
+    owner = np.repeat(np.arange(len(some)), size)
+    place = np.arange(len(owner)) + np.repeat(a[some] - np.cumsum(size) + size, size)
+    own = twice[place] & (place > a[some][owner])
+    rank = np.where(own, count[place] - count[a[some] + 1][owner], -1)
+    for drop, least in ((own, 2), *((rank == k, 1) for k in range(DOUBLED))):
+        changed = np.bincount(owner[drop], minlength=len(some)) >= least
+        yield some[changed], np.ones(changed.sum(), np.int64), _spelled(data[place[~drop]], owner[~drop], len(some))[changed]
+    # Words with a mask for their first or last letter. Signs on both sides are emphasis.
+    mask = np.concatenate([[False], np.isin(data, [ord("*"), ord("#")]), [False]])
+    for shift, own, other in ((1, a, b + 1), (0, b + 1, a)):
+        some = np.flatnonzero(mask[own] & ~mask[other])
+        some = some[~np.isin(own[some] - (1 - shift), texts.offsets)]  # the sign is in the same text
+        size = b[some] - a[some] + 1
+        owner = np.repeat(np.arange(len(some)), size)
+        place = np.arange(len(owner)) + np.repeat(a[some] - shift - np.cumsum(size) + size, size)
+        slot = np.cumsum(size) - (size if shift else 1)
+        word = data[place]
+        for letter in range(ord("a"), ord("z") + 1) if len(some) else ():
+            word[slot] = letter
+            yield some, np.ones(len(some), np.int64), _spelled(word, owner, len(some))
 
 
 class Toxicity:
-    """A fitted model: the words' hashes, and weights of the regression."""
+    """A fitted model: hashes of marking and of common words, and weights of the regression."""
 
-    def __init__(self, model: np.ndarray, marks: np.ndarray, weights: np.ndarray | None = None):
-        self.model, self.marks, self.weights = model, np.sort(marks), weights
+    def __init__(self, model: np.ndarray, marks: np.ndarray, common: np.ndarray, weights: np.ndarray | None = None):
+        self.model, self.marks, self.common, self.weights = model, np.sort(marks), np.sort(common), weights
         self.filter = np.zeros(1 << 16, bool)
         self.filter[(self.marks >> np.uint64(48)).astype(np.int64)] = True
 
+    def _marking(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of marking words."""
+        at = np.flatnonzero(self.filter[(hashes >> np.uint64(48)).astype(np.int64)])
+        return at[np.isin(hashes[at], self.marks)]
+
+    def _is_common(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.common, hashes), max(0, len(self.common) - 1))
+        return self.common[at] == hashes if len(self.common) else np.zeros(len(hashes), bool)
+
     def features(self, part: W.Slice, reader: Reader) -> np.ndarray:
         """For each text: 1, and how many marking words it has, in all, distinct, and per 100 words."""
-        hashes, _, text, size = _text_words(part, reader)
-        at = np.flatnonzero(self.filter[(hashes >> np.uint64(48)).astype(np.int64)])
-        at = at[np.isin(hashes[at], self.marks)]
-        total = np.bincount(text[at], minlength=len(part))
-        pairs = np.unique(np.stack([text[at].astype(np.uint64), hashes[at]]), axis=1)[0].astype(np.int64)
+        texts = _Texts(part, reader)
+        at = self._marking(texts.hashes)
+        text, found = [texts.text[at]], [texts.hashes[at]]
+        for first, n, hashes in respelled(texts):
+            at = self._marking(hashes)
+            first, n = first[at], n[at]
+            plain = np.ones(len(at), bool)  # whether all that is written are common words, or marking ones
+            for k in range(int(n.max(initial=0))):
+                written = texts.hashes[np.minimum(first + k, len(texts.plain.starts) - 1)]
+                plain &= (k >= n) | self._is_common(written) | np.isin(written, self.marks)
+            text.append(texts.text[first[~plain]])
+            found.append(hashes[at[~plain]])
+        text, found = np.concatenate(text), np.concatenate(found)
+        total = np.bincount(text, minlength=len(part))
+        pairs = np.unique(np.stack([text.astype(np.uint64), found]), axis=1)[0].astype(np.int64)
         distinct = np.bincount(pairs, minlength=len(part))
-        rate = 100 * total / np.maximum(size, 20)
+        rate = 100 * total / np.maximum(texts.size, 20)
         return np.stack([np.ones(len(part)), np.minimum(total, 8), np.log1p(total), np.minimum(distinct, 8), np.log1p(rate)], axis=1)
 
     def score(self, features: np.ndarray) -> np.ndarray:
@@ -247,6 +324,7 @@ def _marks(counts: pd.DataFrame, toxic: int, other: int) -> np.ndarray:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> Toxicity | None:
     """Fit on documents that ``labels`` (``doc_id, toxic``) marks 0 or 1; the language model reads all
     of ``docs``. Without examples of both there is nothing to learn, and the result is None."""
+    small_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = train_rows / max(1, labels.count())
@@ -263,10 +341,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROW
         for batch in batches:
             toxic = batch.column("toxic").to_numpy()
             for part in W.slices(batch.column("text")):
-                words, previous, text, _ = _text_words(part, reader)
-                _, first = np.unique(np.stack([text.astype(np.uint64), words]), axis=1, return_index=True)
+                texts = _Texts(part, reader)
+                _, first = np.unique(np.stack([texts.text.astype(np.uint64), texts.hashes]), axis=1, return_index=True)
+                words, previous = texts.hashes[first].view(np.int64), texts.previous[first].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words[first].view(np.int64)), pa.array(previous[first].view(np.int64)), pa.array(toxic[part.first + text[first]])],
+                    [pa.array(words), pa.array(previous), pa.array(toxic[part.first + texts.text[first]])],
                     ["word", "previous", "toxic"],
                 )
 
@@ -276,7 +355,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROW
     counts = stored(counts, "contexts")
     toxic, other = counts.agg(F.sum("toxic"), F.sum("other")).first()
     # At least 4 toxic contexts are needed to reach MIN_EVIDENCE.
-    fitted = Toxicity(model, _marks(counts.where(f"toxic >= 4 AND toxic >= {MIN_SHARE} * other").toPandas(), toxic, other))
+    marks = _marks(counts.where(f"toxic >= 4 AND toxic >= {MIN_SHARE} * other").toPandas(), toxic, other)
+    # At most a fifth of the training texts' words, 8 bytes each.
+    common = counts.where(F.col("other") >= COMMON).select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+    fitted = Toxicity(model, marks, common[~np.isin(common, marks)])
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(fitted.model)
@@ -294,14 +376,16 @@ def score_toxicity(docs: DataFrame, fitted: Toxicity | None) -> DataFrame:
     """Add ``score`` (0 to 1, higher: more likely toxic) to ``row``, a struct of all columns of
     ``docs``. Null and empty texts are scored as texts without marking words; without a model
     every score is 0. Rows are scored one by one, so neither order nor repetition matters."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = shared.value
         reader = Reader(fitted.model) if fitted else None
-        for batch in batches:
-            scores = [fitted.score(fitted.features(part, reader)) if fitted else np.zeros(len(part)) for part in W.slices(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.concatenate([*scores, np.empty(0)]))], ["row", "score"])
+        for texts in columns:
+            scores = [fitted.score(fitted.features(part, reader)) if fitted else np.zeros(len(part)) for part in W.slices(texts)]
+            yield pa.array(np.concatenate([*scores, np.empty(0)]))
 
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    # Only texts go to Python. A deterministic function would run once more for a filter on its result.
+    return docs.select(F.struct(*docs.columns).alias("row"), score.asNondeterministic()("text").alias("score"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hrspan.llm.language_id import _shares, fit_languages, predict_language
-from hrspan.llm.toxicity import Reader, character_model, fit_toxicity, score_toxicity
-from hrspan.llm.url_rules import judge_urls
+from hrspan.llm.toxicity import LOOKS_LIKE, Reader, character_model, fit_toxicity, score_toxicity
+from hrspan.llm.url_rules import judge_urls, mine_rules
 from hrspan.llm.words import slices
 
 SYLLABLES = {"aa": "the and ing er on", "bb": "der die ung ich en", "cc": "qué ción los ñ es"}
@@ -33,6 +36,20 @@ def test_language_of_held_out_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in held)
 
 
+def test_language_equals_plain_naive_bayes(spark):
+    """Predictions agree with naive Bayes over unhashed n-grams of characters."""
+    draw = random.Random(5)
+    chinese = "的一是不了人我在有他这中大来上"
+    kinds = {**{lang: lambda lang=lang: text(draw, lang, 15) for lang in SYLLABLES}, "zh": lambda: "".join(draw.choices(chinese, k=30))}
+    rows = [(i, kinds[lang](), lang) for i, lang in enumerate(draw.choices(list(kinds), k=200))]
+    grams = lambda t: Counter(t[i : i + n] for n in (1, 2, 3, 4) for i in range(len(t) - n + 1))
+    counts = {lang: sum((grams(t) for i, t, own in rows if own == lang and i % 2), Counter()) for lang in kinds}
+    score = lambda t, lang: sum(k * math.log((counts[lang][g] + 0.5) / (counts[lang].total() + 0.5 * 2**15)) for g, k in grams(t).items())
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["row"]["doc_id"]: r["lang_pred"] for r in predict_language(docs, fit_languages(docs.where("doc_id % 2 = 1"))).collect()}
+    assert got == {i: max(kinds, key=lambda lang: score(t, lang)) for i, t, _ in rows}
+
+
 def test_rare_languages_are_learned_from_a_bounded_sample(spark):
     draw = random.Random(3)
     rows = [(i, text(draw, "cc" if i % 500 == 0 else "aa", 10), "cc" if i % 500 == 0 else "aa") for i in range(5000)]
@@ -126,6 +143,36 @@ def test_words_spelled_with_spaces_count_wherever_they_stand(spark, fitted):
     assert {form[-40:]: score for form, score in zip(forms, got[1:]) if score <= got[0]} == {}
 
 
+def test_masked_doubled_and_split_words_count(spark, fitted):
+    clean = text(random.Random(9), "aa", 40)
+    # Disguised spellings, made up for this test: a masked first or last letter, a doubled letter, pieces.
+    forms = ["*lorgit", "#lorgit", "blorgi*", "blorgi#.", "bllorgit", "blorrgiit", "bloorrggit", "blor git", "bl or git", "b lorgit", "bl o rg it"]
+    got = scores_of(spark, fitted, [clean, *[f"{clean} {form} {clean}" for form in forms], f"{clean} {forms[0]}", f"{forms[3]} {clean}", clean])
+    assert got[0] == got[-1] and {form: score for form, score in zip(forms, got[1:]) if score <= got[0]} == {}
+    # Emphasis, hashtags and doubled letters in common words are no disguise.
+    assert max(scores_of(spark, fitted, [f"{clean} *the* #and ingg thhe *er on* {clean}", f"{clean} blor", f"git {clean}"])) == pytest.approx(got[0], abs=1e-3)
+
+
+def test_reader_finds_the_best_of_all_readings(labelled):
+    """The decoder's word is as likely as the best of all words that a short token can stand for."""
+    model = character_model(labelled)
+    reader = Reader(model)
+    letters = " abcdefghijklmnopqrstuvwxyz"
+
+    def likelihood(word):
+        padded = [0, 0, *[letters.index(c) if c in letters else 27 for c in word], 0]
+        return sum(model[x][y][z] for x, y, z in zip(padded, padded[1:], padded[2:]))
+
+    for token in ("1ng", "3r", "th3", "0n@", "d|e", "t*e"):
+        readings = itertools.product(*[LOOKS_LIKE.get(c, c) for c in token])
+        # Each reading of a sign is as likely as the others; a mask may also stand for nothing.
+        channel = lambda option: sum(math.log(0.95) - math.log(len(LOOKS_LIKE.get(c, "x"))) for c in option)
+        words = [(likelihood("".join(r)) + channel(token), "".join(r)) for r in readings]
+        if "*" in token:
+            words.append((likelihood(token.replace("*", "")) + channel(token.replace("*", "")) + math.log(0.5), token.replace("*", "")))
+        assert reader.read(token) == max(words)[1]
+
+
 def test_signs_alone_and_numbers_are_no_disguise(spark, fitted):
     clean = text(random.Random(9), "aa", 40)
     got = scores_of(spark, fitted, [clean, f"{clean} 2024-01-05 3.14 | - *** ... 1984 a.b \u2192 \u2192 \u2192 \u2192 " + "=-" * 20_000 + "a " + "*" * 5000 + "x"])
@@ -167,3 +214,34 @@ def test_mined_rules_decide_other_urls(spark):
     assert got[101, "/news"] == (None, "allow", ["p:news"])
     assert got[102, "/z"] == got[102, ""] == (None, "allow", None)
     assert judge_urls(pages.limit(0), RULES).count() == 0 and judge_urls(pages, {}).where("verdict = 'allow'").count() == 44
+
+
+def test_mined_rules_equal_counting_all_combinations(spark):
+    draw = random.Random(6)
+    rows = []
+    for _ in range(400):
+        tokens = sorted({draw.choice(["h:a", "h:b"]), draw.choice(["p:x", "p:y", "p:z"]), f"p:{draw.randrange(3)}"})
+        verdict = "block" if "p:x" in tokens and draw.random() < 0.8 else "allow" if "h:a" in tokens and "p:0" in tokens else None
+        rows.append((tokens, verdict))
+    got = {(tuple(r["tokens"]), r["verdict"]): (round(r["confidence"], 9), r["support"]) for r in mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string")).collect()}
+    sets = {c for tokens, _ in rows for n in (1, 2, 3) for c in itertools.combinations(tokens, n)}
+    rules = {}
+    for tokens in sets:
+        for verdict in ("allow", "block"):
+            own = [v for t, v in rows if set(tokens) <= set(t)]
+            confidence, share = own.count(verdict) / len(own), sum(v == verdict for _, v in rows) / len(rows)
+            if own.count(verdict) >= 4 and confidence >= 0.6 and confidence >= 1.5 * share:
+                rules[tokens, verdict] = (round(confidence, 9), own.count(verdict))
+    simpler = lambda t, v: any(w == v and set(u) < set(t) and rules[u, w][0] >= rules[t, v][0] for u, w in rules)
+    assert got == {(t, v): figures for (t, v), figures in rules.items() if not simpler(t, v)} and len(got) > 1
+
+
+def test_mined_rules_beat_the_default_on_urls_held_out(spark):
+    """A site of which no rule is given gets the verdict that its kind has elsewhere."""
+    draw = random.Random(7)
+    rows = [(i, f"http://{draw.choice('abcdefgh')}.site{i % 5}.com/{draw.choice(['casino', 'news', 'shop'])}/{i}") for i in range(600)]
+    rules = {f"site{k}.com/casino/": "block" for k in range(4)} | {f"site{k}.com/news/": "allow" for k in range(4)}
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule IS NULL").collect()
+    right = [r["verdict"] == ("block" if "/casino/" in r["path"] else "allow") for r in got]
+    default = ["/casino/" not in r["path"] for r in got]
+    assert np.mean(right) > 0.95 and np.mean(default) < 0.75
