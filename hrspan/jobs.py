@@ -18,12 +18,14 @@ from hrspan.plans import export as _exp
 from hrspan.plans import mobility as _mob
 from hrspan.plans import movements as _mov
 from hrspan.plans import overview as _ov
+from hrspan.plans import pay as _pay
 from hrspan.plans import segmentation as _seg
 from hrspan.plans import views as _views
 from hrspan.sources import export_text as _X
-from hrspan.sources import storage
+from hrspan.sources import storage, versions
+from hrspan.sources.catalog import Tables, table_path
+from hrspan.streaming import histories as _hist
 from hrspan.streaming import jobs as _stream
-from hrspan.sources.catalog import Tables
 
 
 def _ct(spark: SparkSession, folder: str) -> _clean.CleanTables:
@@ -48,6 +50,24 @@ def _new_run(spark: SparkSession, folder: str, kind: str) -> str:
     return storage.new_run(_stored_at(spark, folder, kind))
 
 
+def _place(folder: str) -> str:
+    """Short name of a folder, whatever it holds."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _version(spark: SparkSession, folder: str, kind: str, build) -> str:
+    """The version of a folder's tables that ``build`` makes from the files there now."""
+    source = f"{kind}-v{_clean.RULES_VERSION}-{storage.fingerprint(spark, folder)}"
+    return versions.version_from(spark, f"{storage.shared_root(spark)}/hrspan/versions/{_place(folder)}", source, build)
+
+
+def current_folder(spark: SparkSession, folder: str) -> str:
+    """Where the current version of a folder's tables lies: that of the last import or merge, else the folder itself. Every
+    function here takes it like any other folder, so that analyses cover what was imported."""
+    made = versions.versions(spark, f"{storage.shared_root(spark)}/hrspan/versions/{_place(folder)}")
+    return made[-1][1] if made else folder
+
+
 def _current(spark: SparkSession, folder: str) -> tuple[_clean.CleanTables, DataFrame]:
     ct = _ct(spark, folder)
     return ct, _views.current_employees(ct)
@@ -472,10 +492,13 @@ def export_salaries_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_history_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Salaries table with the export's salary rows upserted. It is written whole to a place of its own
-    and takes the old table's place only when complete."""
-    upserts = export_salaries_upsert(spark, folder)
-    return _kept(spark, folder, "salaries-merged", lambda: _X.merge_salary_history(Tables(spark, folder).salaries, upserts))
+    """Salaries table with the export's salary rows upserted. It becomes the current version of the stored tables
+    when it is complete; :func:`current_folder` tells where that lies."""
+    def build(path: str) -> str:
+        _exp.merge_salaries(spark, Tables(spark, folder), export_salaries_upsert(spark, folder), f"{path}/tables")
+        return f"{path}/tables"
+
+    return Tables(spark, _version(spark, folder, "salaries", build)).salaries
 
 
 def export_table_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,22 +511,43 @@ def export_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     return _exp.run_export_etl(spark, _lines(spark, folder), _new_run(spark, folder, "export-etl"))
 
 
+def _imported(spark: SparkSession, folder: str) -> str:
+    """Folder of the stored tables with the export imported, a new version of them."""
+    def build(path: str) -> str:
+        _exp.import_batch(spark, Tables(spark, folder), _lines(spark, folder), path, lambda tables: _ct(spark, tables))
+        return f"{path}/combined"
+
+    return _version(spark, folder, "import", build)
+
+
 def export_batch_import_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Import the export into the stored tables and clean them together; rows of each table."""
-    return _exp.import_batch(spark, Tables(spark, folder), _lines(spark, folder), _new_run(spark, folder, "import"))
+    """Import the export into the stored tables and clean them together; rows of each table. The tables become the current
+    version of the folder's (see :func:`current_folder`)."""
+    return spark.read.parquet(f"{_imported(spark, folder).rsplit('/', 1)[0]}/counts")
+
+
+def import_impact_by_dept(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcount and mean pay per department before and after the export is imported."""
+    return _pay.impact_by_dept(_current(spark, folder)[1], _current(spark, _imported(spark, folder))[1])
 
 
 # ----------------------------------------------------------------------------- streaming
 
 
 def _stream_paths(spark: SparkSession, folder: str, table: str, name: str) -> tuple[str, str, str]:
-    source = f"{folder.rstrip('/')}/{table}.parquet"
+    source = table_path(folder, table)
     # Progress belongs to the source's place, not to the files there now: new ones are read next time.
-    place = hashlib.sha1(source.encode()).hexdigest()[:16]
-    base = f"{storage.shared_root(spark)}/hrspan/streams/{name}/{place}"
+    base = f"{storage.shared_root(spark)}/hrspan/streams/{name}/{_place(source)}"
     return source, f"{base}/table", f"{base}/checkpoint"
 
 
+def stream_clean_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean salary, title and department histories, kept by restartable streams over the raw tables."""
+    base = f"{storage.shared_root(spark)}/hrspan/streams/clean_histories/{_place(folder)}"
+    sources = {table: table_path(folder, table) for table in _hist.TABLES}
+    return _hist.clean_histories_stream(spark, sources, _ct(spark, folder).employees, base)
+
+
 def stream_latest_salary(spark: SparkSession, folder: str) -> DataFrame:
     """Latest positive salary per employee, kept by a restartable stream over salaries."""
     src, table, ckpt = _stream_paths(spark, folder, "salaries", "latest_salary")
@@ -640,6 +684,34 @@ def ward_flat_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return _seg.ward_flat_clusters(_current(spark, folder)[1], _stored_at(spark, folder, "ward-merges"))
 
 
+# ----------------------------------------------------------------------------- pay
+
+
+def pay_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay gap between recent hires and long-serving employees per title."""
+    return _pay.pay_compression(_current(spark, folder)[1])
+
+
+def payroll_cost_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid days and payroll per year and department."""
+    return _pay.payroll_cost_by_year(_ct(spark, folder))
+
+
+def pay_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Parts of raises, newcomers and leavers in the yearly change of mean pay."""
+    return _pay.pay_growth_drivers(_ct(spark, folder))
+
+
+def title_waiting_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of employees who still have their first title after each number of years."""
+    return _pay.title_waiting_time(_ct(spark, folder))
+
+
+def leave_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each current employee leaves within a year."""
+    return _pay.leave_risk(_ct(spark, folder))
+
+
 # ----------------------------------------------------------------------------- dashboard
 
 #: What the dashboard shows, one table each.

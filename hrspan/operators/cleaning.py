@@ -8,6 +8,7 @@ out of a single aggregate (:func:`rule_counts`) instead of one job per rule.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -92,8 +93,8 @@ def rule_metric_names(spec_: TableSpec) -> list[str]:
     return [f"missing.{c}" for c in spec_.columns] + list(spec_.rules)
 
 
-def rule_counts(flagged: DataFrame, spec_: TableSpec, zero_length: bool) -> DataFrame:
-    """One-row aggregate: rows_in, every rule count, dropped and (optionally) the number
+def rule_counts(flagged: DataFrame, spec_: TableSpec, zero_length: bool, by: Sequence[str] = ()) -> DataFrame:
+    """One row in all, or per ``by``: rows_in, every rule count, dropped and (optionally) the number
     of passing rows with a zero-length interval."""
     aggs = [F.count(F.lit(1)).alias("rows_in")]
     for k in rule_metric_names(spec_):
@@ -101,12 +102,12 @@ def rule_counts(flagged: DataFrame, spec_: TableSpec, zero_length: bool) -> Data
     aggs.append(F.sum(F.col("_fail").cast("long")).alias("dropped"))
     zl = (~F.col("_fail")) & (F.col("from_date") == F.col("to_date")) if zero_length else F.lit(False)
     aggs.append(F.sum(zl.cast("long")).alias("zero_duration_dropped"))
-    return flagged.agg(*aggs)
+    return flagged.groupBy(*by).agg(*aggs)
 
 
-def passing(flagged: DataFrame, spec_: TableSpec) -> DataFrame:
+def passing(flagged: DataFrame, spec_: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """Rows that pass every rule, with the flag columns removed."""
-    return flagged.filter(~F.col("_fail")).select(*spec_.columns)
+    return flagged.filter(~F.col("_fail")).select(*by, *spec_.columns)
 
 
 def standardise_employees(df: DataFrame) -> DataFrame:
@@ -126,9 +127,9 @@ def flag_orphans(df: DataFrame, keys: DataFrame, entity: str = "emp_no") -> Data
     return df.join(k, entity, "left").withColumn("_orphan", F.col("_known").isNull()).drop("_known")
 
 
-def metrics_long(table: str, wide: DataFrame, names: list[str]) -> DataFrame:
-    """Turn a one-row metrics frame into rows ``(table_name, metric, value)``."""
+def metrics_long(table: str, wide: DataFrame, names: list[str], by: Sequence[str] = ()) -> DataFrame:
+    """Turn metrics side by side, one row in all or per ``by``, into rows ``(table_name, metric, value)``."""
     pairs = ", ".join(f"'{n}', CAST(`{n}` AS BIGINT)" for n in names)
-    return wide.selectExpr(f"stack({len(names)}, {pairs}) AS (metric, value)").select(
-        F.lit(table).alias("table_name"), "metric", F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value")
+    return wide.selectExpr(*by, f"stack({len(names)}, {pairs}) AS (metric, value)").select(
+        *by, F.lit(table).alias("table_name"), "metric", F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value")
     )

@@ -32,6 +32,11 @@ def _c(name: str | Column) -> Column:
     return F.col(name) if isinstance(name, str) else name
 
 
+def _names(entity: str | Sequence[str]) -> list[str]:
+    """An entity may be told apart by several columns."""
+    return [entity] if isinstance(entity, str) else [*entity]
+
+
 # --------------------------------------------------------------------------- neighbours
 
 
@@ -138,7 +143,7 @@ def default_open_end(df: DataFrame, end: str = "to_date") -> DataFrame:
 
 def repair_overlaps(
     df: DataFrame,
-    entity: str = "emp_no",
+    entity: str | Sequence[str] = "emp_no",
     start: str = "from_date",
     end: str = "to_date",
     tiebreak: Sequence[str] = (),
@@ -150,7 +155,7 @@ def repair_overlaps(
     or before a row's end, that row's end becomes the next start minus one day. Touching
     ends count as an overlap. Equal starts leave an inverted row (end < start), which is
     kept. Adds the boolean column ``flag`` marking rows whose end changed."""
-    x = with_next_start(df, [entity], start, [end, *tiebreak], out="_nxt")
+    x = with_next_start(df, _names(entity), start, [end, *tiebreak], out="_nxt")
     fixed = F.col("_nxt").isNotNull() & (F.col("_nxt") <= F.col(end))
     return (
         x.withColumn(flag, fixed)
@@ -161,7 +166,7 @@ def repair_overlaps(
 
 def merge_adjacent(
     df: DataFrame,
-    entity: str = "emp_no",
+    entity: str | Sequence[str] = "emp_no",
     state: str = "dept_no",
     start: str = "from_date",
     end: str = "to_date",
@@ -172,17 +177,18 @@ def merge_adjacent(
     row's island when it has the previous row's state and starts at most one day after
     the previous row's end (previous row only, not the island's running maximum). Each
     island becomes one row ``(entity, state, min start, max end)``."""
-    x = with_previous(df, [entity], start, [end, state], [end, state])
+    keys = _names(entity)
+    x = with_previous(df, keys, start, [end, state], [end, state])
     new_island = (
         ~F.col("_has_prev")
         | (F.col("_prev_" + state) != F.col(state))
         | (F.col(start) > F.date_add(F.col("_prev_" + end), 1))
     )
     x = x.withColumn("_new", new_island.cast("int"))
-    x = with_running(x, [entity], start, [end, state], "_new", "_island", "sum", inclusive=True)
-    return x.groupBy(entity, "_island").agg(
+    x = with_running(x, keys, start, [end, state], "_new", "_island", "sum", inclusive=True)
+    return x.groupBy(*keys, "_island").agg(
         F.first(state).alias(state), F.min(start).alias(start), F.max(end).alias(end)
-    ).select(entity, state, start, end)
+    ).select(*keys, state, start, end)
 
 
 def merge_to_fixpoint(

@@ -19,9 +19,11 @@ so that table and metrics don't repeat the steps.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,99 +50,129 @@ class Steps:
         return self.finish(self.rows)
 
 
-def _report(name: str, rules: DataFrame, tail: DataFrame, spec_: C.TableSpec) -> DataFrame:
+@dataclass(frozen=True)
+class Scope:
+    """What is cleaned at once: a whole table, or each part of it (one per value of the columns ``by``) on its own.
+    Unless ``distinct``, repeated rows have been dealt with before."""
+
+    by: tuple[str, ...] = ()
+    distinct: bool = True
+
+    def flagged(self, raw: DataFrame, spec_: C.TableSpec) -> DataFrame:
+        """The rows to clean, with the rules that each breaks."""
+        rows = raw.select(*self.by, *spec_.columns)
+        return C.apply_rules(C.map_open_end(C.dedupe(rows) if self.distinct else rows, spec_), spec_)
+
+
+WHOLE = Scope()
+
+
+def metric_names(name: str) -> list[str]:
+    """Metrics that the quality report has of a table."""
+    return ["rows_in", "dropped", "zero_duration_dropped", *C.rule_metric_names(C.spec(name)), *_TAIL]
+
+
+_TAIL = ["rows_out", "merged_adjacent_dept", "overlap_fixed", "orphan_emp_no"]
+
+
+def _report(name: str, rules: DataFrame, tail: DataFrame, scope: Scope) -> DataFrame:
     """Combine the rule aggregate and the tail aggregate (steps after the rules)."""
-    names_rules = ["rows_in", "dropped", "zero_duration_dropped", *C.rule_metric_names(spec_)]
-    names_tail = ["rows_out", "merged_adjacent_dept", "overlap_fixed", "orphan_emp_no"]
-    return C.metrics_long(name, rules, names_rules).unionByName(C.metrics_long(name, tail, names_tail))
+    names_rules = [n for n in metric_names(name) if n not in _TAIL]
+    return C.metrics_long(name, rules, names_rules, scope.by).unionByName(C.metrics_long(name, tail, _TAIL, scope.by))
 
 
-def _clean_entities(name: str, raw: DataFrame, standardise: Callable[[DataFrame], DataFrame]) -> Steps:
+def _clean_entities(name: str, raw: DataFrame, standardise: Callable[[DataFrame], DataFrame], scope: Scope) -> Steps:
     spec_ = C.spec(name)
-    flagged = C.apply_rules(C.dedupe(raw.select(*spec_.columns)), spec_)
+    flagged = scope.flagged(raw, spec_)
 
     def finish(rows: DataFrame) -> Cleaned:
-        rules = C.rule_counts(flagged, spec_, zero_length=False)
+        rules = C.rule_counts(flagged, spec_, zero_length=False, by=scope.by)
         steps = [F.lit(0).alias(n) for n in ("merged_adjacent_dept", "overlap_fixed", "orphan_emp_no")]
-        return Cleaned(rows, _report(name, rules, rows.agg(F.count(F.lit(1)).alias("rows_out"), *steps), spec_))
+        return Cleaned(rows, _report(name, rules, rows.groupBy(*scope.by).agg(F.count(F.lit(1)).alias("rows_out"), *steps), scope))
 
-    return Steps(standardise(C.passing(flagged, spec_)), finish)
+    return Steps(standardise(C.passing(flagged, spec_, scope.by)), finish)
 
 
-def clean_employees(raw: DataFrame) -> Steps:
+def clean_employees(raw: DataFrame, scope: Scope = WHOLE) -> Steps:
     """Rule-check and standardise employees: drop rows with a null column, a blank name
     or gender, or ``birth_date >= hire_date``; strip and title-case names; gender to
     M/F/U. One output row per kept distinct input row."""
-    return _clean_entities("employees", raw, C.standardise_employees)
+    return _clean_entities("employees", raw, C.standardise_employees, scope)
 
 
-def clean_departments(raw: DataFrame) -> Steps:
+def clean_departments(raw: DataFrame, scope: Scope = WHOLE) -> Steps:
     """Departments cleaned by the null and blank rules only."""
-    return _clean_entities("departments", raw, lambda rows: rows)
+    return _clean_entities("departments", raw, lambda rows: rows, scope)
 
 
 def _clean_history(
     name: str,
     raw: DataFrame,
-    employees: DataFrame,
+    employees: DataFrame | None,
+    scope: Scope,
     tiebreak: str | None,
     merge: bool = False,
     zero_length: bool = True,
 ) -> Steps:
-    spec_ = C.spec(name)
-    flagged = C.apply_rules(C.map_open_end(C.dedupe(raw.select(*spec_.columns)), spec_), spec_)
-    x = C.passing(flagged, spec_)
+    spec_, entity = C.spec(name), [*scope.by, "emp_no"]
+    flagged = scope.flagged(raw, spec_)
+    x = C.passing(flagged, spec_, scope.by)
     if merge:
         x = C.dedupe(x)
     if zero_length:
         x = drop_zero_length(x)
     unmerged = x
     if merge:
-        x = merge_adjacent(x, "emp_no", "dept_no")
+        x = merge_adjacent(x, entity, "dept_no")
     if tiebreak is not None:
-        x = repair_overlaps(x, "emp_no", "from_date", "to_date", [tiebreak], flag="_overlap_fixed")
+        x = repair_overlaps(x, entity, "from_date", "to_date", [tiebreak], flag="_overlap_fixed")
     else:
         x = x.withColumn("_overlap_fixed", F.lit(False))
 
     def finish(rows: DataFrame) -> Cleaned:
-        rules = C.rule_counts(flagged, spec_, zero_length=zero_length)
-        tail = rows.agg(
+        rules = C.rule_counts(flagged, spec_, zero_length=zero_length, by=scope.by)
+        tail = rows.groupBy(*scope.by).agg(
             F.count_if(~F.col("_orphan")).alias("rows_out"),
             F.count_if("_overlap_fixed").alias("overlap_fixed"),
             F.count_if("_orphan").alias("orphan_emp_no"),
             F.count(F.lit(1)).alias("_merged"),
         )
         if merge:
-            tail = attach_scalars(tail, unmerged.agg(F.count(F.lit(1)).alias("_unmerged")))
+            before = unmerged.groupBy(*scope.by).agg(F.count(F.lit(1)).alias("_unmerged"))
+            tail = tail.join(before, [*scope.by]) if scope.by else attach_scalars(tail, before)
         merged = F.col("_unmerged") - F.col("_merged") if merge else F.lit(0)
-        report = _report(name, rules, tail.withColumn("merged_adjacent_dept", merged), spec_)
-        return Cleaned(rows.filter(~F.col("_orphan")).select(*spec_.columns), report)
+        report = _report(name, rules, tail.withColumn("merged_adjacent_dept", merged), scope)
+        return Cleaned(rows.filter(~F.col("_orphan")).select(*scope.by, *spec_.columns), report)
 
-    return Steps(C.flag_orphans(x, employees), finish)
+    return Steps(x.withColumn("_orphan", F.lit(False)) if employees is None else C.flag_orphans(x, employees), finish)
 
 
-def clean_salaries(raw: DataFrame, employees: DataFrame) -> Steps:
+def clean_salaries(raw: DataFrame, employees: DataFrame | None, scope: Scope = WHOLE) -> Steps:
     """Salary history: rules (null column, ``salary <= 0``, ``from_date > to_date``),
-    zero-length removal, one-pass overlap repair ordered by (from, to, salary), orphans."""
-    return _clean_history("salaries", raw, employees, tiebreak="salary")
+    zero-length removal, one-pass overlap repair ordered by (from, to, salary), orphans. Without ``employees``, here and
+    below, no row is an orphan."""
+    return _clean_history("salaries", raw, employees, scope, tiebreak="salary")
 
 
-def clean_titles(raw: DataFrame, employees: DataFrame) -> Steps:
+def clean_titles(raw: DataFrame, employees: DataFrame | None, scope: Scope = WHOLE) -> Steps:
     """Title history: rules (null column, blank title, reversed dates), zero-length
     removal, one-pass overlap repair ordered by (from, to, title), orphans. Titles keep
     their spelling."""
-    return _clean_history("titles", raw, employees, tiebreak="title")
+    return _clean_history("titles", raw, employees, scope, tiebreak="title")
 
 
-def clean_dept_emp(raw: DataFrame, employees: DataFrame) -> Steps:
+def clean_dept_emp(raw: DataFrame, employees: DataFrame | None, scope: Scope = WHOLE) -> Steps:
     """Department membership: rules, de-duplication, zero-length removal, merge of
     adjacent same-department periods, overlap repair, orphans. Unknown dept_no stay."""
-    return _clean_history("dept_emp", raw, employees, tiebreak="dept_no", merge=True)
+    return _clean_history("dept_emp", raw, employees, scope, tiebreak="dept_no", merge=True)
 
 
-def clean_dept_manager(raw: DataFrame, employees: DataFrame) -> Steps:
+def clean_dept_manager(raw: DataFrame, employees: DataFrame | None, scope: Scope = WHOLE) -> Steps:
     """Manager assignments: rules and orphan removal only (zero-length rows stay)."""
-    return _clean_history("dept_manager", raw, employees, tiebreak=None, zero_length=False)
+    return _clean_history("dept_manager", raw, employees, scope, tiebreak=None, zero_length=False)
+
+
+HISTORIES = {"salaries": clean_salaries, "titles": clean_titles, "dept_emp": clean_dept_emp, "dept_manager": clean_dept_manager}
 
 
 #: To be raised with every change to what cleaning returns; stored tables of other versions aren't read.
@@ -162,13 +194,7 @@ class CleanTables:
             return clean_employees(self.raw.employees)
         if name == "departments":
             return clean_departments(self.raw.departments)
-        clean = {
-            "salaries": clean_salaries,
-            "titles": clean_titles,
-            "dept_emp": clean_dept_emp,
-            "dept_manager": clean_dept_manager,
-        }[name]
-        return clean(getattr(self.raw, name), self.result("employees").table)
+        return HISTORIES[name](getattr(self.raw, name), self.result("employees").table)
 
     def build(self, name: str) -> Cleaned:
         return self.steps(name).result()
@@ -235,6 +261,15 @@ class StoredCleanTables(CleanTables):
         table = storage.kept(spark, f"{self.path}/{name}", lambda: fresh().table)
         return Cleaned(table, storage.kept(spark, f"{self.path}/_report/{name}", lambda: fresh().metrics))
 
+    @property
+    def report(self) -> DataFrame:
+        """The quality report. Tables that aren't written yet are cleaned at once after the employees, so that
+        the tasks of one fill what the others leave idle."""
+        self.result("employees")
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(inheritable_thread_target(self.raw.spark)(self.result), ["departments", *HISTORIES]))
+        return super().report
+
 
 def history_audit(ct: CleanTables) -> DataFrame:
     """What cleaning leaves behind in each history: inverted periods, days between an employee's first

@@ -200,9 +200,9 @@ def manager_overview(ct: CleanTables) -> DataFrame:
     """Manager assignments and distinct managers per department, plus a total row with
     a null department name (distinct managers counted over all departments)."""
     j = ct.dept_manager.select("emp_no", "dept_no").join(ct.departments.select("dept_no", "dept_name"), "dept_no")
-    return j.rollup("dept_name").agg(
-        F.count(F.lit(1)).alias("assignments"), F.countDistinct("emp_no").alias("managers")
-    )
+    figures = [F.count(F.lit(1)).alias("assignments"), F.countDistinct("emp_no").alias("managers")]
+    # A rollup would give no total for an empty table.
+    return j.groupBy("dept_name").agg(*figures).unionByName(j.agg(F.lit(None).cast("string").alias("dept_name"), *figures))
 
 
 def employee_age_tenure(ct: CleanTables, as_of: _dt.date = DATA_AS_OF) -> DataFrame:

@@ -21,18 +21,13 @@ from hrspan.sources.catalog import SCHEMAS
 from hrspan.streaming.changelog import read_current, run_to_completion
 
 
-def _source(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
+def source_stream(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
     """File stream over ``path``: a folder of Parquet files (new files are picked up as
-    they arrive), or one Parquet file, read from its folder through a name filter."""
-    from hrspan.sources import storage
-
+    they arrive), or a pattern that the files or folders of a table fit."""
     r = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    if storage.is_dir(spark, path):
-        return r.parquet(path)
-    folder, name = path.rstrip("/").rsplit("/", 1)
-    return r.option("pathGlobFilter", name).parquet(folder)
+    return r.parquet(path)
 
 
 def latest_salary_updates(salaries: DataFrame) -> DataFrame:
@@ -63,7 +58,7 @@ def latest_salary_stream(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Run the latest-salary stream over ``source`` and return the current table."""
-    run_to_completion(latest_salary_updates(_source(spark, source, "salaries", max_files)), table_path, checkpoint)
+    run_to_completion(latest_salary_updates(source_stream(spark, source, "salaries", max_files)), table_path, checkpoint)
     return read_current(spark, table_path, ["emp_no"], ["salary", "from_date", "to_date"]).select(
         "emp_no", "salary", "from_date", "to_date"
     )
@@ -73,7 +68,7 @@ def yearly_salary_totals_stream(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Run the yearly-totals stream over ``source`` and return the current table."""
-    run_to_completion(yearly_totals_updates(_source(spark, source, "salaries", max_files)), table_path, checkpoint)
+    run_to_completion(yearly_totals_updates(source_stream(spark, source, "salaries", max_files)), table_path, checkpoint)
     cur = read_current(spark, table_path, ["year"], ["records", "total"])
     return cur.select(
         "year", F.col("records").cast("bigint"), F.col("total").cast("bigint"),
@@ -86,7 +81,7 @@ def export_parse_stream(
 ) -> DataFrame:
     """Run the export parse over lines arriving as a stream and return the current
     table: one row per distinct tuple with its lowest (source_file, line_no) so far."""
-    lines = _source(spark, source, "export_lines", max_files)
+    lines = source_stream(spark, source, "export_lines", max_files)
     updates = X.first_occurrence(X.parsed_tuples(lines)).filter(F.col("fields").isNotNull())
     run_to_completion(updates, table_path, checkpoint)
     return read_current(spark, table_path, ["table_name", "fields"], ["source_file", "line_no"])

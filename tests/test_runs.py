@@ -12,7 +12,7 @@ import pytest
 from hrspan import jobs
 from hrspan.plans import export
 from hrspan.plans.clean import history_audit
-from hrspan.sources import storage
+from hrspan.sources import storage, versions
 from hrspan.sources.catalog import Tables
 from hrspan.sources.export_text import TABLE_FIELDS
 
@@ -74,10 +74,10 @@ def test_import_twice_changes_nothing(spark, lines, tmp_path):
     got = {r.table_name: tuple(r)[1:] for r in first.collect()}
     assert got == {"departments": (0, 1, 1), "employees": (0, 1, 1), "dept_emp": (0, 2, 1), "titles": (0, 1, 1),
                    "dept_manager": (0, 0, 0), "salaries": (2, 3, 2)}
-    combined = {t: spark.read.parquet(str(tmp_path / "a" / "combined" / t)) for t in TABLE_FIELDS}
+    combined = {t: getattr(Tables(spark, str(tmp_path / "a" / "combined")), t) for t in TABLE_FIELDS}
     export.import_batch(spark, export.FrameSet(spark, combined), lines, str(tmp_path / "b"))
     for t, before in combined.items():
-        after = spark.read.parquet(str(tmp_path / "b" / "combined" / t))
+        after = getattr(Tables(spark, str(tmp_path / "b" / "combined")), t)
         assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
 
 
@@ -145,3 +145,38 @@ def test_employee_timeline(spark, sf0001):
     got = [tuple(r) for r in jobs.employee_timeline(spark, sf0001).collect()]
     key = lambda r: tuple(str(x) for x in r)
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def test_imported_employees_enter_every_analysis(spark, sf0001, tmp_path):
+    for name in (*TABLE_FIELDS, "export_lines"):
+        getattr(Tables(spark, sf0001), name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    folder = str(tmp_path)
+    assert jobs.current_folder(spark, folder) == folder
+    staff = jobs.kpi_summary(spark, folder).first()[0]
+    counts = rows(jobs.export_batch_import_run(spark, folder))
+    imported = jobs.current_folder(spark, folder)
+    assert imported != folder and jobs.kpi_summary(spark, imported).first()[0] > staff == jobs.kpi_summary(spark, folder).first()[0]
+    # The same export again, into the folder and into the new version, changes nothing.
+    assert rows(jobs.export_batch_import_run(spark, folder)) == counts and jobs.current_folder(spark, folder) == imported
+    Tables(spark, sf0001).export_lines.write.parquet(f"{imported}/export_lines.parquet")
+    again = {r.table_name: r for r in jobs.export_batch_import_run(spark, imported).collect()}
+    assert all(again[t].stored_rows == again[t].combined_rows == combined for t, _, combined, _ in counts)
+    impact = {r.dept_name: r for r in jobs.import_impact_by_dept(spark, folder).collect()}
+    total = impact.pop(None)
+    assert (total.headcount_before, total.headcount_after) == tuple(jobs.current_employees(spark, f).count() for f in (folder, imported))
+    assert total.headcount_after == sum(r.headcount_after for r in impact.values())
+    # A merge of salaries alone is a version too.
+    merged, current = jobs.salary_history_merge(spark, folder), Tables(spark, jobs.current_folder(spark, folder)).salaries
+    assert merged.exceptAll(current).isEmpty() and merged.count() == current.count()
+
+
+def test_stopped_version_is_not_listed(spark, scratch):
+    def stopped(path):
+        spark.range(3).write.parquet(f"{path}/tables/t.parquet")
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        versions.version_from(spark, scratch, "a", stopped)
+    assert versions.versions(spark, scratch) == []
+    made = [versions.version_from(spark, scratch, source, lambda path: f"{path}/x") for source in ("a", "b", "a")]
+    assert made[0] == made[2] != made[1] and versions.versions(spark, scratch) == [("a", made[0]), ("b", made[1])]

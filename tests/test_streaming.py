@@ -85,3 +85,46 @@ def test_export_parse_stream_equals_batch(spark, sf0001, scratch):
                  for r in S.export_parse_stream(spark, watched, f"{scratch}/t", f"{scratch}/c").collect())
     exp = sorted((r.table_name, tuple(r.fields), r.source_file, r.line_no) for r in X.parse_export(lines).collect())
     assert got == exp
+
+
+def test_streams_read_tables_in_numbered_files(spark, sf0001, tmp_path):
+    from hrspan import jobs
+
+    salaries = read_table(spark, sf0001, "salaries").where("emp_no % 7 = 0")
+    salaries.where("emp_no % 2 = 0").write.parquet(str(tmp_path / "salaries.parquet"))
+    salaries.where("emp_no % 2 = 1").write.parquet(str(tmp_path / "salaries_1.parquet"))
+    got = jobs.stream_latest_salary(spark, str(tmp_path)).count()
+    assert got == salaries.where("salary > 0").select("emp_no").distinct().count()
+
+
+def test_clean_histories_equal_the_batch_tables(spark, sf0001, tmp_path):
+    """Rows arrive in random files over two runs, one file twice; the last result is that of the clean tables."""
+    import glob
+    import os
+    import shutil
+
+    from hrspan import jobs
+    from hrspan.streaming.histories import TABLES, clean_histories_stream
+
+    employees = jobs.clean_employees_table(spark, sf0001)
+    for table in TABLES:
+        _split_into_files(spark, read_table(spark, sf0001, table), f"{tmp_path}/staging/{table}", 3)
+        os.makedirs(f"{tmp_path}/{table}")
+
+    def arrive(number, name):
+        for table in TABLES:
+            shutil.copy(glob.glob(f"{tmp_path}/staging/{table}/part_{number:03d}/*.parquet")[0], f"{tmp_path}/{table}/{name}.parquet")
+
+    def run():
+        return clean_histories_stream(spark, {t: f"{tmp_path}/{t}" for t in TABLES}, employees, f"{tmp_path}/state", max_files=1)
+
+    arrive(2, "a")
+    assert run().count() > 0
+    for number, name in ((0, "b"), (1, "c"), (0, "d")):
+        arrive(number, name)
+    got = sorted(map(tuple, run().collect()))
+    wanted = [
+        (table, r[0], str(r[value]), r["from_date"], r["to_date"])
+        for table, value in TABLES.items() for r in getattr(jobs, f"clean_{table}_table")(spark, sf0001).collect()
+    ]
+    assert got == sorted(wanted)
