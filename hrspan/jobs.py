@@ -3,6 +3,9 @@ a lazily evaluated DataFrame over the tables stored in ``folder``.
 
 Each job reads the raw tables, cleans what it needs (see :mod:`hrspan.plans.clean`) and
 builds its result in one Spark plan; nothing is collected unless stated.
+
+Functions with ``options`` hand them on to their plan: the reference day (``as_of`` or ``as_of_year``) or the size of a sample or
+a top list.
 """
 
 from __future__ import annotations
@@ -127,9 +130,9 @@ def current_employees(spark: SparkSession, folder: str) -> DataFrame:
     return _current(spark, folder)[1]
 
 
-def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_as_of(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Each employee with the salary, title and department valid on 1996-01-01."""
-    return _views.snapshot_as_of(_ct(spark, folder))
+    return _views.snapshot_as_of(_ct(spark, folder), **options)
 
 
 def latest_salary_per_employee(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,9 +163,9 @@ def employee_timeline(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------------------- overview
 
 
-def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Headline figures of current salaries."""
-    return _ov.kpi_summary(_current(spark, folder)[1])
+    return _ov.kpi_summary(_current(spark, folder)[1], **options)
 
 
 def dept_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,9 +214,9 @@ def gender_dept_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return _ov.gender_dept_ratio(_current(spark, folder)[1])
 
 
-def gender_pay_by_dept(spark: SparkSession, folder: str) -> DataFrame:
+def gender_pay_by_dept(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Current pay and tenure per department and gender."""
-    return _ov.gender_pay_by_dept(_current(spark, folder)[1])
+    return _ov.gender_pay_by_dept(_current(spark, folder)[1], **options)
 
 
 def title_changes_by_gender(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,14 +229,14 @@ def manager_overview(spark: SparkSession, folder: str) -> DataFrame:
     return _ov.manager_overview(_ct(spark, folder))
 
 
-def employee_age_tenure(spark: SparkSession, folder: str) -> DataFrame:
+def employee_age_tenure(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Age and tenure of every employee at the data date."""
-    return _ov.employee_age_tenure(_ct(spark, folder))
+    return _ov.employee_age_tenure(_ct(spark, folder), **options)
 
 
-def hash_sample_employees(spark: SparkSession, folder: str) -> DataFrame:
+def hash_sample_employees(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Deterministic MD5-ordered sample of 5000 current employees."""
-    return _ov.hash_sample_employees(_current(spark, folder)[1])
+    return _ov.hash_sample_employees(_current(spark, folder)[1], **options)
 
 
 def winsorize_salaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,9 +262,9 @@ def title_transition_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _mob.title_transition_stats(title_transitions(spark, folder))
 
 
-def fastest_title_paths(spark: SparkSession, folder: str) -> DataFrame:
+def fastest_title_paths(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The thirty title paths with the shortest median time."""
-    return _mob.fastest_title_paths(title_transition_stats(spark, folder))
+    return _mob.fastest_title_paths(title_transition_stats(spark, folder), **options)
 
 
 def title_sankey_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,16 +347,16 @@ def eda_current_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     return _eda.current_by_gender(_current(spark, folder)[1])
 
 
-def eda_tenure_age_bins(spark: SparkSession, folder: str) -> DataFrame:
+def eda_tenure_age_bins(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Current employees by five-year tenure band."""
     ct, cur = _current(spark, folder)
-    return _eda.tenure_age_bins(ct, cur)
+    return _eda.tenure_age_bins(ct, cur, **options)
 
 
-def eda_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def eda_correlation(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Correlations among tenure, age and salary of current employees."""
     ct, cur = _current(spark, folder)
-    return _eda.correlation(ct, cur)
+    return _eda.correlation(ct, cur, **options)
 
 
 def eda_data_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,14 +364,14 @@ def eda_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     return _eda.data_quality(_raw_quality_tables(spark, folder))
 
 
-def eda_key_findings(spark: SparkSession, folder: str) -> DataFrame:
+def eda_key_findings(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Headline findings of the exploratory report."""
-    return _eda.key_findings(_ct(spark, folder), _raw_quality_tables(spark, folder))
+    return _eda.key_findings(_ct(spark, folder), _raw_quality_tables(spark, folder), **options)
 
 
-def eda_report_run(spark: SparkSession, folder: str) -> DataFrame:
+def eda_report_run(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The whole exploratory report as (section, item, value)."""
-    return _eda.report_run(_ct(spark, folder), _raw_quality_tables(spark, folder))
+    return _eda.report_run(_ct(spark, folder), _raw_quality_tables(spark, folder), **options)
 
 
 # ----------------------------------------------------------------------------- statistics
@@ -394,9 +397,9 @@ def mutual_information_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return _an.mutual_information_matrix(_current(spark, folder)[1])
 
 
-def tenure_salary_regression(spark: SparkSession, folder: str) -> DataFrame:
+def tenure_salary_regression(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Regression of current salary on tenure."""
-    return _an.tenure_salary_regression(_current(spark, folder)[1])
+    return _an.tenure_salary_regression(_current(spark, folder)[1], **options)
 
 
 def regression_curves(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,10 +433,10 @@ def salary_growth_by_title(spark: SparkSession, folder: str) -> DataFrame:
     return _an.growth_by(employee_salary_growth(spark, folder), "title")
 
 
-def growth_curves(spark: SparkSession, folder: str) -> DataFrame:
+def growth_curves(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Salary-by-years points of fifty MD5-sampled qualifying employees."""
     ct, cur = _current(spark, folder)
-    return _an.growth_curves(ct, cur)
+    return _an.growth_curves(ct, cur, **options)
 
 
 def salary_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -648,10 +651,10 @@ def dept_transfer_flows(spark: SparkSession, folder: str) -> DataFrame:
     return _mov.dept_transfer_flows(_ct(spark, folder))
 
 
-def manager_tenure(spark: SparkSession, folder: str) -> DataFrame:
+def manager_tenure(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Length of manager assignments and of gaps without one, of departments and units."""
     raw = Tables(spark, folder)
-    return _mov.manager_tenure(raw.dept_manager.unionByName(raw.unit_managers), _ct(spark, folder).employees)
+    return _mov.manager_tenure(raw.dept_manager.unionByName(raw.unit_managers), _ct(spark, folder).employees, **options)
 
 
 def headcount_balance_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -669,9 +672,9 @@ def real_salary_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return _mov.real_salary_by_year(_ct(spark, folder))
 
 
-def eda_tenure_age_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def eda_tenure_age_statistics(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Mean, median, range and spread of tenure and age of current employees."""
-    return _eda.tenure_age_statistics(*_current(spark, folder))
+    return _eda.tenure_age_statistics(*_current(spark, folder), **options)
 
 
 def cluster_points_by_dept(spark: SparkSession, folder: str, dept: str = "Platform Engineering") -> DataFrame:
@@ -687,9 +690,9 @@ def ward_flat_clusters(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------------------- pay
 
 
-def pay_compression(spark: SparkSession, folder: str) -> DataFrame:
+def pay_compression(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Pay gap between recent hires and long-serving employees per title."""
-    return _pay.pay_compression(_current(spark, folder)[1])
+    return _pay.pay_compression(_current(spark, folder)[1], **options)
 
 
 def payroll_cost_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -702,14 +705,14 @@ def pay_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return _pay.pay_growth_drivers(_ct(spark, folder))
 
 
-def title_waiting_time(spark: SparkSession, folder: str) -> DataFrame:
+def title_waiting_time(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Share of employees who still have their first title after each number of years."""
-    return _pay.title_waiting_time(_ct(spark, folder))
+    return _pay.title_waiting_time(_ct(spark, folder), **options)
 
 
-def leave_risk(spark: SparkSession, folder: str) -> DataFrame:
+def leave_risk(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Probability that each current employee leaves within a year."""
-    return _pay.leave_risk(_ct(spark, folder))
+    return _pay.leave_risk(_ct(spark, folder), **options)
 
 
 # ----------------------------------------------------------------------------- dashboard

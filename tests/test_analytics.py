@@ -189,3 +189,45 @@ def test_pca_matches_numpy(spark, sf001):
     ratios = w[order][:2] / w.sum()
     got = [r.explained_ratio for r in ev.orderBy("component").collect()]
     assert np.allclose(got, ratios, atol=1e-9)
+
+
+def test_many_kmeans_and_silhouettes(spark):
+    """All models reach a local optimum together; silhouettes equal a direct computation."""
+    from hrspan.operators import clustering as K
+
+    draw = np.random.default_rng(1)
+    x = np.concatenate([draw.normal(m, 0.5, (80, 3)) for m in (0, 4, 9)])
+    df = spark.createDataFrame([(row.tolist(),) for row in x], "features array<double>").repartition(5)
+    starts = K.seeds(df, [2, 3, 3, 5]) + [np.array([x[0], x[0] + 100.0, x[0] - 100.0])]  # the last has centres without rows
+    models = K.many_kmeans(df, starts)
+    for (total, centers), start in zip(models, starts):
+        far = ((x[:, None] - centers) ** 2).sum(axis=2)
+        own = far.argmin(axis=1)
+        assert len(centers) == len(start) and np.allclose(centers, [x[own == j].mean(axis=0) for j in range(len(centers))])
+        assert total == pytest.approx(far.min(axis=1).sum())
+    found = K.euclidean_silhouettes(df, [c for _, c in models], rows=10_000)
+    distance = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    for (_, centers), got in zip(models, found):
+        own, scores = ((x[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1), []
+        for i, c in enumerate(own):
+            others = [distance[i, own == j].mean() for j in range(len(centers)) if j != c]
+            inside = distance[i, own == c].sum() / max(1, (own == c).sum() - 1)
+            scores.append((min(others) - inside) / max(min(others), inside) if (own == c).sum() > 1 else 0)
+        assert got == pytest.approx(np.mean(scores))
+    assert K.many_kmeans(df.limit(0), K.seeds(df.limit(0), [2]))[0][0] == 0
+
+
+def test_ward_merges_equal_trying_all_pairs():
+    from hrspan.operators.clustering import ward_merges
+
+    draw = np.random.default_rng(2)
+    sizes, centers = draw.integers(1, 9, 25).tolist(), draw.integers(0, 5, (25, 2)).astype(float).tolist()
+    nodes, wanted = {i: (i, n, np.array(c)) for i, (n, c) in enumerate(zip(sizes, centers))}, []
+    while len(nodes) > 1:
+        order = sorted(nodes, key=lambda i: nodes[i][0])
+        price = lambda a, b: nodes[a][1] * nodes[b][1] / (nodes[a][1] + nodes[b][1]) * ((nodes[a][2] - nodes[b][2]) ** 2).sum()
+        a, b = min(((a, b) for i, a in enumerate(order) for b in order[i + 1 :]), key=lambda pair: round(price(*pair), 9))
+        cost, (first, n1, c1), (_, n2, c2) = price(a, b), nodes.pop(a), nodes.pop(b)
+        nodes[len(sizes) + len(wanted)] = (first, n1 + n2, (n1 * c1 + n2 * c2) / (n1 + n2))
+        wanted.append((a, b, pytest.approx(cost), n1 + n2))
+    assert ward_merges(sizes, centers) == wanted
