@@ -7,15 +7,18 @@ number of labelled rows gives the counts, the matrix of log-probabilities is bro
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrspan.llm import words as W
 
+if TYPE_CHECKING:  # workers do without it
+    import pandas as pd
+
 FEATURES = 1 << 15
 SIZES = (1, 2, 3, 4)
 #: About how many labelled rows a model is fitted on, at most; hashes of their ids choose them.

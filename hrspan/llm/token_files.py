@@ -36,7 +36,7 @@ PERCENTILE = 0.95
 SEGMENT_IDS = 1 << 20
 END_ID = 1
 #: Words whose ids a worker remembers (about 200 bytes each); it starts afresh beyond that.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 
 #: Settings of tokenizers that lower texts and treat what lies between white space on its own.
 BY_WORD = {

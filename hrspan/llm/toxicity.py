@@ -18,9 +18,9 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from hrspan.llm import words as W
 from hrspan.llm.storage import small_batches, stored
 
+if TYPE_CHECKING:  # workers do without it
+    import pandas as pd
+
 #: About how many labelled documents are learned from, at most; hashes of their ids choose them.
 TRAIN_ROWS = 20_000
 #: Least evidence (G-test) for a word, and least share of its contexts that are toxic.
@@ -89,7 +92,7 @@ class Reader:
         """The likeliest word behind a token (in lower case), by Viterbi decoding."""
         if (word := self.known.get(token)) is None:
             word = self._decode(token)
-            if len(self.known) > 200_000:
+            if len(self.known) > 50_000:
                 self.known.clear()
             if len(token) <= 80:  # longer ones hardly repeat, and would fill the memory
                 self.known[token] = word

@@ -2,7 +2,7 @@
 
 Texts stay one UTF-8 buffer per slice of rows; words are pairs of byte positions in it.
 Both word rules used by the operators separate at ASCII bytes only, so they can be decided
-byte by byte whatever the language. A slice holds a megabyte (or one longer text), which
+byte by byte whatever the language. A slice holds half a megabyte (or one longer text), which
 bounds the working memory of a task by its longest single text.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _LONG_WORD = 256  # bytes from which a word is hashed as a whole by blake2b
 
 _M1, _M2, _M3 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
