@@ -20,11 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The folder to write below: ``spark.checkpoint.dir``, the context's checkpoint directory,
-    or the warehouse. The context checkpoints there too if it has no directory yet."""
+    or the warehouse. The context checkpoints there too if it has no directory yet. A cluster whose warehouse is a
+    local folder has no place that all machines share, which is an error."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_hrspan"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not context.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        root = f"{warehouse}/_hrspan"
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
