@@ -35,8 +35,8 @@ BLOCK = 128
 PERCENTILE = 0.95
 SEGMENT_IDS = 1 << 20
 END_ID = 1
-#: Words whose ids a worker remembers (about 200 bytes each); it starts afresh beyond that.
-KNOWN_WORDS = 250_000
+#: Words whose ids a worker remembers (about 200 bytes each): those met first, among which are the most frequent.
+KNOWN_WORDS = 400_000
 
 #: Settings of tokenizers that lower texts and treat what lies between white space on its own.
 BY_WORD = {
@@ -124,8 +124,6 @@ class _WordIds(dict):
         self.spelled = {ord(c): byte_level.pre_tokenize_str(c)[0][0] for c in letters}
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
         text = word.decode()
         if self.letters.fullmatch(text):
             text = text.lower()
@@ -135,7 +133,8 @@ class _WordIds(dict):
             ids = b"".join([self[piece.encode()] for piece in pieces])
         else:
             ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
+        if len(self) < KNOWN_WORDS:
+            self[word] = ids
         return ids
 
 
