@@ -72,8 +72,9 @@ def current_folder(spark: SparkSession, folder: str) -> str:
 
 
 def _current(spark: SparkSession, folder: str) -> tuple[_clean.CleanTables, DataFrame]:
+    """Clean tables and the current employees, whose join is stored beside them: most queries start from it."""
     ct = _ct(spark, folder)
-    return ct, _views.current_employees(ct)
+    return ct, _kept(spark, folder, "current", lambda: _views.current_employees(ct))
 
 
 # ----------------------------------------------------------------------------- cleaning
@@ -611,7 +612,7 @@ def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ward_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
-    """Ward merge tree over k-means micro-clusters, cut into four clusters."""
+    """Ward tree of all current employees over at most 300 groups of like ones, cut into four clusters."""
     return _seg.ward_hierarchy(_current(spark, folder)[1])
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hrspan.sources import export_text as X
 from hrspan.sources.catalog import SCHEMAS
-from hrspan.streaming.changelog import read_current, run_to_completion
+from hrspan.streaming.changelog import compact, read_current, run_to_completion
 
 
 def source_stream(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
@@ -30,6 +30,13 @@ def source_stream(spark: SparkSession, path: str, table: str, max_files: int | N
     return r.parquet(path)
 
 
+def _current_table(updates: DataFrame, table_path: str, checkpoint: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Take in everything available now, and return the current table."""
+    run_to_completion(updates, table_path, checkpoint)
+    compact(updates.sparkSession, table_path, keys, values)
+    return read_current(updates.sparkSession, table_path, keys, values)
+
+
 def latest_salary_updates(salaries: DataFrame) -> DataFrame:
     """Per employee, the kept row (salary > 0) with the largest from_date, ties to the
     larger to_date (null counting larger than any date), then the larger salary."""
@@ -58,18 +65,16 @@ def latest_salary_stream(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Run the latest-salary stream over ``source`` and return the current table."""
-    run_to_completion(latest_salary_updates(source_stream(spark, source, "salaries", max_files)), table_path, checkpoint)
-    return read_current(spark, table_path, ["emp_no"], ["salary", "from_date", "to_date"]).select(
-        "emp_no", "salary", "from_date", "to_date"
-    )
+    updates = latest_salary_updates(source_stream(spark, source, "salaries", max_files))
+    return _current_table(updates, table_path, checkpoint, ["emp_no"], ["salary", "from_date", "to_date"])
 
 
 def yearly_salary_totals_stream(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Run the yearly-totals stream over ``source`` and return the current table."""
-    run_to_completion(yearly_totals_updates(source_stream(spark, source, "salaries", max_files)), table_path, checkpoint)
-    cur = read_current(spark, table_path, ["year"], ["records", "total"])
+    updates = yearly_totals_updates(source_stream(spark, source, "salaries", max_files))
+    cur = _current_table(updates, table_path, checkpoint, ["year"], ["records", "total"])
     return cur.select(
         "year", F.col("records").cast("bigint"), F.col("total").cast("bigint"),
         (F.col("total") / F.col("records")).alias("mean"),
@@ -83,5 +88,4 @@ def export_parse_stream(
     table: one row per distinct tuple with its lowest (source_file, line_no) so far."""
     lines = source_stream(spark, source, "export_lines", max_files)
     updates = X.first_occurrence(X.parsed_tuples(lines)).filter(F.col("fields").isNotNull())
-    run_to_completion(updates, table_path, checkpoint)
-    return read_current(spark, table_path, ["table_name", "fields"], ["source_file", "line_no"])
+    return _current_table(updates, table_path, checkpoint, ["table_name", "fields"], ["source_file", "line_no"])

@@ -76,6 +76,31 @@ def test_mutual_information_bounds(spark, sf001):
         assert (m[i] <= m[i, i] + 1e-9).all()
 
 
+def test_mutual_information_by_counting(spark, sf001, cur):
+    cuts = np.unique(cur["salary"].quantile([i / 10 for i in range(1, 10)], interpolation="lower"))
+    x = cur.assign(salary=np.searchsorted(cuts, cur["salary"], side="left"))
+    got = _matrix(jobs.mutual_information_matrix(spark, sf001))
+    for i, a in enumerate(VARS):
+        for j, b in enumerate(VARS):
+            p = pd.crosstab(x[a], x[b]).to_numpy() / len(x)
+            terms = p * np.log(np.where(p > 0, p, 1) / np.outer(p.sum(axis=1), p.sum(axis=0)), where=p > 0, out=np.zeros(p.shape))
+            assert got[i, j] == pytest.approx(terms.sum(), abs=2e-3)
+
+
+def test_partial_correlation_of_nearly_equal_variables():
+    from hrspan.operators.stats import partial_correlation
+
+    def plain(r):
+        p = np.linalg.inv(r)
+        return -p / np.sqrt(np.outer(np.diag(p), np.diag(p))) + 2 * np.eye(len(r))
+
+    near = np.eye(4)
+    near[0, 1] = near[1, 0] = near[2, 3] = near[3, 2] = 1 - 1e-7  # its determinant is 4e-14
+    assert np.allclose(partial_correlation(near), plain(near))
+    near[0, 1] = near[1, 0] = 1.0
+    assert (partial_correlation(near) == np.eye(4)).all()
+
+
 def test_trend_forecast_is_least_squares(spark, sf001):
     f = jobs.salary_trend_forecast(spark, sf001).toPandas()
     for deg in (1, 2, 3):

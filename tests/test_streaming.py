@@ -128,3 +128,22 @@ def test_clean_histories_equal_the_batch_tables(spark, sf0001, tmp_path):
         for table, value in TABLES.items() for r in getattr(jobs, f"clean_{table}_table")(spark, sf0001).collect()
     ]
     assert got == sorted(wanted)
+
+
+def test_compacted_changelog(spark, scratch):
+    """Reading gives the same with and without compacted tables, also after they are written again."""
+    from hrspan.streaming import changelog
+
+    log, wanted = f"{scratch}/log", {}
+    for number in range(7):
+        batch = {key: number * 10 + key for key in range(number, number + 3)}
+        wanted |= batch
+        rows = spark.createDataFrame([(k, None if v == 44 else v) for k, v in batch.items()], "key long, value long")
+        changelog.changelog_writer(log)(rows, number)
+        if number in (3, 6):
+            changelog.compact(spark, log, ["key"], ["value"], after=3)
+            assert changelog._last_compacted(spark, log)[0] == number
+        got = dict(tuple(r) for r in changelog.read_current(spark, log, ["key"], ["value"]).collect())
+        assert got == {k: None if v == 44 else v for k, v in wanted.items()}
+    changelog.compact(spark, log, ["key"], ["value"], after=3)  # nothing new
+    assert len(changelog.versions.versions(spark, f"{log}-compacted")) == 2
