@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -171,46 +172,30 @@ def monthly_headcount_by_dept(
 
 
 def employee_timeline(ct: CleanTables) -> DataFrame:
-    """Valid-time join of the salary, title and department histories.
-
-    Per employee every ``from_date`` and ``to_date + 1`` of the three tables is a
-    boundary; consecutive boundaries make a segment. Each row covers a contiguous range
-    of segments, found by two equi-joins on (emp_no, boundary) and expanded with
-    ``sequence``; segments are then joined per table on (emp_no, segment), giving one
-    row per combination of covering rows (null where a table has none)."""
-    parts = {
-        "s": ct.salaries.select("emp_no", F.col("salary"), "from_date", "to_date"),
-        "t": ct.titles.select("emp_no", F.col("title"), "from_date", "to_date"),
-        "d": ct.dept_emp.select("emp_no", F.col("dept_no"), "from_date", "to_date"),
-    }
-    parts = {k: v.filter(F.col("from_date") <= F.col("to_date")) for k, v in parts.items()}
-    bounds = None
-    for v in parts.values():
-        b = v.select("emp_no", F.col("from_date").alias("b")).unionByName(
-            v.select("emp_no", F.date_add("to_date", 1).alias("b"))
+    """Valid-time join of the salary, title and department histories: ``emp_no, seg_from, seg_to, salary, title, dept_no``.
+
+    Every ``from_date`` and every day after a ``to_date`` starts a segment of its employee; those that some record
+    covers are returned, with null where a history has no record. Clean records of one history never share a day.
+    So each history has one value a day, which holds from the record's start until it ends: all rows are put in order of their days
+    once, and the last value of each history is carried on. An employee has no more of them than days, however many raw rows there were."""
+    histories = {"salary": ct.salaries, "title": ct.titles, "dept_no": ct.dept_emp}
+    changes = []
+    for value, rows in histories.items():
+        start = F.struct(F.col("from_date").alias("day"), F.struct(F.lit(True).alias("on"), F.col(value).alias("value")).alias(value))
+        end = F.struct(
+            F.date_add("to_date", 1).alias("day"), F.struct(F.lit(False).alias("on"), F.when(F.lit(False), F.col(value)).alias("value")).alias(value)
         )
-        bounds = b if bounds is None else bounds.unionByName(b)
-    bounds = bounds.distinct()
-    w = Window.partitionBy("emp_no").orderBy("b")
-    segs = bounds.select("emp_no", "b", F.lead("b").over(w).alias("b2"), F.row_number().over(w).alias("i"))
-    seg_start = segs.select("emp_no", F.col("b").alias("from_date"), F.col("i").alias("i_from"))
-    seg_end = segs.filter(F.col("b2").isNotNull()).select(
-        "emp_no", F.date_sub("b2", 1).alias("to_date"), F.col("i").alias("i_to")
+        changes.append(rows.where("from_date <= to_date").select("emp_no", F.inline(F.array(start, end))))
+    days = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), changes).repartition("emp_no")
+    # Where one record ends and the next starts, the start counts.
+    days = days.groupBy("emp_no", "day").agg(*[F.max(value).alias(value) for value in histories])
+    order = Window.partitionBy("emp_no").orderBy("day")
+    segments = days.select(
+        "emp_no", F.col("day").alias("seg_from"), F.date_sub(F.lead("day").over(order), 1).alias("seg_to"),
+        *[F.last(value, ignorenulls=True).over(order).alias(value) for value in histories],
     )
-    covers = {}
-    for k, v in parts.items():
-        val = [c for c in v.columns if c not in ("emp_no", "from_date", "to_date")][0]
-        c = v.join(seg_start, ["emp_no", "from_date"]).join(seg_end, ["emp_no", "to_date"])
-        covers[k] = c.select("emp_no", F.explode(F.sequence("i_from", "i_to")).alias("i"), val)
-    keys = None
-    for c in covers.values():
-        k = c.select("emp_no", "i")
-        keys = k if keys is None else keys.unionByName(k)
-    keys = keys.distinct()
-    out = keys.join(segs.select("emp_no", "i", F.col("b").alias("seg_from"), F.date_sub("b2", 1).alias("seg_to")), ["emp_no", "i"])
-    for c in covers.values():
-        out = out.join(c, ["emp_no", "i"], "left")
-    return out.select("emp_no", "seg_from", "seg_to", "salary", "title", "dept_no")
+    covered = reduce(lambda a, b: a | b, [F.coalesce(F.col(value)["on"], F.lit(False)) for value in histories])
+    return segments.where(covered).select("emp_no", "seg_from", "seg_to", *[F.col(value)["value"].alias(value) for value in histories])
 
 
 # --------------------------------------------------------------------------- reference SQL
