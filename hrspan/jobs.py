@@ -530,6 +530,11 @@ def export_batch_import_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{_imported(spark, folder).rsplit('/', 1)[0]}/counts")
 
 
+def versions_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """What importing the export changes in the stored tables: rows added, removed and changed in each."""
+    return _exp.compare_versions(Tables(spark, folder), Tables(spark, _imported(spark, folder)))
+
+
 def import_impact_by_dept(spark: SparkSession, folder: str) -> DataFrame:
     """Headcount and mean pay per department before and after the export is imported."""
     return _pay.impact_by_dept(_current(spark, folder)[1], _current(spark, _imported(spark, folder))[1])

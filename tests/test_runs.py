@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from hrspan import jobs
+from hrspan.operators.relational import compare_rows
 from hrspan.plans import export
 from hrspan.plans.clean import history_audit
 from hrspan.sources import storage, versions
@@ -170,6 +171,28 @@ def test_imported_employees_enter_every_analysis(spark, sf0001, tmp_path):
     assert merged.exceptAll(current).isEmpty() and merged.count() == current.count()
 
 
+def test_versions_compare(spark, sf0001):
+    """Against sets of rows; an import only adds rows and replaces pay."""
+    now = Tables(spark, jobs._imported(spark, sf0001))
+    found = {r.table_name: r for r in jobs.versions_compare(spark, sf0001).collect()}
+    assert set(found) == set(TABLE_FIELDS)
+    for table, r in found.items():
+        columns = TABLE_FIELDS[table]
+        old, new = (set(map(tuple, getattr(t, table).select(*columns).collect())) for t in (Tables(spark, sf0001), now))
+        assert (r.rows_before, r.rows_after) == (len(old), len(new))
+        assert (r.added + r.changed, r.removed + r.changed) == (len(new - old), len(old - new))
+    assert found["salaries"].added > 0 and found["titles"].removed == found["titles"].changed == 0
+
+
+def test_compare_rows(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "k long, v string")
+    count = lambda a, b: tuple(compare_rows(a, b, ["k"]).first())
+    old = table((1, "a"), (1, "a"), (2, "b"), (3, None), (None, "n"), (5, "x"), (5, "y"))
+    assert count(old, old) == (6, 6, 0, 0, 0)
+    assert count(old, table((1, "a"), (2, "c"), (3, "d"), (None, "n"), (4, "e"), (5, "z"))) == (6, 6, 1, 1, 3)
+    assert count(old, old.limit(0)) == (6, 0, 0, 6, 0) and count(old.limit(0), old.limit(0)) == (0, 0, 0, 0, 0)
+
+
 def test_stopped_version_is_not_listed(spark, scratch):
     def stopped(path):
         spark.range(3).write.parquet(f"{path}/tables/t.parquet")
