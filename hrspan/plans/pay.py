@@ -8,6 +8,7 @@ has on any day, year end or in any year are bounded by the calendar.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrspan.functions.dates import DATA_AS_OF
-from hrspan.operators.relational import attach_scalars
+from hrspan.operators.relational import attach_scalars, one_by_one
 from hrspan.plans.clean import CleanTables, with_clean_tables
 from hrspan.plans.views import current_employees
 
@@ -73,6 +74,17 @@ def _on_days(history: DataFrame, value: str, first_year: int, last_year: int, mo
     return rows.where("a <= b").select("emp_no", value, F.explode(F.sequence("a", "b")).alias("year"))
 
 
+def _states(histories: dict[str, DataFrame], first_year: int, last_year: int, month: int, day: int) -> DataFrame:
+    """``emp_no, year`` and what each clean history (by the name of its value) holds on the given day of each year; null where it
+    has no period.
+
+    An employee has one value a day in each, so a grouping brings the histories together. They are not joined: their files
+    are so compact that Spark would take them for small and send their rows whole to the driver and every machine."""
+    rows = [_on_days(history, value, first_year, last_year, month, day) for value, history in histories.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).repartition("emp_no")
+    return rows.groupBy("emp_no", "year").agg(*[F.max(value).alias(value) for value in histories])
+
+
 def pay_growth_drivers(ct: CleanTables, first_year: int = 1986, last_year: int = 2001) -> DataFrame:
     """How raises of those who stayed, newcomers and leavers changed mean pay from one year's last day to the next, per department
     and (with null dept_no) overall.
@@ -127,19 +139,25 @@ def title_waiting_time(ct: CleanTables, as_of: dt.date = DATA_AS_OF) -> DataFram
 def leave_risk(ct: CleanTables, first_year: int = 1986, last_year: int = 2001, as_of: dt.date = DATA_AS_OF) -> DataFrame:
     """Probability that each current employee leaves within a year, by a logistic regression on pay, tenure, age and department of
     the staff on each 1 January and on who of them was gone by the next. Null if none or all left."""
-    pay, titles, depts = (
-        _on_days(getattr(ct, table), value, first_year, last_year, 1, 1) for table, value in (("salaries", "salary"), ("titles", "title"), ("dept_emp", "dept_no"))
-    )
+    states = _states({"salary": ct.salaries, "title": ct.titles, "dept_no": ct.dept_emp}, first_year, last_year, 1, 1).dropna()
     last_paid = ct.salaries.groupBy("emp_no").agg(F.max("to_date").alias("last_day"))
-    staff = pay.join(titles, ["emp_no", "year"]).join(depts, ["emp_no", "year"]).join(ct.departments, "dept_no")
-    staff = staff.join(ct.employees, "emp_no").join(last_paid, "emp_no")
+    people = ct.employees.select("emp_no", "hire_date", "birth_date")
+    staff = states.join(ct.departments, "dept_no").join(one_by_one(people), "emp_no").join(one_by_one(last_paid), "emp_no")
     left = (F.col("last_day") < F.make_date(F.col("year") + 1, F.lit(1), F.lit(1))).cast("double")
     numbers = lambda year: {"pay": F.log("salary"), "tenure": (year - F.year("hire_date")).cast("double"), "age": (year - F.year("birth_date")).cast("double")}
     staff = staff.select("dept_name", left.alias("label"), *[value.alias(name) for name, value in numbers(F.col("year")).items()])
     names = ["pay", "tenure", "age"]
-    scale = staff.agg(F.count("*").alias("n"), F.avg("label").alias("left"), *[f(n).alias(f"{k}_{n}") for n in names for k, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
+    # Staff with equal values are one row with their number as its weight.
+    grouped = staff.groupBy("label", "dept_name", *names).agg(F.count("*").cast("double").alias("weight")).persist()
+    mean = lambda value: F.sum(value * F.col("weight")) / F.sum("weight")
+    spread = lambda c: F.when(F.min(c) < F.max(c), F.sqrt(mean(F.col(c) * F.col(c)) - mean(F.col(c)) * mean(F.col(c)))).otherwise(0.0)
+    scale = grouped.agg(
+        F.sum("weight").alias("n"), mean(F.col("label")).alias("left"),
+        *[value.alias(f"{kind}_{n}") for n in names for kind, value in (("mean", mean(F.col(n))), ("sd", spread(n)))],
+    ).first()
     current = current_employees(ct)
     if not scale["n"] or scale["left"] in (0, 1):
+        grouped.unpersist()
         return current.select("emp_no", "dept_name", "title", "salary", F.lit(None).cast("double").alias("leave_probability"))
     known = sorted(r[0] for r in ct.departments.select("dept_name").distinct().collect())  # a fixed dimension
 
@@ -150,9 +168,8 @@ def leave_risk(ct: CleanTables, first_year: int = 1986, last_year: int = 2001, a
 
     # Spark halves the penalty and would scale variables once more.
     learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=1_000, tol=1e-12)
-    # Staff with equal values are one row with their number as its weight.
-    grouped = staff.groupBy("label", "dept_name", *names).agg(F.count("*").cast("double").alias("weight"))
     model = learner.setWeightCol("weight").fit(variables(grouped).select("label", "features", "weight"))
+    grouped.unpersist()
     rows = current.withColumns(numbers(F.lit(as_of.year)))
     chance = vector_to_array("probability")[1]
     return model.transform(variables(rows)).select("emp_no", "dept_name", "title", "salary", chance.alias("leave_probability"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 
 from hrspan import jobs
 from hrspan.plans import overview, pay
@@ -47,6 +48,23 @@ def test_leave_risk(spark, sf0001):
     assert np.allclose([r[4] for r in got], [r[4] for r in wanted], atol=1e-6)
 
 
+def sent_whole(df) -> list[str]:
+    """The parts of a plan whose rows go to the driver and from there to every machine."""
+    lines, parts = df._jdf.queryExecution().executedPlan().toString().splitlines(), []
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = next((j for j in range(i + 1, len(lines)) if depth(lines[j]) <= depth(line)), len(lines))
+            parts.append("\n".join(lines[i:below]))
+    return parts
+
+
+@pytest.mark.parametrize("query", [jobs.leave_risk])
+def test_employees_are_not_sent_whole(spark, sf0001, query):
+    parts = sent_whole(query(spark, sf0001))
+    assert parts and not [part for part in parts if "emp_no" in part]
+
+
 def test_empty_tables(spark):
     clean = CleanTables(FrameSet(spark, {name: spark.createDataFrame([], SCHEMAS[name]) for name in COLUMNS}))
     assert [tuple(r) for r in overview.manager_overview(clean).collect()] == [(None, 0, 0)]
