@@ -89,20 +89,27 @@ def pay_growth_drivers(ct: CleanTables, first_year: int = 1986, last_year: int =
     """How raises of those who stayed, newcomers and leavers changed mean pay from one year's last day to the next, per department
     and (with null dept_no) overall.
 
-    Each member of a department on a last day counts as one who is there after that year and before the next, so that one
-    grouping by employee shows who stayed."""
-    pay = _on_days(ct.salaries, "salary", first_year - 1, last_year, 12, 31)
-    depts = _on_days(ct.dept_emp, "dept_no", first_year - 1, last_year, 12, 31).join(ct.departments.select("dept_no"), "dept_no", "left_semi")
-    members = pay.join(depts, ["emp_no", "year"]).select("emp_no", "dept_no", "year", "salary")
-    members = members.union(pay.select("emp_no", F.lit(None).cast("string"), "year", "salary"))
-    none = F.lit(None).cast("long")
-    sides = members.select("emp_no", "dept_no", F.explode(F.array(
-        F.struct(F.col("year"), none.alias("before"), F.col("salary").alias("after")),
-        F.struct((F.col("year") + 1).alias("year"), F.col("salary").alias("before"), none.alias("after")),
-    )).alias("side")).select("emp_no", "dept_no", "side.*").where(F.col("year").between(first_year, last_year))
-    both = sides.groupBy("emp_no", "dept_no", "year").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    Each employee's last days are put in order once. A member on one of them counts after that year, with the pay of the
+    day before it if they were there, and before the next year if they are gone by its end."""
+    depts = ct.dept_emp.join(ct.departments.select("dept_no"), "dept_no", "left_semi")
+    days = _states({"salary": ct.salaries, "dept_no": depts}, first_year - 1, last_year, 12, 31).where("salary IS NOT NULL")
+    order, own = Window.partitionBy("emp_no").orderBy("year"), F.struct("year", "salary", "dept_no")
+    days = days.select("year", "salary", "dept_no", F.lag(own).over(order).alias("past"), F.lead(own).over(order).alias("next"))
+    none, sides = F.lit(None).cast("long"), []
+    for dept_no in (F.col("dept_no"), F.lit(None).cast("string")):
+        def stayed(other: str, year: Column, dept_no=dept_no) -> Column:
+            """Whether the other day is that of ``year`` and finds the employee in the same group."""
+            return (F.col(f"{other}.year") == year) & (dept_no.isNull() | F.col(f"{other}.dept_no").eqNullSafe(dept_no))
+
+        there, gone = stayed("past", F.col("year") - 1), ~F.coalesce(stayed("next", F.col("year") + 1), F.lit(False))
+        sides += [
+            F.struct(F.col("year"), dept_no.alias("dept_no"), F.when(there, F.col("past.salary")).alias("before"), F.col("salary").alias("after")),
+            F.struct(F.when(gone, F.col("year") + 1).alias("year"), dept_no.alias("dept_no"), F.col("salary").alias("before"), none.alias("after")),
+        ]
+    # Those in no department are in the overall group only.
+    both = days.select(F.inline(F.when(F.col("dept_no").isNull(), F.array(*sides[2:])).otherwise(F.array(*sides))))
     stays = F.col("before").isNotNull() & F.col("after").isNotNull()
-    means = both.groupBy("year", "dept_no").agg(
+    means = both.where(F.col("year").between(first_year, last_year)).groupBy("year", "dept_no").agg(
         F.count_if(stays).alias("stayers"), F.avg("before").alias("avg_before"), F.avg("after").alias("avg_after"),
         F.avg(F.when(stays, F.col("before"))).alias("_first"), F.avg(F.when(stays, F.col("after"))).alias("_second"),
     ).where("stayers > 0")

@@ -59,7 +59,7 @@ def sent_whole(df) -> list[str]:
     return parts
 
 
-@pytest.mark.parametrize("query", [jobs.leave_risk])
+@pytest.mark.parametrize("query", [jobs.pay_growth_drivers, jobs.leave_risk])
 def test_employees_are_not_sent_whole(spark, sf0001, query):
     parts = sent_whole(query(spark, sf0001))
     assert parts and not [part for part in parts if "emp_no" in part]
