@@ -161,3 +161,11 @@ def test_latest_per_entity(spark):
     df = spark.createDataFrame(rows, "emp_no long, salary long, from_date date, to_date date")
     got = _rows(latest_per_entity(df, "emp_no", [F.col("to_date").isNull(), F.col("to_date"), F.col("from_date"), F.col("salary")]))
     assert got == [(1, 7, d(5), None), (2, 2, d(1), d(3))]
+
+
+def test_overlap_repair_needs_no_join(spark):
+    df = spark.createDataFrame([], "emp_no long, state string, from_date date, to_date date")
+    assert "Join" not in repair_overlaps(df, tiebreak=["state"])._jdf.queryExecution().optimizedPlan().toString()
+    # Rows that break the keys' promise stay out, as they have no place in the order.
+    rows = spark.createDataFrame([(None, "a", dt.date(2000, 1, 1), dt.date(2001, 1, 1)), (1, "a", None, dt.date(2001, 1, 1))], df.schema)
+    assert repair_overlaps(rows, tiebreak=["state"]).count() == 0
