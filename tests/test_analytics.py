@@ -256,3 +256,12 @@ def test_ward_merges_equal_trying_all_pairs():
         nodes[len(sizes) + len(wanted)] = (first, n1 + n2, (n1 * c1 + n2 * c2) / (n1 + n2))
         wanted.append((a, b, pytest.approx(cost), n1 + n2))
     assert ward_merges(sizes, centers) == wanted
+
+
+def test_nearest_center_measures_each_distance_once(spark):
+    from hrspan.operators.clustering import nearest_center
+
+    rows = spark.createDataFrame([([0.0, 0.0],), ([3.0, 1.0],), ([1.0, 0.0],)], "features array<double>")
+    found = rows.select(nearest_center("features", [[0.0, 0.0], [2.0, 0.0]]).alias("center"))
+    assert [r.center for r in found.collect()] == [0, 1, 0]  # the last row is as far from both
+    assert found._jdf.queryExecution().analyzed().toString().count("zip_with") == 2
