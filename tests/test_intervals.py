@@ -169,3 +169,20 @@ def test_overlap_repair_needs_no_join(spark):
     # Rows that break the keys' promise stay out, as they have no place in the order.
     rows = spark.createDataFrame([(None, "a", dt.date(2000, 1, 1), dt.date(2001, 1, 1)), (1, "a", None, dt.date(2001, 1, 1))], df.schema)
     assert repair_overlaps(rows, tiebreak=["state"]).count() == 0
+
+
+def test_whole_histories_give_the_same_rows_with_one_shuffle(spark):
+    rows = [(e, s, dt.date(2000, 1, 1 + a), dt.date(2000, 1, 1 + a + n)) for e in (1, 2) for s, a, n in (("x", 0, 3), ("x", 2, 9), ("y", 2, 1), ("x", 20, 2), ("x", 23, 1))]
+    df = spark.createDataFrame(rows, "emp_no long, dept_no string, from_date date, to_date date")
+    for step in (merge_adjacent, lambda x, whole=False: repair_overlaps(x, tiebreak=["dept_no"], whole=whole)):
+        found = step(df, whole=True)
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert sorted(map(tuple, found.select(*df.columns).collect())) == sorted(map(tuple, step(df).select(*df.columns).collect()))
+
+
+def test_large_entities_are_those_with_many_rows(spark):
+    from hrspan.operators.intervals import large_entities
+
+    df = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 WHEN id > 2990 THEN NULL ELSE id + 10 END AS emp_no")
+    assert large_entities(df, "emp_no", rows=500) == [7]
+    assert large_entities(df, "emp_no", rows=1000) == []
