@@ -265,3 +265,17 @@ def test_nearest_center_measures_each_distance_once(spark):
     found = rows.select(nearest_center("features", [[0.0, 0.0], [2.0, 0.0]]).alias("center"))
     assert [r.center for r in found.collect()] == [0, 1, 0]  # the last row is as far from both
     assert found._jdf.queryExecution().analyzed().toString().count("zip_with") == 2
+
+
+def test_packed_rows_hold_flags_once_and_give_the_same_models(spark):
+    from hrspan.operators import clustering as K
+
+    draw = np.random.default_rng(3)
+    x = np.column_stack([draw.normal(size=(300, 2)), np.eye(6)[draw.integers(6, size=300)]])
+    df = spark.createDataFrame([(row.tolist(),) for row in x], "features array<double>").coalesce(1)
+    blocks = K.packed(df)
+    assert [(len(b.numbers), len(b.kinds), b.flags) for b in blocks.collect()] == [(300 * 2 * 8, 6 * 6 * 8, [2, 3, 4, 5, 6, 7])]
+    [(total, centers)] = K.many_kmeans(blocks, [x[:4]])
+    far = ((x[:, None] - centers) ** 2).sum(axis=2)
+    assert np.allclose(centers, [x[far.argmin(axis=1) == j].mean(axis=0) for j in range(4)])
+    assert total == pytest.approx(far.min(axis=1).sum())
