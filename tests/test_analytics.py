@@ -279,3 +279,14 @@ def test_packed_rows_hold_flags_once_and_give_the_same_models(spark):
     far = ((x[:, None] - centers) ** 2).sum(axis=2)
     assert np.allclose(centers, [x[far.argmin(axis=1) == j].mean(axis=0) for j in range(4)])
     assert total == pytest.approx(far.min(axis=1).sum())
+
+
+def test_materialized_rows_have_the_size_of_a_table(spark):
+    """Estimates that square with every join would make the plans of later rounds ever slower."""
+    from hrspan.operators.clustering import materialize
+
+    labels = spark.range(100).selectExpr("id AS v", "id AS label")
+    for _ in range(6):
+        labels = materialize(labels.join(labels.selectExpr("v AS label", "label AS next"), "label").selectExpr("v", "next AS label"))
+    assert labels.count() == 100
+    assert int(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000
