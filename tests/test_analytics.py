@@ -290,3 +290,17 @@ def test_materialized_rows_have_the_size_of_a_table(spark):
         labels = materialize(labels.join(labels.selectExpr("v AS label", "label AS next"), "label").selectExpr("v", "next AS label"))
     assert labels.count() == 100
     assert int(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000
+
+
+def test_ranks_join_without_spreading_all_rows(spark, monkeypatch):
+    """Tables of distinct values are small; rows of one gender, say, must not meet in one task to get their rank."""
+    from hrspan.operators import stats
+    from hrspan.plans import analytics
+
+    rows = [(i % 7 * 1000, f"19{85 + i % 5}-01-01", f"19{50 + i % 9}-01-01", "MF"[i % 2]) for i in range(200)]
+    current = spark.createDataFrame(rows, "salary long, hire_date string, birth_date string, gender string")
+    current = current.selectExpr("salary", "DATE(hire_date) AS hire_date", "DATE(birth_date) AS birth_date", "gender")
+    plans, old = [], stats.rank_correlation_stats
+    monkeypatch.setattr(stats, "rank_correlation_stats", lambda ranks, *args: plans.append(ranks._jdf.queryExecution().executedPlan().toString()) or old(ranks, *args))
+    assert analytics.spearman_matrix(current).count() == 16
+    assert plans[0].count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plans[0]
