@@ -252,10 +252,10 @@ def data_quality(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def key_findings(ct: CleanTables, raw_tables: dict[str, DataFrame], as_of: _dt.date = DATA_AS_OF) -> DataFrame:
+def key_findings(ct: CleanTables, raw_tables: dict[str, DataFrame], as_of: _dt.date = DATA_AS_OF, current: DataFrame | None = None) -> DataFrame:
     """Headline findings: total rows, department pay range, skew and kurtosis, gender
     balance, salary correlations and whether nulls / repeats exist."""
-    current = current_employees(ct)
+    current = current_employees(ct) if current is None else current
     total = table_overview(ct).filter(F.col("table_name") == "total").select(
         F.lit("total_rows").alias("metric"), F.col("row_count").cast("double").alias("value")
     )
@@ -281,11 +281,11 @@ def key_findings(ct: CleanTables, raw_tables: dict[str, DataFrame], as_of: _dt.d
     return _union([total, dept, moments, basics, corr, dq]).select("metric", F.col("value").cast("double"))
 
 
-def report_run(ct: CleanTables, raw_tables: dict[str, DataFrame], as_of: _dt.date = DATA_AS_OF) -> DataFrame:
+def report_run(ct: CleanTables, raw_tables: dict[str, DataFrame], as_of: _dt.date = DATA_AS_OF, current: DataFrame | None = None) -> DataFrame:
     """The whole exploratory report as one frame ``(section, item, value)``: every
     section's rows, the key columns joined into ``item`` and the remaining columns as a
-    JSON object in ``value``."""
-    current = current_employees(ct)
+    JSON object in ``value``. Most sections read the ``current`` employees, which are best stored before."""
+    current = current_employees(ct) if current is None else current
     sections = {
         "table_overview": (table_overview(ct), ["table_name"]),
         "departments": (departments_listing(ct), ["dept_no"]),
@@ -299,7 +299,7 @@ def report_run(ct: CleanTables, raw_tables: dict[str, DataFrame], as_of: _dt.dat
         "tenure_age_bins": (tenure_age_bins(ct, current, as_of), ["band"]),
         "correlation": (correlation(ct, current, as_of), ["x", "y"]),
         "data_quality": (data_quality(raw_tables), ["table_name"]),
-        "key_findings": (key_findings(ct, raw_tables, as_of), ["metric"]),
+        "key_findings": (key_findings(ct, raw_tables, as_of, current), ["metric"]),
     }
     frames = []
     for name, (df, keys) in sections.items():

@@ -79,3 +79,10 @@ def test_options_reach_the_plans(spark, sf0001, people):
     tenure = jobs.employee_age_tenure(spark, sf0001, as_of=day).toPandas()["tenure_years"]
     assert sorted(tenure) == sorted(1990 - years(people["hire_date"]))
     assert jobs.fastest_title_paths(spark, sf0001, k=2).count() == 2 and jobs.hash_sample_employees(spark, sf0001, n=7).count() == 7
+
+
+def test_report_reads_the_stored_current_employees(spark, sf0001):
+    """Each section would else join the histories anew."""
+    report = jobs.eda_report_run(spark, sf0001)
+    stored = jobs.current_employees(spark, sf0001).inputFiles()
+    assert stored and set(stored) <= set(report.inputFiles())
