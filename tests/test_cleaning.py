@@ -4,7 +4,11 @@ the test), including empty input."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
+from hrspan.operators.intervals import large_entities
+from hrspan.operators.relational import tasks_for
+from hrspan.plans import clean
 from hrspan.plans.clean import CleanTables
 from hrspan.sources.catalog import SCHEMAS
 from hrspan.plans.export import FrameSet
@@ -95,3 +99,24 @@ def test_empty_input_gives_empty_tables(spark):
         assert df.columns == [f.name for f in SCHEMAS[name].fields]
     report = {(r.table_name, r.metric): r.value for r in ct.report.collect()}
     assert report[("salaries", "rows_in")] == 0
+
+
+def test_long_tables_are_dealt_out_by_rows(spark):
+    assert tasks_for(spark, 4_000_000) == ()
+    assert tasks_for(spark, 13_000_000) == (26,)
+    # Up to 200 tasks need no sort before rows are written, so that a somewhat longer table keeps to them.
+    assert tasks_for(spark, 105_000_000) == (200,) and tasks_for(spark, 600_000_000) == (600,)
+
+
+def test_very_long_histories_are_not_joined_in_one_task(spark, monkeypatch):
+    day = lambda n: D("1990-01-01") + dt.timedelta(days=n)
+    rows = [(emp, 100 + n % 7, day(n // 2), day(n // 2 + n % 5)) for emp, many in ((1, 60), (2, 50), (3, 4), (4, 4)) for n in range(many)]
+    raw = spark.createDataFrame(rows, SCHEMAS["salaries"])
+    employees = spark.createDataFrame([(1,), (3,)], "emp_no long")
+    plain = clean.clean_salaries(raw, employees).result()
+    monkeypatch.setattr(clean, "MANY_ROWS", 10)
+    monkeypatch.setattr(clean, "large_entities", partial(large_entities, rows=10))
+    apart = clean.clean_salaries(raw, employees).result()
+    assert sorted(apart.table.collect()) == sorted(plain.table.collect()) != []
+    assert sorted(apart.metrics.collect()) == sorted(plain.metrics.collect())
+    assert "BroadcastHashJoin" in apart.table._jdf.queryExecution().executedPlan().toString()
