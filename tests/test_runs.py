@@ -148,6 +148,12 @@ def test_employee_timeline(spark, sf0001):
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
+def test_timeline_deals_out_records_not_days(spark, sf0001):
+    """Each record is two days of a timeline; only the record itself is sent to the task of its employee."""
+    plan = jobs.employee_timeline(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
 def test_imported_employees_enter_every_analysis(spark, sf0001, tmp_path):
     for name in (*TABLE_FIELDS, "export_lines"):
         getattr(Tables(spark, sf0001), name).write.parquet(str(tmp_path / f"{name}.parquet"))
