@@ -196,6 +196,8 @@ def test_compare_rows(spark):
     old = table((1, "a"), (1, "a"), (2, "b"), (3, None), (None, "n"), (5, "x"), (5, "y"))
     assert count(old, old) == (6, 6, 0, 0, 0)
     assert count(old, table((1, "a"), (2, "c"), (3, "d"), (None, "n"), (4, "e"), (5, "z"))) == (6, 6, 1, 1, 3)
+    # Rows are dealt out once, by their keys.
+    assert compare_rows(old, old, ["k"])._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
     assert count(old, old.limit(0)) == (6, 0, 0, 6, 0) and count(old.limit(0), old.limit(0)) == (0, 0, 0, 0, 0)
 
 
