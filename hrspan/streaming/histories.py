@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hrspan.operators.intervals import MANY_ROWS, large_entities
 from hrspan.plans.clean import HISTORIES
 from hrspan.sources import storage
 from hrspan.sources.catalog import SCHEMAS
@@ -32,6 +33,16 @@ def _group() -> Column:
     return F.pmod(F.xxhash64("emp_no"), F.lit(GROUPS)).cast("int").alias("part")
 
 
+def _rows_of(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """The ``rows`` whose employee (and other columns ``on``) is among ``keys``, which name each employee once. Those of employees with very
+    many rows stay where they are and don't come to one task: their few keys are sent to them."""
+    found = large_entities(rows, "emp_no") if rows.count() > MANY_ROWS else []
+    if not found:
+        return rows.join(keys, on, "left_semi")
+    large = F.col("emp_no").isin(found)
+    return rows.where(~large).join(keys, on, "left_semi").unionByName(rows.where(large).join(F.broadcast(keys.where(large)), on, "left_semi"))
+
+
 def _cleaner(table: str, employees: DataFrame, base: str) -> Callable[[DataFrame, int], None]:
     """Function that takes in one micro-batch of a history."""
 
@@ -43,7 +54,7 @@ def _cleaner(table: str, employees: DataFrame, base: str) -> Callable[[DataFrame
         people = people.distinct()
         parts = [row["part"] for row in people.select("part").distinct().collect()]  # at most GROUPS
         raw = spark.read.schema(f"{_columns(table)}, part int").parquet(f"{base}/raw").where(F.col("part").isin(parts))
-        raw = raw.join(people.select("emp_no"), "emp_no", "left_semi").drop("part")
+        raw = _rows_of(raw, people.select("emp_no"), ["emp_no"]).drop("part")
         storage.write_parquet(HISTORIES[table](raw, employees).result().table, f"{base}/clean/run={run}")
         people.drop("part").write.mode("append").parquet(f"{base}/done")
 
@@ -61,7 +72,7 @@ def current_history(spark: SparkSession, table: str, base: str) -> DataFrame:
     done = spark.read.schema("emp_no long, number long, run string").parquet(f"{base}/done")
     last = done.groupBy("emp_no").agg(F.max(F.struct("number", "run"))["run"].alias("run"))
     rows = spark.read.schema(f"{_columns(table)}, run string").option("basePath", f"{base}/clean").parquet(f"{base}/clean")
-    return rows.join(last, ["emp_no", "run"]).select(*SCHEMAS[table].names)
+    return _rows_of(rows, last, ["emp_no", "run"]).select(*SCHEMAS[table].names)
 
 
 def clean_histories_stream(spark: SparkSession, sources: dict[str, str], employees: DataFrame, base: str, max_files: int | None = None) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import duckdb
 
+from hrspan.operators.intervals import large_entities
 from hrspan.sources.catalog import read_table
+from hrspan.streaming import histories
 from hrspan.streaming import jobs as S
 
 
@@ -130,6 +132,17 @@ def test_clean_histories_equal_the_batch_tables(spark, sf0001, tmp_path):
     assert got == sorted(wanted)
 
 
+def test_rows_of_named_employees(spark, monkeypatch):
+    """Employees with many rows keep the same rows as all others, though theirs aren't joined by employee."""
+    rows = spark.createDataFrame([(emp, run) for emp, many in ((1, 40), (2, 40), (3, 2), (4, 2), (None, 1)) for run in "ab" for _ in range(many)], "emp_no long, run string")
+    keys = spark.createDataFrame([(1, "a"), (3, "b"), (5, "a")], "emp_no long, run string")
+    plain = sorted(histories._rows_of(rows, keys, ["emp_no", "run"]).collect())
+    monkeypatch.setattr(histories, "MANY_ROWS", 10)
+    monkeypatch.setattr(histories, "large_entities", lambda df, entity: large_entities(df, entity, rows=10))
+    found = sorted(histories._rows_of(rows, keys, ["emp_no", "run"]).collect())
+    assert found == plain == [(1, "a")] * 40 + [(3, "b")] * 2
+
+
 def test_compacted_changelog(spark, scratch):
     """Reading gives the same with and without compacted tables, also after they are written again."""
     from hrspan.streaming import changelog
